@@ -198,6 +198,8 @@ SELECT _id, profileScore, score FROM ({_SCORED})
 WHERE (profileScore IS NULL OR profileScore > 0) AND score > 0
   AND profileScore IS DISTINCT FROM score"""
 
+CHANGED_SCORES_STREAM_SQL = f"SELECT _id, score FROM ({CHANGED_SCORES_SQL})"
+
 CUSTOMER_LABEL_SQL = """
 SELECT _id, concat_ws('',
   CASE WHEN coalesce(cardinality(visitorContactInfo) > 0, false) THEN 'Visitor contact info: '
