@@ -108,6 +108,11 @@ def _page_metadata(url: pd.Series, html: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[f.name for f in METADATA_TYPE.fields])
 
 
+# Marked nondeterministic only so the optimizer never copies the call into a
+# pushed-down filter: each page is parsed exactly once.
+_page_metadata_once = _page_metadata.asNondeterministic()
+
+
 def page_metadata(url: Column, html: Column) -> Column:
     """Struct of tag flags, raw values and the resolved icon URL for a page."""
-    return _page_metadata(url, html)
+    return _page_metadata_once(url, html)

@@ -110,7 +110,7 @@ def legacy_members(cand_pics: DataFrame) -> DataFrame:
     the anchor of every later member.
     """
     classes = (cand_pics.groupBy(*BLOCK, *PICTURE)
-               .agg(F.min("_id").alias("first_id"), F.first("data").alias("data")))
+               .agg(F.min("_id").alias("first_id"), F.min("data").alias("data")))
     lo = classes.select(*BLOCK, "height", "width", F.col("first_id").alias("lo_first"),
                         F.col("data").alias("lo_data"))
     hi = classes.select(*BLOCK, "height", "width", F.col("fp").alias("hi_fp"),
