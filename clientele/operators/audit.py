@@ -114,14 +114,20 @@ def suggestion_payloads(suggestions: DataFrame) -> DataFrame:
     return suggestions.select("message", data.alias("data"))
 
 
-def collection_counts(collections: dict[str, DataFrame]) -> DataFrame:
-    """Row count per named collection, one row each, in one job."""
-    out = None
+def collection_counts(collections: dict[str, DataFrame], spark: SparkSession) -> DataFrame:
+    """Row count per named collection, one row each, zeros included.
+
+    The scans (which read no columns) are unioned under one grouped count,
+    so the whole check is a single shuffle of one partial count per task.
+    """
+    tagged = None
     for name, df in collections.items():
-        part = df.agg(F.count(F.lit(1)).cast("bigint").alias("n")) \
-            .select(F.lit(name).alias("collection"), "n")
-        out = part if out is None else out.unionByName(part)
-    return out
+        part = df.select(F.lit(name).alias("collection"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    counts = tagged.groupBy("collection").agg(F.count(F.lit(1)).alias("n"))
+    names = spark.createDataFrame([(n,) for n in collections], "collection string")
+    return (names.join(counts, "collection", "left")
+            .select("collection", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 
 def unused_features(collections: dict[str, DataFrame], spark: SparkSession,

@@ -1,12 +1,12 @@
 """Duplicate customer detection by name and avatar picture.
 
-Candidates are blocked on their exact ``(firstName, lastName)``.  Each
-image is normalised and fingerprinted once, then joined to the candidates
-by avatar URL, so pixels never travel through a shuffle.  Two candidates
-are duplicates when their block, picture shape and fingerprint agree; a
-group is one aggregation over that key, combined map-side, so even the
-very large blank-name block with the shared default avatar aggregates
-without a hot task.
+Candidates are blocked on their exact ``(firstName, lastName)`` and folded
+to one row per block and avatar URL before anything else, so the very
+large blank-name block whose members share the default avatar becomes a
+single row.  Each image is normalised and fingerprinted once and joined to
+those rows, so pixels never travel through a shuffle.  Two candidates are
+duplicates when their block, picture shape and fingerprint agree; a group
+is one aggregation over that key, combined map-side.
 
 The original job compared pictures one-sidedly (every byte of the earlier
 picture at most that of the later one) and grouped greedily in ``_id``
@@ -59,16 +59,38 @@ def customer_avatars(candidates: DataFrame, images: DataFrame) -> DataFrame:
             .select("_id", "firstName", "lastName", "avatar", "height", "width", "data"))
 
 
+def avatar_blocks(candidates: DataFrame, *, with_ids: bool = True) -> DataFrame:
+    """Candidates folded to one row per ``(firstName, lastName, avatar)``.
+
+    ``first_id`` is the smallest id, ``n`` the number of candidates and
+    ``ids`` their ids.  Folding before the picture join turns the many
+    customers sharing one avatar URL (the default picture) into one row, so
+    the join has no hot key and moves one fingerprint per URL and block.
+    """
+    aggs = [F.min("_id").alias("first_id"), F.count(F.lit(1)).alias("n")]
+    if with_ids:
+        aggs.append(F.collect_list("_id").alias("ids"))
+    return candidates.groupBy(*BLOCK, "avatar").agg(*aggs)
+
+
 def candidate_pictures(candidates: DataFrame, images: DataFrame, *,
-                       with_pixels: bool = False) -> DataFrame:
-    """Candidates joined to their avatar's fingerprint (and pixels if asked).
+                       with_pixels: bool = False, with_ids: bool = True) -> DataFrame:
+    """Avatar blocks joined to the fingerprint (and pixels if asked) of their avatar.
 
-    Many candidates share one avatar URL; adaptive execution splits that
-    hot join key across tasks.
+    One row per ``(firstName, lastName, avatar)`` with a valid picture.
     """
     pics = pictures(images, with_pixels=with_pixels)
-    joined = candidates.join(pics, candidates["avatar"] == pics["origin"])
-    return joined.drop("origin")
+    blocks = avatar_blocks(candidates, with_ids=with_ids)
+    return blocks.join(pics, blocks["avatar"] == pics["origin"]).drop("origin")
+
+
+def _group_aggs() -> list:
+    return [F.sum("n").alias("__n"), F.min("first_id").alias("anchor_id"),
+            F.min_by("avatar", "first_id").alias("avatar")]
+
+
+def _name() -> F.Column:
+    return F.concat(F.col("firstName"), F.lit(" "), F.col("lastName")).alias("name")
 
 
 def duplicate_groups(cand_pics: DataFrame) -> DataFrame:
@@ -79,28 +101,32 @@ def duplicate_groups(cand_pics: DataFrame) -> DataFrame:
     the anchor's.
     """
     return (cand_pics.groupBy(*BLOCK, *PICTURE)
-            .agg(F.count(F.lit(1)).alias("__n"), F.min("_id").alias("anchor_id"),
-                 F.min_by("avatar", "_id").alias("avatar"),
-                 F.array_sort(F.collect_list("_id")).alias("customerIds"))
+            .agg(*_group_aggs(), F.array_sort(F.flatten(F.collect_list("ids"))).alias("customerIds"))
             .where(F.col("__n") >= 2)
-            .select("anchor_id", "customerIds",
-                    F.concat(F.col("firstName"), F.lit(" "), F.col("lastName")).alias("name"),
-                    "avatar"))
+            .select("anchor_id", "customerIds", _name(), "avatar"))
+
+
+def merge_summaries(cand_pics: DataFrame) -> DataFrame:
+    """``(anchor_id, name, avatar)`` per group, from counts and minima only (no lists)."""
+    return (cand_pics.groupBy(*BLOCK, *PICTURE).agg(*_group_aggs())
+            .where(F.col("__n") >= 2).select("anchor_id", _name(), "avatar"))
 
 
-def duplicate_members(cand_pics: DataFrame) -> DataFrame:
+def duplicate_members(candidates: DataFrame, cand_pics: DataFrame) -> DataFrame:
     """Row-level groups, ``(anchor_id, _id)`` per member, without building lists.
 
-    The group key is aggregated first (counts and minima combine map-side)
-    and joined back to the members, so no task holds a whole group.
+    Group keys come from counts and minima (combined map-side); each
+    ``(block, avatar)`` learns its anchor, and candidates join that on
+    their own block and avatar.
     """
     keys = (cand_pics.groupBy(*BLOCK, *PICTURE)
-            .agg(F.count(F.lit(1)).alias("__n"), F.min("_id").alias("anchor_id"))
+            .agg(F.sum("n").alias("__n"), F.min("first_id").alias("anchor_id"))
             .where(F.col("__n") >= 2).drop("__n"))
-    return cand_pics.join(keys, BLOCK + PICTURE).select("anchor_id", "_id")
+    avatar_anchor = cand_pics.join(keys, BLOCK + PICTURE).select(*BLOCK, "avatar", "anchor_id")
+    return candidates.join(avatar_anchor, BLOCK + ["avatar"]).select("anchor_id", "_id")
 
 
-def legacy_members(cand_pics: DataFrame) -> DataFrame:
+def legacy_members(candidates: DataFrame, cand_pics: DataFrame) -> DataFrame:
     """``(anchor_id, _id)`` under the original greedy, one-sided grouping.
 
     ``cand_pics`` must carry pixels.  A candidate's anchor is the smallest
@@ -110,7 +136,7 @@ def legacy_members(cand_pics: DataFrame) -> DataFrame:
     the anchor of every later member.
     """
     classes = (cand_pics.groupBy(*BLOCK, *PICTURE)
-               .agg(F.min("_id").alias("first_id"), F.min("data").alias("data")))
+               .agg(F.min("first_id").alias("first_id"), F.min("data").alias("data")))
     lo = classes.select(*BLOCK, "height", "width", F.col("first_id").alias("lo_first"),
                         F.col("data").alias("lo_data"))
     hi = classes.select(*BLOCK, "height", "width", F.col("fp").alias("hi_fp"),
@@ -119,21 +145,22 @@ def legacy_members(cand_pics: DataFrame) -> DataFrame:
                  .where(darker_or_equal(F.col("lo_data"), F.col("hi_data")))
                  .groupBy(*BLOCK, "height", "width", "hi_fp")
                  .agg(F.min("lo_first").alias("anchor_id")))
-    members = cand_pics.join(
-        dominated.withColumnRenamed("hi_fp", "fp"), BLOCK + PICTURE)
+    avatar_anchor = (cand_pics.select(*BLOCK, "avatar", *PICTURE)
+                     .join(dominated.withColumnRenamed("hi_fp", "fp"), BLOCK + PICTURE)
+                     .select(*BLOCK, "avatar", "anchor_id"))
+    members = candidates.join(avatar_anchor, BLOCK + ["avatar"])
     return members.where(F.col("anchor_id") < F.col("_id")).select("anchor_id", "_id")
 
 
-def legacy_groups(cand_pics: DataFrame) -> DataFrame:
+def legacy_groups(candidates: DataFrame, cand_pics: DataFrame) -> DataFrame:
     """Greedy groups as ``(anchor_id, customerIds, name, avatar)``, anchor first."""
-    members = legacy_members(cand_pics)
-    anchors = cand_pics.select(F.col("_id").alias("anchor_id"), *BLOCK, "avatar")
+    members = legacy_members(candidates, cand_pics)
+    anchors = candidates.select(F.col("_id").alias("anchor_id"), *BLOCK, "avatar")
     grouped = members.groupBy("anchor_id").agg(F.collect_list("_id").alias("__m"))
     return (grouped.join(anchors, "anchor_id")
             .select("anchor_id",
                     F.array_sort(F.concat(F.array("anchor_id"), F.col("__m"))).alias("customerIds"),
-                    F.concat(F.col("firstName"), F.lit(" "), F.col("lastName")).alias("name"),
-                    "avatar"))
+                    _name(), "avatar"))
 
 
 def picture_classes(images: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clientele import schemas
-from clientele.functions.ids import stable_id
+from clientele.functions.ids import stable_id, stable_id_value
 from clientele.operators.ranking import sorted_positions
 
 SCORING, MERGE, ENRICH, SUGGESTION = ("customerScoring", "mergeCustomers",
@@ -36,8 +36,8 @@ def _ts(now: _dt.datetime | None) -> Column:
 
 
 def run_parent_id(run_id: str, job_type: str) -> str:
-    """Readable description of the id a run's parent gets (see ``result_rows``)."""
-    return f"{run_id}/{job_type}"
+    """The ``_id`` of a run's parent row, derived from the run id and type."""
+    return stable_id_value(run_id, job_type, "parent")
 
 
 def result_rows(results: DataFrame, job_type: str, run_id: str, payload: Column,
@@ -48,7 +48,7 @@ def result_rows(results: DataFrame, job_type: str, run_id: str, payload: Column,
     the type and each result's key, so the same run yields the same ids.
     """
     created = _ts(now)
-    parent_id = stable_id(F.lit(run_id), F.lit(job_type), F.lit("parent"))
+    parent_id = F.lit(run_parent_id(run_id, job_type))
     parent = (results.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 0)
               .select(parent_id.alias("_id"), F.lit(None).cast("string").alias("parent_id"),
                       F.lit(job_type).alias("type"),
@@ -63,7 +63,8 @@ def result_rows(results: DataFrame, job_type: str, run_id: str, payload: Column,
 
 
 def suggestion_message() -> Column:
-    return F.get_json_object(F.col("data"), "$.message")
+    """``data.message`` of suggestion rows; NULL (and no JSON parsing) for other rows."""
+    return F.when(F.col("type") == SUGGESTION, F.get_json_object(F.col("data"), "$.message"))
 
 
 def upsert_suggestions(ledger: DataFrame, suggestions: DataFrame, *,
@@ -80,7 +81,7 @@ def upsert_suggestions(ledger: DataFrame, suggestions: DataFrame, *,
     new = F.broadcast(suggestions.select(F.col("message").alias("__msg"),
                                          F.col("data").alias("__data")))
     is_sugg = F.col("type") == SUGGESTION
-    matched = ledger.join(new, is_sugg & (suggestion_message() == F.col("__msg")), "left")
+    matched = ledger.join(new, suggestion_message() == F.col("__msg"), "left")
     hit = F.col("__msg").isNotNull()
     updated = matched.select(
         "_id", "parent_id", "type",

@@ -71,7 +71,7 @@ def audit_suggestions_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.collection_counts(feature_collections(_t(spark, tables_dir)))
+    return ops.collection_counts(feature_collections(_t(spark, tables_dir)), spark)
 
 
 def unused_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,9 +30,10 @@ def _images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables(spark, tables_dir).read("images", schemas.IMAGES)
 
 
-def _cand_pics(spark: SparkSession, tables_dir: str, with_pixels: bool = False) -> DataFrame:
+def _cand_pics(spark: SparkSession, tables_dir: str, with_pixels: bool = False,
+               with_ids: bool = True) -> DataFrame:
     return ops.candidate_pictures(_candidates(spark, tables_dir), _images(spark, tables_dir),
-                                  with_pixels=with_pixels)
+                                  with_pixels=with_pixels, with_ids=with_ids)
 
 
 def merge_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,22 +61,27 @@ def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.duplicate_members(_cand_pics(spark, tables_dir))
+    return ops.duplicate_members(_candidates(spark, tables_dir),
+                                 _cand_pics(spark, tables_dir, with_ids=False))
+
+
+def _legacy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.legacy_groups(_candidates(spark, tables_dir),
+                             _cand_pics(spark, tables_dir, with_pixels=True, with_ids=False))
 
 
 def duplicate_groups_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    groups = ops.legacy_groups(_cand_pics(spark, tables_dir, with_pixels=True))
-    return groups.select("anchor_id", "customerIds")
+    return _legacy_groups(spark, tables_dir).select("anchor_id", "customerIds")
 
 
 def merge_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.duplicate_groups(_cand_pics(spark, tables_dir)).select("anchor_id", "name", "avatar")
+    return ops.merge_summaries(_cand_pics(spark, tables_dir, with_ids=False))
 
 
 def merge_groups(spark: SparkSession, tables_dir: str, *, legacy: bool = False) -> DataFrame:
     """The job's result: ``(anchor_id, customerIds, name, avatar)`` per group."""
     if legacy:
-        return ops.legacy_groups(_cand_pics(spark, tables_dir, with_pixels=True))
+        return _legacy_groups(spark, tables_dir)
     return ops.duplicate_groups(_cand_pics(spark, tables_dir))
 
 
@@ -90,7 +96,8 @@ def run_merge_customers(spark: SparkSession, tables_dir: str, outputs: Outputs,
     rows = ledger_ops.result_rows(groups, ledger_ops.MERGE, run_id,
                                   payload=F.struct("name", "avatar"), key=F.col("anchor_id"),
                                   now=now)
-    append_ledger_rows(spark, rows, outputs.ledger)
+    append_ledger_rows(spark, rows, outputs.ledger,
+                       [ledger_ops.run_parent_id(run_id, ledger_ops.MERGE)])
     append_outbox(spark, outbox_ops.merge_messages(groups, run_id), outputs.outbox, run_id)
     return groups
 

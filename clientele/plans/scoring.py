@@ -105,7 +105,8 @@ def run_customer_scoring(spark: SparkSession, tables_dir: str, outputs: Outputs,
     rows = ledger_ops.result_rows(results, ledger_ops.SCORING, run_id,
                                   payload=F.struct("_id", "name", "score", "explanation"),
                                   key=F.col("_id"), now=now)
-    append_ledger_rows(spark, rows, outputs.ledger)
+    append_ledger_rows(spark, rows, outputs.ledger,
+                       [ledger_ops.run_parent_id(run_id, ledger_ops.SCORING)])
     append_outbox(spark, outbox_ops.scoring_messages(results, run_id, per_message),
                   outputs.outbox, run_id)
     return results
@@ -132,7 +133,8 @@ def results_append(spark: SparkSession, tables_dir: str, *, run_id: str = "resul
     rows = ledger_ops.result_rows(results, ledger_ops.SCORING, run_id,
                                   payload=F.struct("_id", "name", "score", "explanation"),
                                   key=F.col("_id"), now=now)
-    append_ledger_rows(spark, rows, outputs.ledger)
+    append_ledger_rows(spark, rows, outputs.ledger,
+                       [ledger_ops.run_parent_id(run_id, ledger_ops.SCORING)])
     return spark.read.schema(schemas.LEDGER).parquet(outputs.ledger)
 
 

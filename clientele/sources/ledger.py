@@ -29,19 +29,20 @@ def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
 
 
-def append_ledger_rows(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Append ``rows`` to the ledger at ``path``, skipping ids it already has.
+def append_ledger_rows(spark: SparkSession, rows: DataFrame, path: str,
+                       parent_ids: list[str]) -> DataFrame:
+    """Append one or more runs' rows to the ledger at ``path``, skipping ids it has.
 
-    Returns the rows that were new.  The id check reads only ids of rows
-    this append could collide with (its own parents and their children).
+    ``parent_ids`` names the runs' parent rows.  The id check reads only
+    those parents and their children, with a filter the Parquet scan pushes
+    down, so its cost does not grow with the ledger.
     """
     rows = rows.select(*LEDGER_COLUMNS)
     existing = _existing(spark, path, schemas.LEDGER)
     if existing is not None:
-        roots = rows.where(F.col("parent_id").isNull()).select("_id")
-        mine = existing.join(roots, (existing["_id"] == roots["_id"])
-                             | (existing["parent_id"] == roots["_id"]), "left_semi")
-        rows = rows.join(mine.select("_id"), "_id", "left_anti").select(*LEDGER_COLUMNS)
+        mine = existing.where(F.col("_id").isin(*parent_ids)
+                              | F.col("parent_id").isin(*parent_ids)).select("_id")
+        rows = rows.join(mine, "_id", "left_anti").select(*LEDGER_COLUMNS)
     rows.write.mode("append").parquet(path)
     return rows
 

@@ -51,7 +51,7 @@ def test_all_fifteen_rules(spark):
     cols = {name: (empty if i % 2 else one_null) for i, (name, _) in enumerate(ops.FEATURE_RULES)}
     got = {r.collection: r.message for r in ops.unused_features(cols, spark).collect()}
     assert got == {name: msg for i, (name, msg) in enumerate(ops.FEATURE_RULES) if i % 2}
-    counts = {r.collection: r.n for r in ops.collection_counts(cols).collect()}
+    counts = {r.collection: r.n for r in ops.collection_counts(cols, spark).collect()}
     assert counts == {name: (0 if i % 2 else 1) for i, (name, _) in enumerate(ops.FEATURE_RULES)}
     payloads = ops.suggestion_payloads(spark.createDataFrame(
         [(m, f, ["x"]) for m, f in ops.AUDIT_CHECKS], "message string, id_field string, ids array<string>"))

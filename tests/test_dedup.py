@@ -33,7 +33,7 @@ def img(origin, data, h=2, w=2, c=3):
 def groups(spark, c_rows, i_rows, legacy=False):
     cands = ops.merge_candidates(cust(spark, c_rows))
     cp = ops.candidate_pictures(cands, imgs(spark, i_rows), with_pixels=legacy)
-    out = ops.legacy_groups(cp) if legacy else ops.duplicate_groups(cp)
+    out = ops.legacy_groups(cands, cp) if legacy else ops.duplicate_groups(cp)
     return sorted(tuple(r.customerIds) for r in out.collect())
 
 
@@ -138,7 +138,7 @@ def test_legacy_matches_the_greedy_loop(spark):
         images = spark.read.schema(schemas.IMAGES).parquet(f"{folder}/images.parquet")
         expected = _brute_force_legacy(ops.customer_avatars(cands, images).collect())
         got = {tuple(r.customerIds) for r in ops.legacy_groups(
-            ops.candidate_pictures(cands, images, with_pixels=True)).collect()}
+            cands, ops.candidate_pictures(cands, images, with_pixels=True)).collect()}
         assert got == expected
 
 
