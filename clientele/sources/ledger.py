@@ -48,10 +48,16 @@ def append_ledger_rows(spark: SparkSession, rows: DataFrame, path: str,
 
 
 def write_snapshot(df: DataFrame, path: str, *, source: str | None = None) -> None:
-    """Write a complete next ledger to a new folder; never over ``source``."""
-    if source is not None and source.rstrip("/") == path.rstrip("/"):
-        raise ValueError("the next snapshot must not overwrite the ledger being read")
-    df.select(*LEDGER_COLUMNS).write.mode("errorifexists").parquet(path)
+    """Write a complete next ledger to its own folder, never over ``source``.
+
+    The target folder belongs to this snapshot alone, so a retried job may
+    overwrite what a failed attempt left there.
+    """
+    if source is not None:
+        src, dst = source.rstrip("/") + "/", path.rstrip("/") + "/"
+        if dst.startswith(src) or src.startswith(dst):
+            raise ValueError("the next snapshot must not overlap the ledger being read")
+    df.select(*LEDGER_COLUMNS).write.mode("overwrite").parquet(path)
 
 
 def append_outbox(spark: SparkSession, messages: DataFrame, path: str, run_id: str) -> DataFrame:

@@ -48,8 +48,15 @@ def test_brands_check_is_an_anti_join(spark):
     assert "LeftAnti" in plan and "LeftSemi" in plan
 
 
+def _exchange_inputs(df) -> list[str]:
+    text = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    blocks = text.split("\n\n")
+    return [b for b in blocks if ") Exchange" in b or ") BroadcastExchange" in b]
+
+
 def test_dedup_moves_fingerprints_not_pixels(spark):
     df = dedup.merge_groups(spark, sf_dir("sf0.01"))
-    optimized = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "sha2" in optimized
-    assert "Status" not in optimized
+    exchanges = _exchange_inputs(df)
+    assert exchanges
+    for block in exchanges:
+        assert "data#" not in block, block
