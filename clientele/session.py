@@ -24,6 +24,8 @@ DEFAULT_CONF = {
     # crawled pages run up to ~40 KB; smaller Arrow batches bound UDF memory
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.ui.enabled": "false",
+    # checkpoint files of results that are no longer referenced are removed
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # streaming state (counts per customer, per type) lives in RocksDB, not the heap
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -5,6 +5,9 @@ from __future__ import annotations
 import struct
 import zlib
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from clientele import schemas
 from clientele.operators import dedup as ops
 from clientele.sources.images import image_scan, read_image_files
@@ -166,3 +169,36 @@ def test_image_files_decode_to_bgr(spark, tmp_path):
     expect = bytes(v for r, g, b in px for v in (b, g, r))
     assert {bytes(r.data) for r in rows} == {expect}
     assert {(r.height, r.width) for r in rows} == {(2, 2)}
+
+
+def _brute_force_from_rows(cand_rows, image_rows):
+    pics = {}
+    for origin, h, w, c, _, data in image_rows:
+        pics[origin] = (h, w, data)
+    rows = []
+    for _id, fn, ln, avatar, status in cand_rows:
+        if status != "Deleted" and status is not None and None not in (fn, ln, avatar) \
+                and avatar in pics:
+            h, w, data = pics[avatar]
+            rows.append({"_id": _id, "firstName": fn, "lastName": ln, "height": h, "width": w,
+                         "data": data})
+
+    class R(dict):
+        __getattr__ = dict.__getitem__
+
+    return _brute_force_legacy([R(r) for r in rows])
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["A", "B"]), st.integers(0, 7)), min_size=2, max_size=14),
+       st.lists(st.tuples(st.integers(0, 2), st.integers(0, 2), st.integers(0, 2)),
+                min_size=8, max_size=8),
+       st.lists(st.sampled_from([(1, 1), (1, 1), (1, 1), (3, 1)]), min_size=8, max_size=8))
+def test_legacy_grouping_property(spark, people, pixels, shapes):
+    image_rows = []
+    for k in range(8):
+        h, w = shapes[k]
+        image_rows.append(img(f"u{k}", bytes(pixels[k]) * (h * w // 1), h=h, w=w))
+    cand_rows = [(f"id{i:02d}", name, "X", f"u{k}", "Active") for i, (name, k) in enumerate(people)]
+    got = set(groups(spark, cand_rows, image_rows, legacy=True))
+    assert got == _brute_force_from_rows(cand_rows, image_rows)
