@@ -62,12 +62,13 @@ def customer_avatars(candidates: DataFrame, images: DataFrame) -> DataFrame:
 def avatar_blocks(candidates: DataFrame, *, with_ids: bool = True) -> DataFrame:
     """Candidates folded to one row per ``(firstName, lastName, avatar)``.
 
-    ``first_id`` is the smallest id, ``n`` the number of candidates and
-    ``ids`` their ids.  Folding before the picture join turns the many
+    ``first_id`` and ``last_id`` are the smallest and largest ids, ``n`` the
+    number of candidates and ``ids`` their ids.  Folding before the picture join turns the many
     customers sharing one avatar URL (the default picture) into one row, so
     the join has no hot key and moves one fingerprint per URL and block.
     """
-    aggs = [F.min("_id").alias("first_id"), F.count(F.lit(1)).alias("n")]
+    aggs = [F.min("_id").alias("first_id"), F.max("_id").alias("last_id"),
+            F.count(F.lit(1)).alias("n")]
     if with_ids:
         aggs.append(F.collect_list("_id").alias("ids"))
     return candidates.groupBy(*BLOCK, "avatar").agg(*aggs)
@@ -127,7 +128,7 @@ def duplicate_members(candidates: DataFrame, cand_pics: DataFrame) -> DataFrame:
 
 
 def legacy_members(candidates: DataFrame, cand_pics: DataFrame) -> DataFrame:
-    """``(anchor_id, _id)`` under the original greedy, one-sided grouping.
+    """``(anchor_id, _id, firstName, lastName, anchor_avatar)`` under the original greedy grouping.
 
     ``cand_pics`` must carry pixels.  A candidate's anchor is the smallest
     earlier id in its block whose picture is darker or equal in every byte.
@@ -136,31 +137,39 @@ def legacy_members(candidates: DataFrame, cand_pics: DataFrame) -> DataFrame:
     the anchor of every later member.
     """
     classes = (cand_pics.groupBy(*BLOCK, *PICTURE)
-               .agg(F.min("first_id").alias("first_id"), F.min("data").alias("data")))
+               .agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"),
+                    F.min_by("avatar", "first_id").alias("first_avatar"),
+                    F.min("data").alias("data")))
     lo = classes.select(*BLOCK, "height", "width", F.col("first_id").alias("lo_first"),
-                        F.col("data").alias("lo_data"))
+                        F.col("first_avatar").alias("lo_avatar"), F.col("data").alias("lo_data"))
     hi = classes.select(*BLOCK, "height", "width", F.col("fp").alias("hi_fp"),
-                        F.col("data").alias("hi_data"))
+                        F.col("last_id").alias("hi_last"), F.col("data").alias("hi_data"))
+    # Cheap exact prefilters before the byte-by-byte test: a dominated picture
+    # also sorts first as a byte string, and an anchor must precede a member.
     dominated = (hi.join(lo, BLOCK + ["height", "width"])
+                 .where((F.col("lo_first") < F.col("hi_last"))
+                        & (F.col("lo_data") <= F.col("hi_data")))
                  .where(darker_or_equal(F.col("lo_data"), F.col("hi_data")))
                  .groupBy(*BLOCK, "height", "width", "hi_fp")
-                 .agg(F.min("lo_first").alias("anchor_id")))
+                 .agg(F.min("lo_first").alias("anchor_id"),
+                      F.min_by("lo_avatar", "lo_first").alias("anchor_avatar")))
     avatar_anchor = (cand_pics.select(*BLOCK, "avatar", *PICTURE)
                      .join(dominated.withColumnRenamed("hi_fp", "fp"), BLOCK + PICTURE)
-                     .select(*BLOCK, "avatar", "anchor_id"))
+                     .select(*BLOCK, "avatar", "anchor_id", "anchor_avatar"))
     members = candidates.join(avatar_anchor, BLOCK + ["avatar"])
-    return members.where(F.col("anchor_id") < F.col("_id")).select("anchor_id", "_id")
+    return (members.where(F.col("anchor_id") < F.col("_id"))
+            .select("anchor_id", "_id", *BLOCK, "anchor_avatar"))
 
 
 def legacy_groups(candidates: DataFrame, cand_pics: DataFrame) -> DataFrame:
     """Greedy groups as ``(anchor_id, customerIds, name, avatar)``, anchor first."""
     members = legacy_members(candidates, cand_pics)
-    anchors = candidates.select(F.col("_id").alias("anchor_id"), *BLOCK, "avatar")
-    grouped = members.groupBy("anchor_id").agg(F.collect_list("_id").alias("__m"))
-    return (grouped.join(anchors, "anchor_id")
-            .select("anchor_id",
-                    F.array_sort(F.concat(F.array("anchor_id"), F.col("__m"))).alias("customerIds"),
-                    _name(), "avatar"))
+    grouped = (members.groupBy("anchor_id", *BLOCK, "anchor_avatar")
+               .agg(F.collect_list("_id").alias("__m")))
+    return grouped.select(
+        "anchor_id",
+        F.array_sort(F.concat(F.array("anchor_id"), F.col("__m"))).alias("customerIds"),
+        _name(), F.col("anchor_avatar").alias("avatar"))
 
 
 def picture_classes(images: DataFrame) -> DataFrame:

@@ -140,9 +140,13 @@ def test_legacy_matches_the_greedy_loop(spark):
                                      .parquet(f"{folder}/customers.parquet"))
         images = spark.read.schema(schemas.IMAGES).parquet(f"{folder}/images.parquet")
         expected = _brute_force_legacy(ops.customer_avatars(cands, images).collect())
-        got = {tuple(r.customerIds) for r in ops.legacy_groups(
-            cands, ops.candidate_pictures(cands, images, with_pixels=True)).collect()}
-        assert got == expected
+        rows = ops.legacy_groups(cands, ops.candidate_pictures(cands, images, with_pixels=True)).collect()
+        assert {tuple(r.customerIds) for r in rows} == expected
+        by_id = {c["_id"]: c for c in cands.collect()}
+        for r in rows:
+            anchor = by_id[r.anchor_id]
+            assert r.customerIds[0] == r.anchor_id
+            assert (r.name, r.avatar) == (f"{anchor.firstName} {anchor.lastName}", anchor.avatar)
 
 
 def _png(path, pixels_rgb, w, h):

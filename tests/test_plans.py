@@ -60,3 +60,47 @@ def test_dedup_moves_fingerprints_not_pixels(spark):
     assert exchanges
     for block in exchanges:
         assert "data#" not in block, block
+
+
+SKEW_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
+
+def test_hot_avatar_join_is_split_at_run_time(spark):
+    """One avatar shared by a third of all candidates: the sort-merge join splits it."""
+    from pyspark.sql import functions as F
+
+    from clientele import schemas
+    from clientele.operators import dedup as ops
+
+    saved = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    try:
+        for k, v in SKEW_CONF.items():
+            spark.conf.set(k, v)
+        n = 120000
+        cands = spark.range(n).select(
+            F.format_string("c%07d", "id").alias("_id"), F.lit("").alias("firstName"),
+            F.lit("").alias("lastName"),
+            F.when(F.col("id") % 3 == 0, F.lit("default"))
+            .otherwise(F.format_string("u%d", F.col("id") % 20000)).alias("avatar"),
+            F.lit("Active").alias("status"))
+        imgs = spark.range(20000).select(
+            F.format_string("u%d", "id").alias("origin"), F.lit(1).alias("height"),
+            F.lit(1).alias("width"), F.lit(3).alias("nChannels"), F.lit(16).alias("mode"),
+            F.unhex(F.lit("0A0B0C")).alias("data")).unionByName(
+            spark.createDataFrame([("default", 1, 1, 3, 16, bytes([1, 2, 3]))], schemas.IMAGES))
+        df = ops.customer_avatars(ops.merge_candidates(cands), imgs)
+        qe = df._jdf.queryExecution()
+        assert qe.toRdd().count() == n
+        assert "SortMergeJoin(skew=true)" in qe.executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
