@@ -18,7 +18,7 @@ from clientele.operators import audit as ops
 from clientele.operators import ledger as ledger_ops
 from clientele.plans.common import Outputs, tables
 from clientele.sources.collections import Tables
-from clientele.sources.ledger import write_snapshot
+from clientele.sources.ledger import read_ledger, write_snapshot
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -84,19 +84,24 @@ def _feature_payloads(spark: SparkSession, t: Tables) -> DataFrame:
 
 
 def next_ledger(spark: SparkSession, tables_dir: str, payloads: DataFrame, snapshot: str, *,
-                now: _dt.datetime | None = None, keep_data: bool = False) -> DataFrame:
-    """Apply suggestion payloads to the ledger and write the result as a new snapshot."""
-    t = _t(spark, tables_dir)
-    current = t.read("job_results", schemas.LEDGER)
+                now: _dt.datetime | None = None, keep_data: bool = False,
+                ledger: str | None = None) -> DataFrame:
+    """Apply suggestion payloads to the ledger and write the result as a new snapshot.
+
+    The current ledger is ``ledger`` if given, else the ``job_results`` table
+    among the collections.
+    """
+    source = ledger or _t(spark, tables_dir).path("job_results")
+    current = read_ledger(spark, source)
     nxt = ledger_ops.upsert_suggestions(current, payloads, now=now or ledger_ops.utc_now(),
                                         keep_data=keep_data)
-    write_snapshot(nxt, snapshot, source=t.path("job_results"))
-    return spark.read.schema(schemas.LEDGER).parquet(snapshot)
+    write_snapshot(nxt, snapshot, source=source)
+    return read_ledger(spark, snapshot)
 
 
 def run_integration_emptiness(spark: SparkSession, tables_dir: str, snapshot: str, *,
-                              now: _dt.datetime | None = None,
-                              legacy: bool = False) -> DataFrame:
+                              now: _dt.datetime | None = None, legacy: bool = False,
+                              ledger: str | None = None) -> DataFrame:
     """Audit channels and brands and save the findings as suggestions.
 
     Returns ``(message, ids)``.  ``legacy`` saves all three checks even when
@@ -105,7 +110,7 @@ def run_integration_emptiness(spark: SparkSession, tables_dir: str, snapshot: st
     t = _t(spark, tables_dir)
     found = _suggestions(spark, t, keep_empty=legacy).checkpoint(eager=True)
     next_ledger(spark, tables_dir, ops.suggestion_payloads(found), snapshot, now=now,
-                keep_data=legacy)
+                keep_data=legacy, ledger=ledger)
     return found.select("message", "ids")
 
 
@@ -121,11 +126,12 @@ def integration_emptiness_legacy(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def run_feature_suggestion(spark: SparkSession, tables_dir: str, snapshot: str, *,
-                           now: _dt.datetime | None = None) -> DataFrame:
+                           now: _dt.datetime | None = None,
+                           ledger: str | None = None) -> DataFrame:
     """Find unused features and save one suggestion per feature; returns ``message``."""
     t = _t(spark, tables_dir)
     payloads = _feature_payloads(spark, t).checkpoint(eager=True)
-    next_ledger(spark, tables_dir, payloads, snapshot, now=now)
+    next_ledger(spark, tables_dir, payloads, snapshot, now=now, ledger=ledger)
     return payloads.select("message")
 
 
@@ -167,12 +173,12 @@ def suggestion_view(ledger: DataFrame) -> DataFrame:
 
 
 def run_daily_audit(spark: SparkSession, tables_dir: str, snapshot: str, *,
-                    now: _dt.datetime | None = None) -> DataFrame:
+                    now: _dt.datetime | None = None, ledger: str | None = None) -> DataFrame:
     """Feature check and configuration audit applied to the ledger in one snapshot."""
     t = _t(spark, tables_dir)
     payloads = _feature_payloads(spark, t).unionByName(
         ops.suggestion_payloads(_suggestions(spark, t, keep_empty=False)))
-    nxt = next_ledger(spark, tables_dir, payloads, snapshot, now=now)
+    nxt = next_ledger(spark, tables_dir, payloads, snapshot, now=now, ledger=ledger)
     return suggestion_view(nxt)
 
 
