@@ -13,7 +13,6 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clientele import schemas
 from clientele.functions.ids import stable_id, stable_id_value
 from clientele.operators.ranking import sorted_positions
 
@@ -23,8 +22,6 @@ SCORING, MERGE, ENRICH, SUGGESTION = ("customerScoring", "mergeCustomers",
 RESULT_TYPES = (MERGE, ENRICH, SCORING, SUGGESTION)
 CHILD_CAP = 1000
 
-LEDGER_COLUMNS = [f.name for f in schemas.LEDGER.fields]
-
 
 def utc_now() -> _dt.datetime:
     """Current UTC time as a naive timestamp, the ledger's convention."""

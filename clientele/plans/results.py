@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele import schemas
 from clientele.operators import ledger as ops
 from clientele.plans.common import Outputs, ledger, tables
-from clientele.sources.ledger import write_snapshot
+from clientele.sources.ledger import read_ledger, write_snapshot
 
 
 def _ids(spark: SparkSession, ids: list[str] | None, fallback: DataFrame) -> DataFrame:
@@ -43,18 +42,24 @@ def result_children(spark: SparkSession, tables_dir: str, *, parent_ids: list[st
     return ops.result_children(led, parents, cap)
 
 
+def _source(spark: SparkSession, tables_dir: str, ledger_path: str | None) -> str:
+    return ledger_path or tables(spark, tables_dir).path("job_results")
+
+
 def run_result_detail(spark: SparkSession, tables_dir: str, snapshot: str,
-                      ids: list[str] | None = None, cap: int = ops.CHILD_CAP) -> DataFrame:
+                      ids: list[str] | None = None, cap: int = ops.CHILD_CAP,
+                      ledger_path: str | None = None) -> DataFrame:
     """Details of the listed results (default: every root), then mark them read.
 
     The detail is checkpointed before the ledger is rewritten, so it shows
-    the state the reader saw.
+    the state the reader saw.  The ledger is ``ledger_path`` if given, else
+    the ``job_results`` table among the collections.
     """
-    t = tables(spark, tables_dir)
-    led = t.read("job_results", schemas.LEDGER)
+    source = _source(spark, tables_dir, ledger_path)
+    led = read_ledger(spark, source)
     wanted = _ids(spark, ids, led.where(F.col("parent_id").isNull()))
     detail = ops.result_detail(led, wanted, cap).checkpoint(eager=True)
-    write_snapshot(ops.mark_notified(led, wanted), snapshot, source=t.path("job_results"))
+    write_snapshot(ops.mark_notified(led, wanted), snapshot, source=source)
     return detail
 
 
@@ -63,13 +68,13 @@ def result_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_mark_notified(spark: SparkSession, tables_dir: str, snapshot: str,
-                      ids: list[str] | None = None) -> DataFrame:
+                      ids: list[str] | None = None, ledger_path: str | None = None) -> DataFrame:
     """Write the next ledger with the listed rows read (default: merge roots)."""
-    t = tables(spark, tables_dir)
-    led = t.read("job_results", schemas.LEDGER)
+    source = _source(spark, tables_dir, ledger_path)
+    led = read_ledger(spark, source)
     wanted = _ids(spark, ids, ops.result_roots(led, ops.MERGE))
-    write_snapshot(ops.mark_notified(led, wanted), snapshot, source=t.path("job_results"))
-    return spark.read.schema(schemas.LEDGER).parquet(snapshot)
+    write_snapshot(ops.mark_notified(led, wanted), snapshot, source=source)
+    return read_ledger(spark, snapshot)
 
 
 def mark_notified(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from clientele.operators import ledger as ledger_ops
 from clientele.operators import outbox as outbox_ops
 from clientele.operators import scoring as ops
 from clientele.plans.common import Outputs, tables
-from clientele.sources.ledger import append_ledger_rows, append_outbox
+from clientele.sources.ledger import append_ledger_rows, append_outbox, read_ledger
 
 
 def _customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,7 +135,7 @@ def results_append(spark: SparkSession, tables_dir: str, *, run_id: str = "resul
                                   key=F.col("_id"), now=now)
     append_ledger_rows(spark, rows, outputs.ledger,
                        [ledger_ops.run_parent_id(run_id, ledger_ops.SCORING)])
-    return spark.read.schema(schemas.LEDGER).parquet(outputs.ledger)
+    return read_ledger(spark, outputs.ledger)
 
 
 def scoring_outbox(spark: SparkSession, tables_dir: str, *, run_id: str = "scoring_outbox",

@@ -35,7 +35,8 @@ def read_collection(spark: SparkSession, root: str, name: str, schema: T.StructT
     """
     path = collection_path(root, name, fmt)
     try:
-        df = spark.read.format(fmt).schema(schema).load(path)
+        # partition columns read last; keep the declared order
+        df = spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())
     except AnalysisException as err:
         if not (missing_ok and _is_missing_path(err)):
             raise

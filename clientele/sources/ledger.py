@@ -1,7 +1,9 @@
 """Ledger and outbox storage on Parquet folders.
 
-Appends are idempotent: rows carry deterministic ids, and an append skips
-ids the target already holds (looking only at the ids of the same run).
+Ledger folders are partitioned by result type, so per-type questions (badge
+counts, result lists) read one partition.  Appends are idempotent: rows
+carry deterministic ids, and an append skips ids the target already holds
+(looking only at the ids of the same run).
 Parent and children of a run go out in one write, so readers see both or
 neither.  Updates never rewrite the folder being read: the next ledger is
 written as a new snapshot folder.
@@ -21,8 +23,8 @@ QUEUE = "sparkNotification"
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """The ledger at ``path`` under its declared schema."""
-    return spark.read.schema(schemas.LEDGER).parquet(path)
+    """The ledger at ``path`` under its declared schema, columns in declared order."""
+    return spark.read.schema(schemas.LEDGER).parquet(path).select(*LEDGER_COLUMNS)
 
 
 def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -43,7 +45,7 @@ def append_ledger_rows(spark: SparkSession, rows: DataFrame, path: str,
         mine = existing.where(F.col("_id").isin(*parent_ids)
                               | F.col("parent_id").isin(*parent_ids)).select("_id")
         rows = rows.join(mine, "_id", "left_anti").select(*LEDGER_COLUMNS)
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").partitionBy("type").parquet(path)
     return rows
 
 
@@ -57,7 +59,7 @@ def write_snapshot(df: DataFrame, path: str, *, source: str | None = None) -> No
         src, dst = source.rstrip("/") + "/", path.rstrip("/") + "/"
         if dst.startswith(src) or src.startswith(dst):
             raise ValueError("the next snapshot must not overlap the ledger being read")
-    df.select(*LEDGER_COLUMNS).write.mode("overwrite").parquet(path)
+    df.select(*LEDGER_COLUMNS).write.mode("overwrite").partitionBy("type").parquet(path)
 
 
 def append_outbox(spark: SparkSession, messages: DataFrame, path: str, run_id: str) -> DataFrame:

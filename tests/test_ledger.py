@@ -135,3 +135,17 @@ def test_outbox_append_is_idempotent(spark, tmp_path):
         '{"action": "mergeCustomers", "customerIds": ["a", "b"]}',
         '{"action": "mergeCustomers", "customerIds": ["c", "d"]}'}
     assert {r.queue for r in out} == {"sparkNotification"}
+
+
+def test_results_append_over_tables(spark):
+    from clientele.plans import scoring
+
+    from .conftest import sf_dir
+
+    rows = scoring.results_append(spark, sf_dir("sf0.01")).collect()
+    assert [f for f in rows[0].asDict()] == ["_id", "parent_id", "type", "data", "is_notified",
+                                             "created_at"]
+    parents = [r for r in rows if r.parent_id is None]
+    assert len(parents) == 1 and parents[0].type == "customerScoring"
+    assert json.loads(parents[0].data)["count"] == len(rows) - 1
+    assert len({r["_id"] for r in rows}) == len(rows)
