@@ -43,7 +43,8 @@ METADATA_TYPE = T.StructType([
 
 
 class _Done(Exception):
-    """Raised to stop parsing once all three tags are found."""
+    """Raised once all three tags are found: only first occurrences count, so
+    the rest of the page cannot change the result."""
 
 
 class _MetaParser(HTMLParser):

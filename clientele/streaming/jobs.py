@@ -9,6 +9,8 @@ completion over a folder of tables and return its result.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,7 +46,9 @@ PAGE_LOG = T.StructType([T.StructField("url", T.StringType()),
 
 def _start(df: DataFrame, writer, checkpoint: str, output_mode: str, trigger_once: bool,
            name: str) -> StreamingQuery:
-    w = (df.writeStream.queryName(name).outputMode(output_mode).foreachBatch(writer)
+    # one name per checkpoint, so several streams of a kind can share a session
+    qname = f"{name}-{hashlib.sha1(checkpoint.encode()).hexdigest()[:8]}"
+    w = (df.writeStream.queryName(qname).outputMode(output_mode).foreachBatch(writer)
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if trigger_once else w.trigger(processingTime="30 seconds")
     return w.start()
