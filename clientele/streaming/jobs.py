@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clientele import schemas
+from clientele.functions import profile
 from clientele.functions.html_meta import page_metadata
 from clientele.operators import ledger as ledger_ops
 from clientele.operators import scoring as scoring_ops
@@ -85,16 +87,22 @@ def start_customer_scoring(spark: SparkSession, source_dir: str, customers: Data
     links = stream_files(spark, source_dir, schemas.CONFORMITIES, file_glob=file_glob,
                          max_files_per_batch=max_files_per_batch)
     counts = scoring_ops.link_counts(links, only_counted=True)
-    scorable = scoring_ops.scorable_customers(customers)
+    # The static side is computed once and kept narrow (id, stored score,
+    # profile points), so a batch joins its few changed customers against
+    # a cached table instead of rescanning and rescoring every customer.
+    profiles = (scoring_ops.scorable_customers(customers)
+                .select("_id", "profileScore", profile.profile_points().alias("points"))
+                .persist(StorageLevel.MEMORY_AND_DISK))
     write_counts = batch_writer(f"{result_dir}/counts")
     write_scores = batch_writer(f"{result_dir}/scores")
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         write_counts(batch, batch_id)
-        touched = scorable.join(batch, scorable["_id"] == batch["customerId"])
-        write_scores(scoring_ops.with_scores(touched).select("_id", "profileScore", "score"),
-                     batch_id)
+        touched = profiles.join(batch, profiles["_id"] == batch["customerId"])
+        score = (F.col("points").cast("bigint") + F.col("totalTasks") * 20
+                 + F.col("totalTickets") * 30 + F.col("totalDeals") * 50)
+        write_scores(touched.select("_id", "profileScore", score.alias("score")), batch_id)
         batch.unpersist()
 
     return _start(counts, rescore, checkpoint, "update", trigger_once, "customer_scoring")

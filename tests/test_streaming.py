@@ -66,3 +66,26 @@ def test_stream_runs_over_tables(spark):
         rows_of_spark(scoring.changed_scores(spark, folder).select("_id", "score"))
     assert rows_of_spark(jobs.unread_counts_stream(spark, folder)) == \
         rows_of_spark(results.unread_counts(spark, folder))
+
+
+def test_rescoring_changelog_matches_batch_scores(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from clientele.streaming.changelog import latest_rows
+
+    folder = sf_dir("sf0.01")
+    src, work = tmp_path / "src", tmp_path / "work"
+    src.mkdir()
+    links = spark.read.schema(schemas.CONFORMITIES).parquet(f"{folder}/conformities.parquet")
+    _drop_files(spark, links, str(src), 0, 3)
+    customers = spark.read.schema(schemas.CUSTOMER_SCORING).parquet(f"{folder}/customers.parquet")
+    q = jobs.start_customer_scoring(spark, str(src), customers, f"{work}/res", f"{work}/ck",
+                                    file_glob="f*.parquet", max_files_per_batch=1)
+    q.awaitTermination()
+    schema = T.StructType([T.StructField("_id", T.StringType()),
+                           T.StructField("profileScore", T.IntegerType()),
+                           T.StructField("score", T.LongType())])
+    streamed = {r["_id"]: r.score for r in latest_rows(spark, f"{work}/res/scores", schema,
+                                                       ["_id"]).collect()}
+    batch = {r["_id"]: r.score for r in scoring.total_score(spark, folder).collect()}
+    assert streamed and all(batch[k] == v for k, v in streamed.items())
