@@ -11,13 +11,12 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clientele import schemas
 from clientele.operators import ledger as ledger_ops
 from clientele.plans.common import Outputs, tables
 from clientele.plans.dedup import run_merge_customers
 from clientele.plans.enrich import run_fill_company_info
 from clientele.plans.scoring import run_customer_scoring
-from clientele.sources.ledger import read_ledger
+from clientele.sources.ledger import copy_ledger, read_ledger
 
 
 def run_job_cycle(spark: SparkSession, tables_dir: str, outputs: Outputs, cycle_id: str, *,
@@ -35,7 +34,6 @@ def run_job_cycle(spark: SparkSession, tables_dir: str, outputs: Outputs, cycle_
 def job_cycle_unread_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the given ledger to fresh folders, run one cycle on it, count unread results."""
     outputs = Outputs.fresh(spark, "job_cycle")
-    given = tables(spark, tables_dir).read("job_results", schemas.LEDGER)
-    given.write.parquet(outputs.ledger)
+    copy_ledger(spark, tables(spark, tables_dir).path("job_results"), outputs.ledger)
     return run_job_cycle(spark, tables_dir, outputs, "job_cycle")
 

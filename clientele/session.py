@@ -85,10 +85,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside ``path`` (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so the path can be used by local tools."""
     return path[5:] if path.startswith("file:") else path
 
 
 __all__ = ["DEFAULT_CONF", "local_session", "checkpoint_root", "new_work_dir",
-           "path_exists", "local_path"]
+           "path_exists", "list_names", "local_path"]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele import schemas
-from clientele.session import path_exists
+from clientele.session import list_names, path_exists
 
 LEDGER_COLUMNS = [f.name for f in schemas.LEDGER.fields]
 OUTBOX_COLUMNS = [f.name for f in schemas.OUTBOX.fields]
@@ -41,14 +41,24 @@ def append_ledger_rows(spark: SparkSession, rows: DataFrame, path: str,
     """
     rows = rows.select(*LEDGER_COLUMNS)
     existing = _existing(spark, path, schemas.LEDGER)
+    partitioned = True
     if existing is not None:
         mine = existing.where(F.col("_id").isin(*parent_ids)
                               | F.col("parent_id").isin(*parent_ids)).select("_id")
         rows = rows.join(mine, "_id", "left_anti").select(*LEDGER_COLUMNS)
-    rows.write.mode("append").partitionBy("type").parquet(path)
+        partitioned = _is_partitioned(spark, path)
+    writer = rows.write.mode("append")
+    (writer.partitionBy("type") if partitioned else writer).parquet(path)
     return rows
 
 
+def _is_partitioned(spark: SparkSession, path: str) -> bool:
+    """Whether an existing ledger folder uses the by-type layout (appends must match)."""
+    names = list_names(spark, path)
+    return any(n.startswith("type=") for n in names) or not any(
+        n.endswith(".parquet") for n in names)
+
+
 def write_snapshot(df: DataFrame, path: str, *, source: str | None = None) -> None:
     """Write a complete next ledger to its own folder, never over ``source``.
 
@@ -62,6 +72,11 @@ def write_snapshot(df: DataFrame, path: str, *, source: str | None = None) -> No
     df.select(*LEDGER_COLUMNS).write.mode("overwrite").partitionBy("type").parquet(path)
 
 
+def copy_ledger(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a ledger (any layout) into ``target`` in the partitioned ledger layout."""
+    read_ledger(spark, source).write.mode("overwrite").partitionBy("type").parquet(target)
+
+
 def append_outbox(spark: SparkSession, messages: DataFrame, path: str, run_id: str) -> DataFrame:
     """Append queue messages to the outbox, partitioned by run.
 

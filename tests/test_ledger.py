@@ -149,3 +149,27 @@ def test_results_append_over_tables(spark):
     assert len(parents) == 1 and parents[0].type == "customerScoring"
     assert json.loads(parents[0].data)["count"] == len(rows) - 1
     assert len({r["_id"] for r in rows}) == len(rows)
+
+
+def test_job_cycle_adds_one_unread_root_per_job_with_results(spark):
+    from clientele.plans import cycle, dedup, enrich, results, scoring
+
+    from .conftest import sf_dir
+
+    folder = sf_dir("sf0.01")
+    before = {r.name: r.notificationsCount for r in results.unread_counts(spark, folder).collect()}
+    after = {r.name: r.notificationsCount
+             for r in cycle.job_cycle_unread_counts(spark, folder).collect()}
+    ran = {"customerScoring": scoring.scoring_results(spark, folder).count() > 0,
+           "mergeCustomers": dedup.merge_groups(spark, folder).count() > 0,
+           "fillCompanyInfo": enrich.enrichment_results(spark, folder).count() > 0,
+           "suggestion": False}
+    assert after == {k: v + int(ran[k]) for k, v in before.items()}
+
+
+def test_append_follows_an_existing_flat_layout(spark, tmp_path):
+    path = str(tmp_path / "flat")
+    _ledger(spark).write.parquet(path)  # a ledger written without partitions
+    res = results(spark, 3)
+    append_ledger_rows(spark, ledger_rows(res), path, [ops.run_parent_id("r1", ops.SCORING)])
+    assert read_ledger(spark, path).count() == 6 + 4
