@@ -26,17 +26,19 @@ def _is_missing_path(err: AnalysisException) -> bool:
 
 def read_collection(spark: SparkSession, root: str, name: str, schema: T.StructType,
                     *, missing_ok: bool = False, view: bool = False,
-                    fmt: str = "parquet") -> DataFrame:
+                    fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
     """Read collection ``name`` from ``root`` under ``schema``.
 
     ``missing_ok`` turns a missing collection into an empty table; any other
     read error still fails.  ``view`` also exposes the result to SQL under
-    the collection's name, as the jobs' SQL expects.
+    the collection's name, as the jobs' SQL expects.  ``fmt`` and
+    ``options`` select any Spark source (``json`` files, for instance).
     """
     path = collection_path(root, name, fmt)
     try:
+        reader = spark.read.format(fmt).schema(schema).options(**(options or {}))
         # partition columns read last; keep the declared order
-        df = spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())
+        df = reader.load(path).select(*schema.fieldNames())
     except AnalysisException as err:
         if not (missing_ok and _is_missing_path(err)):
             raise
@@ -53,15 +55,17 @@ class Tables:
     snapshot (one folder) and keeps paths out of the operators.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
+                 options: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.options = dict(options or {})
 
     def read(self, name: str, schema: T.StructType, *, missing_ok: bool = False,
              view: bool = False) -> DataFrame:
-        return read_collection(self.spark, self.root, name, schema,
-                               missing_ok=missing_ok, view=view, fmt=self.fmt)
+        return read_collection(self.spark, self.root, name, schema, missing_ok=missing_ok,
+                               view=view, fmt=self.fmt, options=self.options)
 
     def path(self, name: str) -> str:
         return collection_path(self.root, name, self.fmt)

@@ -58,3 +58,17 @@ def test_all_fifteen_rules(spark):
     data = {r.message: r.data for r in payloads.collect()}
     assert data["brandsWithoutIntegration"] == '{"message":"brandsWithoutIntegration","brandIds":["x"]}'
     assert data["channelsWithoutMembers"] == '{"message":"channelsWithoutMembers","channelIds":["x"]}'
+
+
+def test_collections_from_json_files(spark, tmp_path):
+    from clientele.sources.collections import Tables
+
+    folder = tmp_path / "tables"
+    (folder / "channels.json").mkdir(parents=True)
+    (folder / "channels.json" / "part-0.json").write_text(
+        '{"_id": "c1", "integrationIds": [], "extra": 1}\n{"_id": "c2", "integrationIds": ["i"]}\n')
+    t = Tables(spark, str(folder), fmt="json")
+    ch = t.read("channels", schemas.CHANNELS)
+    assert ch.columns == ["_id", "integrationIds", "memberIds"]
+    assert sorted(r["_id"] for r in ops.channels_without_integration(ch).collect()) == ["c1"]
+    assert t.read("tags", schemas.ID_ONLY, missing_ok=True).count() == 0
