@@ -143,3 +143,17 @@ def unused_features(collections: dict[str, DataFrame], spark: SparkSession,
         nonempty = part if nonempty is None else nonempty.unionByName(part)
     rule_df = spark.createDataFrame(list(rules), "collection string, message string")
     return rule_df.join(F.broadcast(nonempty), "collection", "left_anti")
+
+
+def resolved_suggestions(ledger: DataFrame, current: DataFrame) -> DataFrame:
+    """Suggestions in the ledger whose check no longer fires.
+
+    ``current`` holds today's messages (column ``message``).  Suggestions are
+    never removed from the ledger, so these are the ones a reader can treat
+    as settled: ``(_id, message, is_notified, created_at)``.
+    """
+    msg = F.get_json_object(F.col("data"), "$.message")
+    saved = (ledger.where(F.col("type") == "suggestion")
+             .select("_id", msg.alias("message"), "is_notified", "created_at"))
+    return saved.join(current.select("message").distinct(), "message", "left_anti") \
+        .select("_id", "message", "is_notified", "created_at")

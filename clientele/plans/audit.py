@@ -182,6 +182,14 @@ def run_daily_audit(spark: SparkSession, tables_dir: str, snapshot: str, *,
     return suggestion_view(nxt)
 
 
+def resolved_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved suggestions that today's feature check and audit no longer produce."""
+    t = _t(spark, tables_dir)
+    current = _feature_payloads(spark, t).select("message").unionByName(
+        _suggestions(spark, t, keep_empty=False).select("message"))
+    return ops.resolved_suggestions(t.read("job_results", schemas.LEDGER), current)
+
+
 def daily_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_daily_audit(spark, tables_dir, Outputs.fresh(spark, "daily_audit").ledger)
 
@@ -242,3 +250,12 @@ SELECT r.collection, r.message FROM (VALUES
 JOIN ({COLLECTION_COUNTS_SQL}) c USING (collection) WHERE c.n = 0"""
 
 FEATURE_SUGGESTION_SQL = f"SELECT message FROM ({UNUSED_FEATURES_SQL})"
+
+RESOLVED_SUGGESTIONS_SQL = f"""
+SELECT _id, json_extract_string(data, '$.message') AS message, is_notified, created_at
+FROM job_results j
+WHERE type = 'suggestion'
+  AND NOT EXISTS (
+    SELECT 1 FROM (SELECT message FROM ({FEATURE_SUGGESTION_SQL})
+                   UNION SELECT message FROM ({INTEGRATION_EMPTINESS_SQL})) c
+    WHERE c.message = json_extract_string(j.data, '$.message'))"""

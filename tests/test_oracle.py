@@ -25,6 +25,7 @@ CASES = [
     (audit.audit_suggestions_legacy, audit.AUDIT_SUGGESTIONS_LEGACY_SQL),
     (audit.collection_counts, audit.COLLECTION_COUNTS_SQL),
     (audit.unused_features, audit.UNUSED_FEATURES_SQL),
+    (audit.resolved_suggestions, audit.RESOLVED_SUGGESTIONS_SQL),
     (dedup.merge_candidates, dedup.MERGE_CANDIDATES_SQL),
     (dedup.name_blocks, dedup.NAME_BLOCKS_SQL),
     (dedup.image_scan, dedup.IMAGE_SCAN_SQL),
