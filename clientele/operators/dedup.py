@@ -63,9 +63,10 @@ def avatar_blocks(candidates: DataFrame, *, with_ids: bool = True) -> DataFrame:
     """Candidates folded to one row per ``(firstName, lastName, avatar)``.
 
     ``first_id`` and ``last_id`` are the smallest and largest ids, ``n`` the
-    number of candidates and ``ids`` their ids.  Folding before the picture join turns the many
-    customers sharing one avatar URL (the default picture) into one row, so
-    the join has no hot key and moves one fingerprint per URL and block.
+    number of candidates and ``ids`` their ids.  Folding before the picture
+    join turns the many customers sharing one avatar URL (the default
+    picture) into one row, so the join has no hot key and moves one
+    fingerprint per URL and block.
     """
     aggs = [F.min("_id").alias("first_id"), F.max("_id").alias("last_id"),
             F.count(F.lit(1)).alias("n")]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings that matter at any scale: adaptive execution re-plans joins and
@@ -77,20 +78,18 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, asked through Hadoop so any file system works."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def read_if_exists(spark: SparkSession, path: str, schema, fmt: str = "parquet"):
+    """``spark.read`` of ``path`` under ``schema``, or None when nothing is there yet.
 
-
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly inside ``path`` (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [st.getPath().getName() for st in fs.listStatus(hpath)]
+    Only a missing path counts as absent; any other read error is raised.
+    """
+    try:
+        return spark.read.format(fmt).schema(schema).load(path)
+    except AnalysisException as err:
+        cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass")
+        if cond() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def local_path(path: str) -> str:
@@ -99,4 +98,4 @@ def local_path(path: str) -> str:
 
 
 __all__ = ["DEFAULT_CONF", "local_session", "checkpoint_root", "new_work_dir",
-           "path_exists", "list_names", "local_path"]
+           "read_if_exists", "local_path"]

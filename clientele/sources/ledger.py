@@ -13,13 +13,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clientele import schemas
-from clientele.session import list_names, path_exists
+from clientele.session import read_if_exists
 
 LEDGER_COLUMNS = [f.name for f in schemas.LEDGER.fields]
 OUTBOX_COLUMNS = [f.name for f in schemas.OUTBOX.fields]
 QUEUE = "sparkNotification"
+OUTBOX_WITH_RUN = T.StructType(schemas.OUTBOX.fields + [T.StructField("run", T.StringType())])
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -28,7 +30,7 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
+    return read_if_exists(spark, path, schema)
 
 
 def append_ledger_rows(spark: SparkSession, rows: DataFrame, path: str,
@@ -46,17 +48,16 @@ def append_ledger_rows(spark: SparkSession, rows: DataFrame, path: str,
         mine = existing.where(F.col("_id").isin(*parent_ids)
                               | F.col("parent_id").isin(*parent_ids)).select("_id")
         rows = rows.join(mine, "_id", "left_anti").select(*LEDGER_COLUMNS)
-        partitioned = _is_partitioned(spark, path)
+        partitioned = _is_partitioned(existing)
     writer = rows.write.mode("append")
     (writer.partitionBy("type") if partitioned else writer).parquet(path)
     return rows
 
 
-def _is_partitioned(spark: SparkSession, path: str) -> bool:
-    """Whether an existing ledger folder uses the by-type layout (appends must match)."""
-    names = list_names(spark, path)
-    return any(n.startswith("type=") for n in names) or not any(
-        n.endswith(".parquet") for n in names)
+def _is_partitioned(existing: DataFrame) -> bool:
+    """Whether an existing ledger uses the by-type folder layout (appends must match)."""
+    files = existing.inputFiles()
+    return not files or any("/type=" in f for f in files)
 
 
 def write_snapshot(df: DataFrame, path: str, *, source: str | None = None) -> None:
@@ -85,9 +86,9 @@ def append_outbox(spark: SparkSession, messages: DataFrame, path: str, run_id: s
     """
     run_key = F.sha2(F.lit(run_id), 256).substr(1, 16)
     out = messages.select(*OUTBOX_COLUMNS, run_key.alias("run"))
-    if path_exists(spark, path):
-        have = (spark.read.parquet(path).where(F.col("run") == run_key)
-                .select("message_id"))
+    existing = read_if_exists(spark, path, OUTBOX_WITH_RUN)
+    if existing is not None:
+        have = existing.where(F.col("run") == run_key).select("message_id")
         out = out.join(have, "message_id", "left_anti").select(*OUTBOX_COLUMNS, "run")
     out.write.mode("append").partitionBy("run").parquet(path)
     return out.drop("run")

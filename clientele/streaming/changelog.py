@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clientele.session import path_exists
+from clientele.session import read_if_exists
 
 BATCH = "batch_id"
 
@@ -45,9 +45,10 @@ def latest_rows(spark: SparkSession, result_dir: str, schema: T.StructType, keys
     ``max_by`` combines map-side, so a key updated in many batches costs one
     partial row per task.
     """
-    if not path_exists(spark, result_dir):
+    with_batch = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
+    log = read_if_exists(spark, result_dir, with_batch if order == BATCH else schema)
+    if log is None:
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(result_dir)
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = (log.groupBy(*keys)
               .agg(F.max_by(F.struct(*values), F.col(order)).alias("__v")))
