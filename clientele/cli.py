@@ -30,7 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--outbox", help="outbox folder (scoring, merge, enrich)")
     p.add_argument("--next-ledger", help="new snapshot folder (audit, features, daily-audit)")
     p.add_argument("--run-id", help="run id; a rerun with the same id adds nothing")
-    p.add_argument("--legacy", action="store_true", help="original rules")
+    p.add_argument("--legacy", action="store_true", help="legacy rules")
     return p
 
 

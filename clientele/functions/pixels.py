@@ -38,7 +38,7 @@ def fingerprint(bgr: Column) -> Column:
 def darker_or_equal(a: Column, b: Column) -> Column:
     """True when every byte of ``a`` is at most the byte of ``b`` at that position.
 
-    This is the original one-sided comparison (a darker picture "matches" a
+    This is the legacy one-sided comparison (a darker picture "matches" a
     lighter one).  Binary comparison is unsigned, so single-byte substrings
     compare as pixel values.  Callers compare pictures of equal shape.
     """

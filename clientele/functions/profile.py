@@ -65,7 +65,7 @@ def score_explanation(*, legacy: bool = False, deals: str = "totalDeals",
 
     Present profile fields appear with their weight; the three activity
     totals always appear, ``'+0'`` included.  ``legacy`` reproduces the
-    original job, whose deals entry showed fifty points per ticket.
+    legacy explanation, whose deals entry shows fifty points per ticket.
     """
     pairs = []
     for field, weight, _ in PROFILE_FIELDS:

@@ -17,7 +17,7 @@ def website_url(website: Column, *, legacy: bool = False) -> Column:
 
     A website that starts with ``http://`` or ``https://`` (any case) is used
     as it is; anything else gets ``http://`` in front.  Nothing is trimmed.
-    ``legacy`` applies the original loose rule: any website containing
+    ``legacy`` applies the legacy loose rule: any website containing
     ``http`` anywhere (case-sensitive) is left alone.
     """
     has_scheme = website.contains("http") if legacy else website.rlike("(?i)^https?://")

@@ -91,7 +91,7 @@ def audit_suggestions(findings: DataFrame, spark: SparkSession, *,
 
     ``ids`` holds the distinct offending ids in ascending order.  Checks that
     found nothing are skipped unless ``keep_empty``, which yields all three
-    rows as the original audit did.
+    rows as legacy audits did.
     """
     folded = (findings.groupBy("message", "id_field")
               .agg(F.array_sort(F.collect_set("_id")).alias("ids")))

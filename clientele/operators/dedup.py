@@ -8,8 +8,8 @@ those rows, so pixels never travel through a shuffle.  Two candidates are
 duplicates when their block, picture shape and fingerprint agree; a group
 is one aggregation over that key, combined map-side.
 
-The original job compared pictures one-sidedly (every byte of the earlier
-picture at most that of the later one) and grouped greedily in ``_id``
+Legacy mode compares pictures one-sidedly (every byte of the earlier
+picture at most that of the later one) and groups greedily in ``_id``
 order.  ``legacy_groups`` reproduces it on distinct pictures per block:
 a candidate's anchor is the smallest earlier id whose picture its own
 picture dominates, so only pairs of distinct pictures of one block and
@@ -129,7 +129,7 @@ def duplicate_members(candidates: DataFrame, cand_pics: DataFrame) -> DataFrame:
 
 
 def legacy_members(candidates: DataFrame, cand_pics: DataFrame) -> DataFrame:
-    """``(anchor_id, _id, firstName, lastName, anchor_avatar)`` under the original greedy grouping.
+    """``(anchor_id, _id, firstName, lastName, anchor_avatar)`` under the legacy greedy grouping.
 
     ``cand_pics`` must carry pixels.  A candidate's anchor is the smallest
     earlier id in its block whose picture is darker or equal in every byte.

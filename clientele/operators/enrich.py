@@ -66,7 +66,7 @@ def company_modifier(candidates_with_urls: DataFrame, crawl: DataFrame, *,
     description the first non-empty of og:description and og:title, and a
     company is kept when either is set.
 
-    ``legacy`` applies the original rules: the avatar is the website as
+    ``legacy`` applies the legacy rules: the avatar is the website as
     typed followed by the raw href; the description is og:description, or
     og:title when that is empty; a company without an og:description tag,
     with an icon lacking href, or whose used tag lacks content is dropped.

@@ -66,7 +66,7 @@ def audit_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_suggestions_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All three checks, empty ones included, as the original audit saved them."""
+    """All three checks, empty ones included, as legacy audits saved them."""
     return _suggestions(spark, _t(spark, tables_dir), keep_empty=True)
 
 
@@ -194,7 +194,7 @@ def daily_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_daily_audit(spark, tables_dir, Outputs.fresh(spark, "daily_audit").ledger)
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the results (for tests).
 CHANNELS_WITHOUT_INTEGRATION_SQL = """
 SELECT _id FROM channels WHERE integrationIds IS NULL OR len(integrationIds) = 0"""
 

@@ -120,7 +120,7 @@ def notification_outbox(spark: SparkSession, tables_dir: str, *,
     return read_outbox(spark, outputs.outbox)
 
 
-# Reference SQL (DuckDB).  Pictures are compared through their B,G,R bytes,
+# DuckDB SQL stating the results (for tests).  Pictures are compared through their B,G,R bytes,
 # rebuilt here with byte-level string functions independent of the Spark path.
 _CANDIDATES = """
   SELECT _id, firstName, lastName, avatar, status FROM customers

@@ -67,16 +67,16 @@ def company_modifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def company_modifier_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Patches under the original rules, with the original URL rule kept apart.
+    """Patches under the legacy patch rules, with the anchored URL rule.
 
     The candidate URL here follows the anchored scheme test; only the patch
-    rules are the original ones.
+    rules are the legacy ones.
     """
     return ops.company_modifier(_urls(spark, tables_dir), _crawl(spark, tables_dir), legacy=True)
 
 
 def enrichment_results(spark: SparkSession, tables_dir: str, *, legacy: bool = False) -> DataFrame:
-    """The job's result ``(_id, website, modifier)``; ``legacy`` uses every original rule."""
+    """The job's result ``(_id, website, modifier)``; ``legacy`` uses every legacy rule."""
     return ops.company_modifier(_urls(spark, tables_dir, legacy=legacy), _crawl(spark, tables_dir),
                                 legacy=legacy)
 
@@ -118,7 +118,7 @@ def enrichment_outbox(spark: SparkSession, tables_dir: str, *, run_id: str = "en
     return outbox_ops.enrichment_messages(results, run_id, per_message)
 
 
-# Reference SQL (DuckDB) for the parts that need no HTML parsing.
+# DuckDB SQL stating the results of the steps that need no HTML parsing (for tests).
 ENRICHMENT_CANDIDATES_SQL = """
 SELECT _id, links['website'] AS website FROM companies
 WHERE avatar IS NULL AND links['website'] IS NOT NULL AND links['website'] <> ''"""

@@ -81,7 +81,7 @@ def mark_notified(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_mark_notified(spark, tables_dir, Outputs.fresh(spark, "mark_notified").ledger)
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the results (for tests).
 UNREAD_COUNTS_SQL = """
 SELECT t.name, count(j._id) AS notificationsCount
 FROM (VALUES ('mergeCustomers'), ('fillCompanyInfo'), ('customerScoring'), ('suggestion')) t(name)

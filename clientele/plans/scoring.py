@@ -70,7 +70,7 @@ def score_explanation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_explanation_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Explanations as the original job wrote them: deals shown as fifty per ticket."""
+    """Legacy explanations: the deals entry shows fifty points per ticket."""
     return _activity(spark, tables_dir).select(
         "_id", profile.score_explanation(legacy=True).alias("explanation"))
 
@@ -119,7 +119,7 @@ def customer_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_scoring_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scoring job with the original deals explanation (fifty per ticket)."""
+    """The scoring job with the legacy deals explanation (fifty per ticket)."""
     return run_customer_scoring(spark, tables_dir,
                                 Outputs.fresh(spark, "customer_scoring_legacy"),
                                 run_id="customer_scoring_legacy", legacy=True)
@@ -145,7 +145,7 @@ def scoring_outbox(spark: SparkSession, tables_dir: str, *, run_id: str = "scori
     return outbox_ops.scoring_messages(results, run_id, per_message)
 
 
-# Reference SQL (DuckDB) for the flat scoring outputs.
+# DuckDB SQL stating the flat scoring results (for tests).
 _PRESENT = {
     "v": "coalesce(cardinality(visitorContactInfo) > 0, false)",
     "f": "coalesce(length(firstName) > 0, false)",

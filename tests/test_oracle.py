@@ -1,4 +1,4 @@
-"""Every query with reference SQL agrees with DuckDB over the same tables."""
+"""Every query with DuckDB SQL stating its result agrees with it over the same tables."""
 
 from __future__ import annotations
 

@@ -34,7 +34,7 @@ def test_full_profile_with_activity(spark):
     assert r.explanation["totalDeals"] == "+100"
     assert sum(int(v) for v in r.explanation.values()) == r.score
     legacy = scored(spark, c, link_rows, legacy=True)["a"]
-    assert legacy.explanation["totalDeals"] == "+50"  # fifty per ticket in the original
+    assert legacy.explanation["totalDeals"] == "+50"  # fifty per ticket in legacy mode
     assert legacy.score == r.score
 
 
