@@ -27,6 +27,7 @@ from clientele.functions.urls import resolve_href
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(_urls)
 
+# The link rel and meta properties the enrichment reads, matched exactly.
 ICON_REL = "shortcut icon"
 DESCRIPTION = "og:description"
 TITLE = "og:title"

@@ -8,6 +8,7 @@ from urllib.parse import urljoin
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Scheme put in front of websites typed without one.
 HTTP_PREFIX = "http://"
 _SCHEME = re.compile(r"^([A-Za-z][A-Za-z0-9+.\-]*):")
 

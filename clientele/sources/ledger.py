@@ -20,6 +20,7 @@ from clientele.session import read_if_exists
 
 LEDGER_COLUMNS = [f.name for f in schemas.LEDGER.fields]
 OUTBOX_COLUMNS = [f.name for f in schemas.OUTBOX.fields]
+# Queue that consumers of job notifications listen on.
 QUEUE = "sparkNotification"
 OUTBOX_WITH_RUN = T.StructType(schemas.OUTBOX.fields + [T.StructField("run", T.StringType())])
 
