@@ -18,7 +18,7 @@ from clientele.operators import ledger as ledger_ops
 from clientele.operators import outbox as outbox_ops
 from clientele.plans.common import Outputs, tables
 from clientele.sources.crawl import latest_page_fetch as _latest
-from clientele.sources.ledger import append_ledger_rows, append_outbox
+from clientele.sources.ledger import append_ledger_rows, append_outbox, read_outbox
 
 
 def _companies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,9 +113,15 @@ def fill_company_info_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrichment_outbox(spark: SparkSession, tables_dir: str, *, run_id: str = "enrichment_outbox",
                       per_message: int = outbox_ops.MAX_PER_MESSAGE) -> DataFrame:
-    """Patch messages of one enrichment run: ``max(1, ceil(n / m))`` of them."""
+    """Patch messages of one enrichment run, ``max(1, ceil(n / m))`` of them, as stored.
+
+    The results are final (checkpointed) before any message is appended.
+    """
+    outbox = Outputs.fresh(spark, "enrichment_outbox").outbox
     results = enrichment_results(spark, tables_dir).checkpoint(eager=True)
-    return outbox_ops.enrichment_messages(results, run_id, per_message)
+    append_outbox(spark, outbox_ops.enrichment_messages(results, run_id, per_message), outbox,
+                  run_id)
+    return read_outbox(spark, outbox)
 
 
 # DuckDB SQL stating the results of the steps that need no HTML parsing (for tests).

@@ -19,7 +19,7 @@ from clientele.operators import ledger as ledger_ops
 from clientele.operators import outbox as outbox_ops
 from clientele.operators import scoring as ops
 from clientele.plans.common import Outputs, tables
-from clientele.sources.ledger import append_ledger_rows, append_outbox, read_ledger
+from clientele.sources.ledger import append_ledger_rows, append_outbox, read_ledger, read_outbox
 
 
 def _customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,9 +140,14 @@ def results_append(spark: SparkSession, tables_dir: str, *, run_id: str = "resul
 
 def scoring_outbox(spark: SparkSession, tables_dir: str, *, run_id: str = "scoring_outbox",
                    per_message: int = outbox_ops.MAX_PER_MESSAGE) -> DataFrame:
-    """Score-map messages of one scoring run, ``ceil(n / m)`` of them."""
+    """Score-map messages of one scoring run, ``ceil(n / m)`` of them, as stored.
+
+    The results are final (checkpointed) before any message is appended.
+    """
+    outbox = Outputs.fresh(spark, "scoring_outbox").outbox
     results = scoring_results(spark, tables_dir).checkpoint(eager=True)
-    return outbox_ops.scoring_messages(results, run_id, per_message)
+    append_outbox(spark, outbox_ops.scoring_messages(results, run_id, per_message), outbox, run_id)
+    return read_outbox(spark, outbox)
 
 
 # DuckDB SQL stating the flat scoring results (for tests).
