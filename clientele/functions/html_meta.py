@@ -63,7 +63,9 @@ class _MetaParser(HTMLParser):
         return "" if value is None else value  # a bare attribute is an empty value
 
     def handle_starttag(self, tag, attrs):
-        d = dict(attrs)  # a repeated attribute keeps its last value
+        d = {}
+        for name, value in attrs:  # as in HTML, a repeated attribute keeps its first value
+            d.setdefault(name, value)
         if tag == "link" and "icon" not in self.found and d.get("rel") == ICON_REL:
             self.found["icon"] = self._attr(d, "href")
         elif tag == "meta":

@@ -118,3 +118,9 @@ def test_patch_rules(spark):
     assert _patches(spark, "a.com", no_href + desc, legacy=True) == []
     assert _patches(spark, "a.com", no_href + desc) == [("http://a.com", None, "D")]
     assert _patches(spark, "a.com", '<link rel="icon" href="/x.png">') == []
+
+
+def test_repeated_attribute_keeps_first_value():
+    found = extract('<meta property="og:title" content="first" content="second">'
+                    '<link rel="shortcut icon" rel="icon" href="/a.ico">')
+    assert found == {"title": "first", "icon": "/a.ico"}
