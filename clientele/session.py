@@ -24,6 +24,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # crawled pages run up to ~40 KB; smaller Arrow batches bound UDF memory
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    # and smaller Parquet column batches bound a scan task's html buffer (~40 MB, not ~160 MB)
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.ui.enabled": "false",
     # checkpoint files of results that are no longer referenced are removed
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -35,9 +37,14 @@ DEFAULT_CONF = {
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app_name: str = "clientele") -> SparkSession:
-    """Build (or reuse) a local session configured like the jobs expect."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+                  app_name: str = "clientele", memory: str = "8g") -> SparkSession:
+    """Build (or reuse) a local session configured like the jobs expect.
+
+    In local mode every task runs in the driver JVM, so ``memory`` is the
+    heap all tasks share.
+    """
+    builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+               .config("spark.driver.memory", memory))
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions",

@@ -25,6 +25,19 @@ def stream_files(spark: SparkSession, source_dir: str, schema: T.StructType, *,
     return reader.load(source_dir)
 
 
+def table_source(spark: SparkSession, tables_dir: str, name: str,
+                 fmt: str = "parquet") -> tuple[str, str | None]:
+    """Where to stream collection ``name`` of a folder of tables from.
+
+    A table stored as a folder of part files is streamed from that folder; a
+    table stored as one file is picked out of the tables folder by name.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.{fmt}"
+    files = spark.read.format(fmt).load(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.{fmt}")
+    return (tables_dir, f"{name}.{fmt}") if single else (path, None)
+
+
 def batch_writer(result_dir: str,
                  transform: Callable[[DataFrame], DataFrame] | None = None
                  ) -> Callable[[DataFrame, int], None]:

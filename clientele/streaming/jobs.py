@@ -25,7 +25,7 @@ from clientele.operators import scoring as scoring_ops
 from clientele.session import new_work_dir
 from clientele.sources.collections import Tables
 from clientele.sources.crawl import latest_page_fetch
-from clientele.streaming.changelog import batch_writer, latest_rows, stream_files
+from clientele.streaming.changelog import batch_writer, latest_rows, stream_files, table_source
 
 COUNTS = T.StructType([T.StructField("customerId", T.StringType()),
                        T.StructField("totalDeals", T.LongType()),
@@ -189,28 +189,29 @@ def _run(query: StreamingQuery) -> None:
 
 def link_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "link_counts_stream")
-    _run(start_link_counts(spark, tables_dir, f"{work}/result", f"{work}/checkpoint",
-                           file_glob="conformities.parquet"))
+    source, glob = table_source(spark, tables_dir, "conformities")
+    _run(start_link_counts(spark, source, f"{work}/result", f"{work}/checkpoint", file_glob=glob))
     return read_link_counts(spark, f"{work}/result")
 
 
 def customer_scoring_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "customer_scoring_stream")
     customers = Tables(spark, tables_dir).read("customers", schemas.CUSTOMER_SCORING)
-    _run(start_customer_scoring(spark, tables_dir, customers, f"{work}/result",
-                                f"{work}/checkpoint", file_glob="conformities.parquet"))
+    source, glob = table_source(spark, tables_dir, "conformities")
+    _run(start_customer_scoring(spark, source, customers, f"{work}/result",
+                                f"{work}/checkpoint", file_glob=glob))
     return read_changed_scores(spark, f"{work}/result", customers)
 
 
 def page_metadata_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "page_metadata_stream")
-    _run(start_page_metadata(spark, tables_dir, f"{work}/result", f"{work}/checkpoint",
-                             file_glob="crawl.parquet"))
+    source, glob = table_source(spark, tables_dir, "crawl")
+    _run(start_page_metadata(spark, source, f"{work}/result", f"{work}/checkpoint", file_glob=glob))
     return read_page_metadata(spark, f"{work}/result")
 
 
 def unread_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "unread_counts_stream")
-    _run(start_unread_counts(spark, tables_dir, f"{work}/result", f"{work}/checkpoint",
-                             file_glob="job_results.parquet"))
+    source, glob = table_source(spark, tables_dir, "job_results")
+    _run(start_unread_counts(spark, source, f"{work}/result", f"{work}/checkpoint", file_glob=glob))
     return read_unread_counts(spark, f"{work}/result")

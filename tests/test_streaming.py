@@ -89,3 +89,11 @@ def test_rescoring_changelog_matches_batch_scores(spark, tmp_path):
                                                        ["_id"]).collect()}
     batch = {r["_id"]: r.score for r in scoring.total_score(spark, folder).collect()}
     assert streamed and all(batch[k] == v for k, v in streamed.items())
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    folder = sf_dir("sf0.01")
+    links = spark.read.schema(schemas.CONFORMITIES).parquet(f"{folder}/conformities.parquet")
+    links.repartition(3).write.parquet(str(tmp_path / "conformities.parquet"))
+    assert rows_of_spark(jobs.link_counts_stream(spark, str(tmp_path))) == \
+        rows_of_spark(scoring.link_counts(spark, folder))
