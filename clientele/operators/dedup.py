@@ -117,15 +117,15 @@ def merge_summaries(cand_pics: DataFrame) -> DataFrame:
 def duplicate_members(candidates: DataFrame, cand_pics: DataFrame) -> DataFrame:
     """Row-level groups, ``(anchor_id, _id)`` per member, without per-group id lists.
 
-    Group keys come from counts and minima (combined map-side) and list
-    their avatar URLs; each ``(block, avatar)`` learns its anchor, and
-    candidates join that on their own block and avatar.
+    Group keys come from counts and minima (combined map-side); each
+    ``(block, avatar)`` row learns its anchor by a join, and candidates join
+    that on their own block and avatar, so no task holds a whole group.
     """
-    keys = (cand_pics.groupBy(*BLOCK, *PICTURE)
-            .agg(F.sum("n").alias("__n"), F.min("first_id").alias("anchor_id"),
-                 F.collect_list("avatar").alias("__avatars"))
-            .where(F.col("__n") >= 2))
-    avatar_anchor = keys.select(*BLOCK, F.explode("__avatars").alias("avatar"), "anchor_id")
+    rows = cand_pics.select(*BLOCK, "avatar", *PICTURE, "first_id", "n")
+    keys = (rows.groupBy(*BLOCK, *PICTURE)
+            .agg(F.sum("n").alias("__n"), F.min("first_id").alias("anchor_id"))
+            .where(F.col("__n") >= 2).drop("__n"))
+    avatar_anchor = rows.join(keys, BLOCK + PICTURE).select(*BLOCK, "avatar", "anchor_id")
     return candidates.join(avatar_anchor, BLOCK + ["avatar"]).select("anchor_id", "_id")
 
 
