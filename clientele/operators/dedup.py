@@ -141,13 +141,11 @@ def legacy_members(candidates: DataFrame, cand_pics: DataFrame) -> DataFrame:
     classes = (cand_pics.groupBy(*BLOCK, *PICTURE)
                .agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"),
                     F.min_by("avatar", "first_id").alias("first_avatar"),
-                    F.collect_list("avatar").alias("avatars"),
                     F.min("data").alias("data")))
     lo = classes.select(*BLOCK, "height", "width", F.col("first_id").alias("lo_first"),
                         F.col("first_avatar").alias("lo_avatar"), F.col("data").alias("lo_data"))
     hi = classes.select(*BLOCK, "height", "width", F.col("fp").alias("hi_fp"),
-                        F.col("last_id").alias("hi_last"), F.col("avatars").alias("hi_avatars"),
-                        F.col("data").alias("hi_data"))
+                        F.col("last_id").alias("hi_last"), F.col("data").alias("hi_data"))
     # Cheap exact prefilters before the byte-by-byte test: a dominated picture
     # also sorts first as a byte string, and an anchor must precede a member.
     dominated = (hi.join(lo, BLOCK + ["height", "width"])
@@ -156,11 +154,11 @@ def legacy_members(candidates: DataFrame, cand_pics: DataFrame) -> DataFrame:
                  .where(darker_or_equal(F.col("lo_data"), F.col("hi_data")))
                  .groupBy(*BLOCK, "height", "width", "hi_fp")
                  .agg(F.min("lo_first").alias("anchor_id"),
-                      F.min_by("lo_avatar", "lo_first").alias("anchor_avatar"),
-                      F.first("hi_avatars").alias("avatars")))
-    # each avatar URL of a dominated class learns the class's anchor
-    avatar_anchor = dominated.select(*BLOCK, F.explode("avatars").alias("avatar"),
-                                     "anchor_id", "anchor_avatar")
+                      F.min_by("lo_avatar", "lo_first").alias("anchor_avatar")))
+    # each (block, avatar) row of a dominated class learns the class's anchor
+    avatar_anchor = (cand_pics.select(*BLOCK, "avatar", *PICTURE)
+                     .join(dominated.withColumnRenamed("hi_fp", "fp"), BLOCK + PICTURE)
+                     .select(*BLOCK, "avatar", "anchor_id", "anchor_avatar"))
     members = candidates.join(avatar_anchor, BLOCK + ["avatar"])
     return (members.where(F.col("anchor_id") < F.col("_id"))
             .select("anchor_id", "_id", *BLOCK, "anchor_avatar"))
