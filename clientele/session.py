@@ -37,7 +37,7 @@ DEFAULT_CONF = {
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app_name: str = "clientele", memory: str = "8g") -> SparkSession:
+                  app_name: str = "clientele", memory: str = "4g") -> SparkSession:
     """Build (or reuse) a local session configured like the jobs expect.
 
     In local mode every task runs in the driver JVM, so ``memory`` is the
