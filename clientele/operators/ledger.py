@@ -29,7 +29,9 @@ def utc_now() -> _dt.datetime:
 
 
 def _ts(now: _dt.datetime | None) -> Column:
-    return F.lit(now or utc_now()).cast("timestamp_ntz")
+    # via text, so neither the Python nor the session time zone shifts the wall time
+    value = (now or utc_now()).replace(tzinfo=None)
+    return F.lit(value.isoformat(sep=" ", timespec="microseconds")).cast("timestamp_ntz")
 
 
 def run_parent_id(run_id: str, job_type: str) -> str:

@@ -173,3 +173,13 @@ def test_append_follows_an_existing_flat_layout(spark, tmp_path):
     res = results(spark, 3)
     append_ledger_rows(spark, ledger_rows(res), path, [ops.run_parent_id("r1", ops.SCORING)])
     assert read_ledger(spark, path).count() == 6 + 4
+
+
+def test_created_at_ignores_session_time_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        rows = ledger_rows(results(spark, 1)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert {r.created_at for r in rows} == {NOW}
