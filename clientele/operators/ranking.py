@@ -1,15 +1,16 @@
 """Global positions without a single-partition window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-Here each partition counts its rows, the (tiny, one row per partition)
-counts are turned into offsets, and every row's position is its partition's
-offset plus its index inside the partition.  The input must be stably
-partitioned between the two passes, so callers pass a checkpointed frame.
+Here each partition counts its rows in one small job, the counts (one number
+per partition, never per row) become offsets, and every row's position is
+its partition's offset plus its index inside the partition -- the method of
+``RDD.zipWithIndex``.  The input must be stably partitioned between the two
+passes, so callers pass a checkpointed frame.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _LOCAL_BITS = (1 << 33) - 1  # low bits of monotonically_increasing_id: index in partition
@@ -24,12 +25,14 @@ def with_global_index(df: DataFrame, name: str = "position") -> DataFrame:
     tagged = df.select("*", F.spark_partition_id().alias("__pid"),
                        (F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS)))
                        .alias("__local"))
-    sizes = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select(
-        "__pid",
-        F.coalesce(F.sum("__n").over(Window.orderBy("__pid").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"))
-    return (tagged.join(F.broadcast(offsets), "__pid")
+    sizes = sorted((r["__pid"], r["__n"]) for r in
+                   tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n")).collect())
+    offsets, running = [], 0
+    for pid, n in sizes:
+        offsets.append((pid, running))
+        running += n
+    table = df.sparkSession.createDataFrame(offsets, "__pid int, __offset long")
+    return (tagged.join(F.broadcast(table), "__pid")
             .withColumn(name, F.col("__offset") + F.col("__local"))
             .drop("__pid", "__local", "__offset"))
 
