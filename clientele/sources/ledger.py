@@ -62,21 +62,21 @@ def _is_partitioned(existing: DataFrame) -> bool:
 
 
 def write_snapshot(df: DataFrame, path: str, *, source: str | None = None) -> None:
-    """Write a complete next ledger to its own folder, never over ``source``.
+    """Write a complete next ledger to a new folder, never over ``source``.
 
-    The target folder belongs to this snapshot alone, so a retried job may
-    overwrite what a failed attempt left there.
+    Nothing is ever replaced: an existing target is refused, so a retried
+    job writes its snapshot to a fresh folder.
     """
     if source is not None:
         src, dst = source.rstrip("/") + "/", path.rstrip("/") + "/"
         if dst.startswith(src) or src.startswith(dst):
             raise ValueError("the next snapshot must not overlap the ledger being read")
-    df.select(*LEDGER_COLUMNS).write.mode("overwrite").partitionBy("type").parquet(path)
+    df.select(*LEDGER_COLUMNS).write.mode("errorifexists").partitionBy("type").parquet(path)
 
 
 def copy_ledger(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a ledger (any layout) into ``target`` in the partitioned ledger layout."""
-    read_ledger(spark, source).write.mode("overwrite").partitionBy("type").parquet(target)
+    """Copy a ledger (any layout) into a new folder ``target`` in the partitioned layout."""
+    read_ledger(spark, source).write.mode("errorifexists").partitionBy("type").parquet(target)
 
 
 def append_outbox(spark: SparkSession, messages: DataFrame, path: str, run_id: str) -> DataFrame:

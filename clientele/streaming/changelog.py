@@ -41,13 +41,15 @@ def table_source(spark: SparkSession, tables_dir: str, name: str,
 def batch_writer(result_dir: str,
                  transform: Callable[[DataFrame], DataFrame] | None = None
                  ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch to ``<result_dir>/batch_id=<n>``.
+    """A ``foreachBatch`` function appending each batch to ``<result_dir>/batch_id=<n>``.
 
-    Overwriting the batch's own folder makes a replayed batch idempotent.
+    Nothing is replaced.  A batch replayed after a failure recomputes the
+    same rows from the same state and input and appends them again; the
+    readers keep one row per key, so the copy changes nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(f"{result_dir}/{BATCH}={batch_id}")
+        out.write.mode("append").parquet(f"{result_dir}/{BATCH}={batch_id}")
     return write
 
 

@@ -183,3 +183,17 @@ def test_created_at_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert {r.created_at for r in rows} == {NOW}
+
+
+def test_snapshot_never_replaces_existing_files(spark, tmp_path):
+    import pytest
+
+    from clientele.sources.ledger import write_snapshot
+
+    target = str(tmp_path / "next")
+    write_snapshot(_ledger(spark), target, source=str(tmp_path / "current"))
+    with pytest.raises(Exception):
+        write_snapshot(_ledger(spark), target, source=str(tmp_path / "current"))
+    with pytest.raises(ValueError):
+        write_snapshot(_ledger(spark), str(tmp_path / "current"), source=str(tmp_path / "current"))
+    assert read_ledger(spark, target).count() == 6
