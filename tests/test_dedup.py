@@ -206,3 +206,36 @@ def test_legacy_grouping_property(spark, people, pixels, shapes):
     cand_rows = [(f"id{i:02d}", name, "X", f"u{k}", "Active") for i, (name, k) in enumerate(people)]
     got = set(groups(spark, cand_rows, image_rows, legacy=True))
     assert got == _brute_force_from_rows(cand_rows, image_rows)
+
+
+def _png_any(path, rows, w, h, color_type, channels):
+    raw = b"".join(b"\x00" + bytes(v for px in rows[y * w:(y + 1) * w] for v in px[:channels])
+                   for y in range(h))
+
+    def chunk(kind, data):
+        body = kind + data
+        return struct.pack(">I", len(data)) + body + struct.pack(">I", zlib.crc32(body))
+
+    head = struct.pack(">IIBBBBB", w, h, 8, color_type, 0, 0, 0)
+    with open(path, "wb") as f:
+        f.write(b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", head)
+                + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b""))
+
+
+def test_duplicates_from_image_files(spark, tmp_path):
+    grey = [(v, v, v, 255) for v in (10, 20, 30, 40, 50, 60)]
+    other = [(v, 0, 0, 255) for v in (10, 20, 30, 40, 50, 60)]
+    _png_any(tmp_path / "grey.png", grey, 3, 2, 0, 1)      # 1 channel
+    _png_any(tmp_path / "rgba.png", grey, 3, 2, 6, 4)      # the same picture with alpha
+    _png_any(tmp_path / "rgb.png", grey, 3, 2, 2, 3)       # and as plain colour
+    _png_any(tmp_path / "red.png", other, 3, 2, 2, 3)
+    _png_any(tmp_path / "wide.png", grey, 2, 3, 2, 3)      # same bytes, other shape
+    images = read_image_files(spark, str(tmp_path))
+    origin = {r.origin.rsplit("/", 1)[1]: r.origin for r in images.select("origin").collect()}
+    c = [("1", "A", "B", origin["grey.png"], "Active"), ("2", "A", "B", origin["rgba.png"], "Active"),
+         ("3", "A", "B", origin["rgb.png"], "Active"), ("4", "A", "B", origin["red.png"], "Active"),
+         ("5", "A", "B", origin["wide.png"], "Active")]
+    cands = ops.merge_candidates(cust(spark, c))
+    got = sorted(tuple(r.customerIds)
+                 for r in ops.duplicate_groups(ops.candidate_pictures(cands, images)).collect())
+    assert got == [("1", "2", "3")]
