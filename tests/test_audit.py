@@ -72,3 +72,13 @@ def test_collections_from_json_files(spark, tmp_path):
     assert ch.columns == ["_id", "integrationIds", "memberIds"]
     assert sorted(r["_id"] for r in ops.channels_without_integration(ch).collect()) == ["c1"]
     assert t.read("tags", schemas.ID_ONLY, missing_ok=True).count() == 0
+
+
+def test_unreadable_collection_fails_the_check(spark, tmp_path):
+    from clientele.plans import audit as plans
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    (folder / "tags.parquet").write_bytes(b"not parquet at all")  # deliberately broken file
+    with pytest.raises(Exception):
+        plans.collection_counts(spark, str(folder)).collect()
