@@ -97,3 +97,15 @@ def test_streams_read_tables_stored_as_folders(spark, tmp_path):
     links.repartition(3).write.parquet(str(tmp_path / "conformities.parquet"))
     assert rows_of_spark(jobs.link_counts_stream(spark, str(tmp_path))) == \
         rows_of_spark(scoring.link_counts(spark, folder))
+
+
+def test_streams_on_odd_tables(spark):
+    folder = sf_dir("odd")
+    assert rows_of_spark(jobs.link_counts_stream(spark, folder)) == \
+        rows_of_spark(scoring.link_counts(spark, folder))
+    assert rows_of_spark(jobs.customer_scoring_stream(spark, folder)) == \
+        rows_of_spark(scoring.changed_scores(spark, folder).select("_id", "score"))
+    assert rows_of_spark(jobs.page_metadata_stream(spark, folder)) == \
+        rows_of_spark(enrich.page_metadata(spark, folder))
+    assert rows_of_spark(jobs.unread_counts_stream(spark, folder)) == \
+        rows_of_spark(results.unread_counts(spark, folder))
