@@ -90,3 +90,20 @@ def test_jobs_rerun_add_nothing(spark, tmp_path):
         assert json.loads(r.data)["count"] == led.where(f"parent_id = '{r['_id']}'").count()
     out = read_outbox(spark, outputs.outbox)
     assert out.count() == out.select("message_id").distinct().count()
+
+
+def test_result_detail_marks_shown_rows_read(spark, tmp_path):
+    from clientele.plans import results
+
+    folder = sf_dir("sf0.01")
+    given = {r["_id"]: r for r in read_ledger(spark, f"{folder}/job_results.parquet").collect()}
+    roots = [i for i, r in given.items() if r.parent_id is None][:5]
+    detail = results.run_result_detail(spark, folder, str(tmp_path / "next"), ids=roots + ["nope"])
+    assert sorted(r["_id"] for r in detail.collect()) == sorted(roots)
+    nxt = {r["_id"]: r for r in read_ledger(spark, str(tmp_path / "next")).collect()}
+    assert set(nxt) == set(given)
+    for i, r in nxt.items():
+        want = True if i in roots else given[i].is_notified
+        assert r.is_notified == want
+        assert (r.data, r.type, r.parent_id, r.created_at) == \
+            (given[i].data, given[i].type, given[i].parent_id, given[i].created_at)
