@@ -109,3 +109,21 @@ def test_streams_on_odd_tables(spark):
         rows_of_spark(enrich.page_metadata(spark, folder))
     assert rows_of_spark(jobs.unread_counts_stream(spark, folder)) == \
         rows_of_spark(results.unread_counts(spark, folder))
+
+
+def test_unread_counts_split_and_restart(spark, tmp_path):
+    folder = sf_dir("sf0.01")
+    src, work = tmp_path / "src", tmp_path / "work"
+    src.mkdir()
+    ledger = spark.read.schema(schemas.LEDGER).parquet(f"{folder}/job_results.parquet")
+    first, second = ledger.randomSplit([0.5, 0.5], seed=5)
+    _drop_files(spark, first, str(src), 0, 2)
+    q = jobs.start_unread_counts(spark, str(src), f"{work}/res", f"{work}/ck",
+                                 file_glob="f*.parquet", max_files_per_batch=1)
+    q.awaitTermination()
+    _drop_files(spark, second, str(src), 2, 2)
+    q = jobs.start_unread_counts(spark, str(src), f"{work}/res", f"{work}/ck",
+                                 file_glob="f*.parquet", max_files_per_batch=1)
+    q.awaitTermination()
+    assert rows_of_spark(jobs.read_unread_counts(spark, f"{work}/res")) == \
+        rows_of_spark(results.unread_counts(spark, folder))
