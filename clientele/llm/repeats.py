@@ -30,7 +30,9 @@ from clientele.llm.common import CHUNK_BYTES, chunks, map_batches, random_odd, r
 #: Bytes of the short words whose hashes deal strings to shards.
 WORD = 8
 #: Bytes of document text behind one shard; its runs take about three times as much.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
+#: Bytes that one numpy step works on.
+BLOCK = 1 << 18
 
 RUNS = "shard int, docs binary, texts binary, starts binary, sizes binary, runs binary"
 FOUND = "doc_id long, version int, span long"
@@ -43,14 +45,17 @@ def _words(data: np.ndarray) -> np.ndarray:
 
 def _deciders(data: np.ndarray, width: int) -> np.ndarray:
     """For each string of ``width`` bytes, the smallest hash of a word inside it."""
-    least = ((_words(data) * random_odd(1)[0]) >> np.uint64(32)).astype(np.uint32)
-    least *= np.uint32(0x9E3779B1)
-    span, want = 1, width - WORD + 1
-    while span < want:
-        step = min(span, want - span)
-        least = np.minimum(least[:-step], least[step:])
-        span += step
-    return least
+    out = np.empty(len(data) - width + 1, np.uint32)
+    for a in range(0, len(out), BLOCK):  # blocks stay in the processor's cache
+        least = ((_words(data[a:a + BLOCK + width - 1]) * random_odd(1)[0]) >> np.uint64(32)).astype(np.uint32)
+        least *= np.uint32(0x9E3779B1)
+        span, want = 1, width - WORD + 1
+        while span < want:
+            step = min(span, want - span)
+            least = np.minimum(least[:-step], least[step:])
+            span += step
+        out[a:a + BLOCK] = least
+    return out
 
 
 def _runs(data: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
@@ -58,8 +63,9 @@ def _runs(data: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarray, .
     if len(data) < width:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint32),)
     decider = _deciders(data, width)
-    firsts = ends[:-1][np.diff(ends) >= width]
-    starts = np.union1d(run_starts(decider), firsts)
+    new = np.r_[True, decider[1:] != decider[:-1]]
+    new[ends[:-1][np.diff(ends) >= width]] = True
+    starts = np.flatnonzero(new)
     text = np.searchsorted(ends, starts, "right") - 1
     stop = np.minimum(np.r_[starts[1:], len(decider)], ends[text + 1] - width + 1)
     keep = stop > starts
@@ -178,31 +184,38 @@ def suffix_ranks(data: np.ndarray, width: int) -> np.ndarray:
 
 def _shared(runs: list[bytes], owner: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Strings inside different runs that an earlier owner also has: run and position in it."""
-    data = np.frombuffer(b"".join(runs), np.uint8)
-    ends = np.r_[0, np.cumsum([len(r) for r in runs])].astype(np.int64)
+    sizes = np.fromiter(map(len, runs), np.int64, len(runs))
+    count = sizes - width + 1
+    firsts = np.cumsum(count) - count  # number of each run's first string
     none = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    if len(data) < width:
-        return none
-    words, factors = _words(data), random_odd(width // WORD + 1)
-    print_ = np.zeros(len(data) - width + 1, np.uint64)
-    for i, at in enumerate([*range(0, width - WORD, WORD), width - WORD]):
-        print_ += words[at:at + len(print_)] * factors[i]
-        print_ ^= print_ >> np.uint64(29)
-    bits = np.uint64(int(len(print_)).bit_length())
-    packed = np.sort((print_ >> bits << bits) | np.arange(len(print_), dtype=np.uint64))
-    value, at = packed >> bits, (packed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    same = value[1:] == value[:-1]
-    at = np.sort(at[np.r_[same, False] | np.r_[False, same]])
-    run = np.searchsorted(ends, at, "right") - 1
-    inside = at + width <= ends[run + 1]
-    at, run = at[inside], run[inside]
-    if not len(at):
+    prints, factors = np.empty(int(count.sum()), np.uint64), random_odd(width // WORD + 1)
+    part = np.cumsum(sizes) // BLOCK
+    for a, b in zip(heads := run_starts(part).tolist(), [*heads[1:], len(runs)]):
+        data = np.frombuffer(b"".join(runs[a:b]), np.uint8)
+        words = _words(data)
+        own = np.zeros(len(data) - width + 1, np.uint64)
+        for at, factor in zip([*range(0, width - WORD, WORD), width - WORD], factors):
+            own += words[at:at + len(own)] * factor
+            own ^= own >> np.uint64(29)
+        begins = np.repeat(np.cumsum(sizes[a:b]) - sizes[a:b] - firsts[a:b] + firsts[a], count[a:b])
+        prints[firsts[a]:firsts[a] + len(begins)] = own[begins + np.arange(len(begins))]
+    # a string's number takes the low bits of its hash, so one plain sort brings equal strings together
+    bits = np.uint64(len(prints).bit_length())
+    prints >>= bits
+    prints <<= bits
+    prints |= np.arange(len(prints), dtype=np.uint64)
+    prints.sort()
+    same = np.flatnonzero((prints[1:] ^ prints[:-1]) >> bits == 0)
+    number = np.union1d(prints[same], prints[same + 1]) & ((np.uint64(1) << bits) - np.uint64(1))
+    number = np.sort(number.astype(np.int64))
+    if not len(number):
         return none
+    run = np.searchsorted(firsts, number, "right") - 1
+    at = number - firsts[run]
     # only runs that may share a string are sorted
     picked, run = np.unique(run, return_inverse=True)
     part = np.frombuffer(b"".join([runs[i] for i in picked.tolist()]), np.uint8)
-    begins = np.r_[0, np.cumsum(np.diff(ends)[picked])][:-1]
-    at = at - ends[picked][run]
+    begins = np.cumsum(sizes[picked]) - sizes[picked]
     rank = suffix_ranks(part, width)[begins[run] + at]
     least = np.full(rank.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, rank, owner[picked][run])
