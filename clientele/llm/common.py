@@ -172,7 +172,24 @@ class WordIds:
 
     def _forget(self) -> None:
         self.words: dict[bytes, int] = {}
-        self.flat, self.sizes = np.zeros(0, self.dtype), np.zeros(0, np.int64)
+        self.flat, self.used = np.empty(4096, self.dtype), 0
+        self.starts, self.sizes = np.empty(4096, np.int64), np.empty(4096, np.int64)
+
+    def _learn(self, new: list[bytes]) -> None:
+        """Appends the ids of new words; the arrays double when full, so growing them stays cheap."""
+        before, words = len(self.words), self.words
+        words.update(zip(new, range(before, before + len(new))))
+        found = list(self.encode([w.decode() for w in new]))
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        total = self.used + int(sizes.sum())
+        while len(self.sizes) < len(words):
+            self.starts, self.sizes = (np.r_[x, np.empty_like(x)] for x in (self.starts, self.sizes))
+        while len(self.flat) < total:
+            self.flat = np.r_[self.flat, np.empty_like(self.flat)]
+        self.sizes[before:len(words)] = sizes
+        self.starts[before:len(words)] = self.used + np.cumsum(sizes) - sizes
+        self.flat[self.used:total] = np.fromiter(chain.from_iterable(found), self.dtype, total - self.used)
+        self.used = total
 
     def __call__(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words of ``data`` in a row, and how many each word has."""
@@ -181,13 +198,9 @@ class WordIds:
         code, first = distinct_slices(data, starts, stops)
         raw, words = data.tobytes(), self.words
         here = [raw[a:b] for a, b in zip(starts[first].tolist(), stops[first].tolist())]
-        new = sorted(w for w in here if w not in words)
-        words.update(zip(new, range(len(words), len(words) + len(new))))
-        found = list(self.encode([w.decode() for w in new]))
-        self.sizes = np.r_[self.sizes, np.fromiter(map(len, found), np.int64, len(found))]
-        self.flat = np.r_[self.flat, np.fromiter(chain.from_iterable(found), self.dtype)]
+        self._learn(sorted(w for w in here if w not in words))
         word = np.fromiter(map(words.__getitem__, here), np.int64, len(here))[code]
-        return gather(self.flat, np.cumsum(self.sizes) - self.sizes, self.sizes, word), self.sizes[word]
+        return gather(self.flat, self.starts, self.sizes, word), self.sizes[word]
 
 
 @functools.cache

@@ -151,7 +151,7 @@ def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
     path = model or default_model()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text", 4 << 20):
+        for batch in chunks(batches, "text", 1 << 20):
             text = batch.column("text")
             ids, starts = load(path).encode(text.fill_null(""))
             lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids), mask=text.is_null())

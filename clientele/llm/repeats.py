@@ -43,10 +43,16 @@ def _words(data: np.ndarray) -> np.ndarray:
     return np.ndarray((max(0, len(data) - 7),), "<u8", np.ascontiguousarray(data), strides=(1,))
 
 
-def _deciders(data: np.ndarray, width: int) -> np.ndarray:
-    """For each string of ``width`` bytes, the smallest hash of a word inside it."""
-    out = np.empty(len(data) - width + 1, np.uint32)
-    for a in range(0, len(out), BLOCK):  # blocks stay in the processor's cache
+def _runs(data: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring strings with one decider: first string, count of strings, text, decider.
+
+    The decider of a string is the smallest hash of a word inside it.
+    """
+    firsts = ends[:-1][np.diff(ends) >= width]
+    if not len(firsts):
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint32),)
+    starts, deciders, count, before = [], [], len(data) - width + 1, np.zeros(1, np.uint32)
+    for a in range(0, count, BLOCK):  # blocks stay in the processor's cache
         least = ((_words(data[a:a + BLOCK + width - 1]) * random_odd(1)[0]) >> np.uint64(32)).astype(np.uint32)
         least *= np.uint32(0x9E3779B1)
         span, want = 1, width - WORD + 1
@@ -54,22 +60,16 @@ def _deciders(data: np.ndarray, width: int) -> np.ndarray:
             step = min(span, want - span)
             least = np.minimum(least[:-step], least[step:])
             span += step
-        out[a:a + BLOCK] = least
-    return out
-
-
-def _runs(data: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring strings with one decider: first string, count of strings, text, decider."""
-    if len(data) < width:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint32),)
-    decider = _deciders(data, width)
-    new = np.r_[True, decider[1:] != decider[:-1]]
-    new[ends[:-1][np.diff(ends) >= width]] = True
-    starts = np.flatnonzero(new)
+        new = least != np.r_[before, least[:-1]]
+        new[firsts[slice(*np.searchsorted(firsts, (a, a + BLOCK)))] - a] = True
+        starts.append(np.flatnonzero(new) + a)
+        deciders.append(least[new])
+        before = least[-1:]
+    starts, decider = np.concatenate(starts), np.concatenate(deciders)
     text = np.searchsorted(ends, starts, "right") - 1
-    stop = np.minimum(np.r_[starts[1:], len(decider)], ends[text + 1] - width + 1)
+    stop = np.minimum(np.r_[starts[1:], count], ends[text + 1] - width + 1)
     keep = stop > starts
-    return starts[keep], (stop - starts)[keep], text[keep], decider[starts[keep]]
+    return starts[keep], (stop - starts)[keep], text[keep], decider[keep]
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, ...]]:

@@ -100,7 +100,7 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFram
         store.create_dir(os.path.dirname(at))
         with (store.open_output_stream(f"{at}.ids") as ids_out, store.open_output_stream(f"{at}.starts") as starts_out,
               store.open_output_stream(f"{at}.docs") as docs_out):
-            for batch in chunks(batches, "text", 4 << 20):
+            for batch in chunks(batches, "text", 1 << 20):
                 ids, starts = own.encode(batch.column("text").fill_null(""), end_id)
                 ids_out.write(ids.tobytes())
                 starts_out.write((starts[:-1] + total).astype("<i8").tobytes())
