@@ -25,7 +25,7 @@ from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourc
                                     InputPartition, WriterCommitMessage)
 from pyspark.sql.types import StructType
 
-from clientele.llm.common import ship, table
+from clientele.llm.common import ship, stored, table
 from clientele.session import new_work_dir
 
 #: Columns and the header each comes from; the payload's length stands in the HTTP header of its block.
@@ -179,7 +179,7 @@ class WarcWriter(DataSourceArrowWriter):
                   ("Content-Length", len(http) + len(payload))]
         head = "".join(f"{k}: {' '.join(str(v).split())}\r\n" for k, v in fields if v is not None)
         full = b"WARC/1.1\r\n" + head.encode() + b"\r\n" + http + payload + b"\r\n\r\n"
-        pack = zlib.compressobj(6, zlib.DEFLATED, -15)
+        pack = zlib.compressobj(4, zlib.DEFLATED, -15)
         body = pack.compress(full) + pack.flush()
         start = _HEAD.pack(b"\x1f\x8b\x08\x04", 0, 0, 255, 12, int.from_bytes(b"sl", "little"), 8,
                            _HEAD.size + len(body) + 8, len(full))
@@ -245,13 +245,14 @@ def archive_rows(pages: DataFrame, least: int = 1000) -> DataFrame:
     full = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")).select(
         "*", F.sha1("payload").alias("digest"), F.octet_length("payload").cast("long").alias("size"))
     # only ids and digests are grouped; payloads move once, to meet their verdict
-    small = full.where(F.col("size") >= least).select("page_id", "digest", "size")
+    small = stored(full.where(F.col("size") >= least).select("page_id", "digest", "size"), "payload-digests")
     last = small.groupBy("digest", "size").agg(F.max("page_id").alias("last"), F.count("*").alias("copies"))
     revisits = (small.join(last.where("copies > 1"), ["digest", "size"]).where("page_id < last")
-                .select("page_id", "last").distinct())
+                .select("page_id", "digest", "last").distinct())
     name = F.concat(F.lit("urn:page:"), F.col("page_id"))
     again = F.col("last").isNotNull()
-    return full.join(revisits, "page_id", "left").select(
+    # hashing the small side spares a sort of all payloads
+    return full.join(revisits.hint("shuffle_hash"), ["page_id", "digest"], "left").select(
         name.alias("record_id"), F.when(again, "revisit").otherwise("response").alias("record_type"),
         F.col("url").alias("uri"), F.when(again, F.concat(F.lit("urn:page:"), F.col("last"))).alias("refers_to"),
         F.concat(F.lit("sha1:"), F.col("digest")).alias("payload_digest"), F.col("size").alias("payload_bytes"),
