@@ -9,7 +9,8 @@ Examples::
 
 ``scoring``, ``merge`` and ``enrich`` append to the ledger and the outbox.  ``audit``,
 ``features`` and ``daily-audit`` write the next ledger snapshot to ``--next-ledger``,
-reading the current one from ``--ledger``.
+reading the current one from ``--ledger``; so does ``unread``, which shows all unread
+results with their payloads and marks them as read.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import SparkSession
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="clientele", description=__doc__.split("\n")[0])
     p.add_argument("job", choices=["scoring", "merge", "enrich", "audit", "features",
-                                   "daily-audit"])
+                                   "daily-audit", "unread"])
     p.add_argument("--tables", required=True, help="folder of collection tables")
     p.add_argument("--ledger", required=True, help="results ledger folder")
     p.add_argument("--outbox", help="outbox folder (scoring, merge, enrich)")
@@ -36,7 +37,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-    from clientele.plans import audit, dedup, enrich, scoring
+    from clientele.plans import audit, dedup, enrich, results, scoring
     from clientele.plans.common import Outputs
     from clientele.session import DEFAULT_CONF, checkpoint_root
 
@@ -47,12 +48,15 @@ def main(argv: list[str] | None = None) -> int:
     spark = builder.getOrCreate()
     checkpoint_root(spark)
     if args.job in ("scoring", "merge", "enrich"):
+        if args.legacy and args.job == "merge":
+            raise SystemExit("merge has no legacy rules")
         if not (args.outbox and args.run_id):
             raise SystemExit("--outbox and --run-id are required for this job")
         outputs = Outputs(ledger=args.ledger, outbox=args.outbox)
         run = {"scoring": scoring.run_customer_scoring, "merge": dedup.run_merge_customers,
                "enrich": enrich.run_fill_company_info}[args.job]
-        n = run(spark, args.tables, outputs, args.run_id, legacy=args.legacy).count()
+        legacy = {"legacy": True} if args.legacy else {}
+        n = run(spark, args.tables, outputs, args.run_id, **legacy).count()
     else:
         if not args.next_ledger:
             raise SystemExit("--next-ledger is required for this job")
@@ -62,6 +66,9 @@ def main(argv: list[str] | None = None) -> int:
         elif args.job == "features":
             out = audit.run_feature_suggestion(spark, args.tables, args.next_ledger,
                                                ledger=args.ledger)
+        elif args.job == "unread":
+            out = results.run_unread_results(spark, args.tables, args.next_ledger, ledger_path=args.ledger)
+            out.show(truncate=False)
         else:
             out = audit.run_daily_audit(spark, args.tables, args.next_ledger, ledger=args.ledger)
         n = out.count()

@@ -1,17 +1,14 @@
 """Page metadata: the shortcut icon link and the og:description / og:title tags.
 
-This is the library's one Python UDF.  Real pages need a real HTML parser:
-tag and attribute names in any case, entities in attribute values, and
-comments or scripts holding tag-like text.  The standard library's
-``html.parser`` handles all of these; it runs in an Arrow-batched pandas UDF
-once per distinct page, after the pages have been cut down to the ones a
-job needs.
+Real pages need real HTML rules: tag and attribute names in any case,
+entities in attribute values, and comments or scripts holding tag-like text.
+``html_tags`` follows them; it runs in an Arrow-batched pandas UDF once per
+distinct page, after the pages have been cut down to the ones a job needs.
 """
 
 from __future__ import annotations
 
 import sys
-from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -19,13 +16,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clientele.functions import html_tags as _html_tags
 from clientele.functions import urls as _urls
+from clientele.functions.html_tags import start_tags
 from clientele.functions.urls import resolve_href
 
 # Ship this module's code with the UDF itself, so Python workers need no
 # installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(_urls)
+cloudpickle.register_pickle_by_value(_html_tags)
 
 # The link rel and meta properties the enrichment reads, matched exactly.
 ICON_REL = "shortcut icon"
@@ -43,57 +43,17 @@ METADATA_TYPE = T.StructType([
 ])
 
 
-class _Done(Exception):
-    """Raised once all three tags are found: only first occurrences count, so
-    the rest of the page cannot change the result."""
-
-
-class _MetaParser(HTMLParser):
-    """Collects the first matching icon link and og: meta tags of a page."""
-
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.found: dict[str, str | None] = {}
-
-    @staticmethod
-    def _attr(attrs: dict, name: str) -> str | None:
-        if name not in attrs:
-            return None
-        value = attrs[name]
-        return "" if value is None else value  # a bare attribute is an empty value
-
-    def handle_starttag(self, tag, attrs):
-        d = {}
-        for name, value in attrs:  # as in HTML, a repeated attribute keeps its first value
-            d.setdefault(name, value)
-        if tag == "link" and "icon" not in self.found and d.get("rel") == ICON_REL:
-            self.found["icon"] = self._attr(d, "href")
-        elif tag == "meta":
-            prop = d.get("property")
-            if prop == DESCRIPTION and "description" not in self.found:
-                self.found["description"] = self._attr(d, "content")
-            elif prop == TITLE and "title" not in self.found:
-                self.found["title"] = self._attr(d, "content")
-        if len(self.found) == 3:
-            raise _Done
-
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-
-
 def extract(html: str | None) -> dict[str, str | None]:
-    """Tags found in one page: keys ``icon``, ``description``, ``title`` when present."""
-    if html is None:
-        return {}
-    parser = _MetaParser()
-    try:
-        parser.feed(html)
-        parser.close()
-    except _Done:
-        pass
-    except Exception:  # a page the parser cannot read yields what was found so far
-        pass
-    return parser.found
+    """First matching tags of one page: keys ``icon``, ``description``, ``title`` when present."""
+    found: dict[str, str | None] = {}
+    for name, attributes in start_tags(html or "", frozenset(("link", "meta"))):
+        if name == "link" and attributes.get("rel") == ICON_REL:
+            found.setdefault("icon", attributes.get("href"))
+        elif name == "meta" and attributes.get("property") == DESCRIPTION:
+            found.setdefault("description", attributes.get("content"))
+        elif name == "meta" and attributes.get("property") == TITLE:
+            found.setdefault("title", attributes.get("content"))
+    return found
 
 
 def describe(url: str | None, html: str | None) -> dict:

@@ -1,4 +1,4 @@
-"""Pixel expressions: validity, B,G,R normalisation, fingerprints, legacy test.
+"""Pixel expressions: validity, B,G,R normalisation, fingerprints.
 
 Decoded images arrive with 1, 3 or 4 interleaved channels.  Comparison works
 on 3-channel B,G,R bytes: a grey byte g becomes g,g,g and a fourth (alpha)
@@ -17,7 +17,8 @@ def valid_picture(height: str = "height", width: str = "width", channels: str =
     """True for a decodable image whose byte count fits its shape."""
     h, w, c, d = F.col(height), F.col(width), F.col(channels), F.col(data)
     ok = ((h >= 1) & (w >= 1) & c.isin(1, 3, 4)
-          & (F.octet_length(d).cast("bigint") == h.cast("bigint") * w.cast("bigint") * c))
+          # a corrupt header may name a size beyond any number type: its product is null
+          & (F.octet_length(d).cast("bigint") == F.try_multiply(F.try_multiply(h.cast("bigint"), w.cast("bigint")), c)))
     return F.coalesce(ok, F.lit(False))
 
 
@@ -33,16 +34,3 @@ def bgr_bytes(channels: str = "nChannels", data: str = "data") -> Column:
 def fingerprint(bgr: Column) -> Column:
     """SHA-256 of the B,G,R bytes as 32 raw bytes; equal pictures, equal prints."""
     return F.unhex(F.sha2(bgr, 256))
-
-
-def darker_or_equal(a: Column, b: Column) -> Column:
-    """True when every byte of ``a`` is at most the byte of ``b`` at that position.
-
-    This is the legacy one-sided comparison (a darker picture "matches" a
-    lighter one).  Binary comparison is unsigned, so single-byte substrings
-    compare as pixel values.  Callers compare pictures of equal shape.
-    """
-    n = F.octet_length(a)
-    return (n == F.octet_length(b)) & F.forall(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: F.substring(a, i, 1) <= F.substring(b, i, 1))

@@ -7,13 +7,6 @@ single row.  Each image is normalised and fingerprinted once and joined to
 those rows, so pixels never travel through a shuffle.  Two candidates are
 duplicates when their block, picture shape and fingerprint agree; a group
 is one aggregation over that key, combined map-side.
-
-Legacy mode compares pictures one-sidedly (every byte of the earlier
-picture at most that of the later one) and groups greedily in ``_id``
-order.  ``legacy_groups`` reproduces it on distinct pictures per block:
-a candidate's anchor is the smallest earlier id whose picture its own
-picture dominates, so only pairs of distinct pictures of one block and
-shape are compared, never pairs of customers.
 """
 
 from __future__ import annotations
@@ -21,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientele.functions.pixels import darker_or_equal, fingerprint
+from clientele.functions.pixels import fingerprint
 from clientele.sources.images import image_scan
 
 BLOCK = ["firstName", "lastName"]
@@ -129,52 +122,6 @@ def duplicate_members(candidates: DataFrame, cand_pics: DataFrame) -> DataFrame:
     return candidates.join(avatar_anchor, BLOCK + ["avatar"]).select("anchor_id", "_id")
 
 
-def legacy_members(candidates: DataFrame, cand_pics: DataFrame) -> DataFrame:
-    """``(anchor_id, _id, firstName, lastName, anchor_avatar)`` under the legacy greedy grouping.
-
-    ``cand_pics`` must carry pixels.  A candidate's anchor is the smallest
-    earlier id in its block whose picture is darker or equal in every byte.
-    Candidates with one picture form a class; a class's possible anchors are
-    the first ids of the classes it dominates, so the smallest of those is
-    the anchor of every later member.
-    """
-    classes = (cand_pics.groupBy(*BLOCK, *PICTURE)
-               .agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"),
-                    F.min_by("avatar", "first_id").alias("first_avatar"),
-                    F.min("data").alias("data")))
-    lo = classes.select(*BLOCK, "height", "width", F.col("first_id").alias("lo_first"),
-                        F.col("first_avatar").alias("lo_avatar"), F.col("data").alias("lo_data"))
-    hi = classes.select(*BLOCK, "height", "width", F.col("fp").alias("hi_fp"),
-                        F.col("last_id").alias("hi_last"), F.col("data").alias("hi_data"))
-    # Cheap exact prefilters before the byte-by-byte test: a dominated picture
-    # also sorts first as a byte string, and an anchor must precede a member.
-    dominated = (hi.join(lo, BLOCK + ["height", "width"])
-                 .where((F.col("lo_first") < F.col("hi_last"))
-                        & (F.col("lo_data") <= F.col("hi_data")))
-                 .where(darker_or_equal(F.col("lo_data"), F.col("hi_data")))
-                 .groupBy(*BLOCK, "height", "width", "hi_fp")
-                 .agg(F.min("lo_first").alias("anchor_id"),
-                      F.min_by("lo_avatar", "lo_first").alias("anchor_avatar")))
-    # each (block, avatar) row of a dominated class learns the class's anchor
-    avatar_anchor = (cand_pics.select(*BLOCK, "avatar", *PICTURE)
-                     .join(dominated.withColumnRenamed("hi_fp", "fp"), BLOCK + PICTURE)
-                     .select(*BLOCK, "avatar", "anchor_id", "anchor_avatar"))
-    members = candidates.join(avatar_anchor, BLOCK + ["avatar"])
-    return (members.where(F.col("anchor_id") < F.col("_id"))
-            .select("anchor_id", "_id", *BLOCK, "anchor_avatar"))
-
-
-def legacy_groups(candidates: DataFrame, cand_pics: DataFrame) -> DataFrame:
-    """Greedy groups as ``(anchor_id, customerIds, name, avatar)``, anchor first."""
-    members = legacy_members(candidates, cand_pics)
-    grouped = (members.groupBy("anchor_id", *BLOCK, "anchor_avatar")
-               .agg(F.collect_list("_id").alias("__m")))
-    return grouped.select(
-        "anchor_id",
-        F.array_sort(F.concat(F.array("anchor_id"), F.col("__m"))).alias("customerIds"),
-        _name(), F.col("anchor_avatar").alias("avatar"))
-
-
 def picture_classes(images: DataFrame) -> DataFrame:
     """Each valid image origin with the smallest origin showing the same picture.
 

@@ -71,7 +71,8 @@ def upsert_suggestions(ledger: DataFrame, suggestions: DataFrame, *,
     """The next ledger after saving ``suggestions`` (columns ``message``, ``data``).
 
     Every existing suggestion whose ``data.message`` equals a new message
-    becomes unread and, unless ``keep_data``, takes the new data; its ``_id``
+    becomes unread and, unless ``keep_data`` or the new data is the message
+    alone, takes the new data; its ``_id``
     and ``created_at`` stay.  A message not yet in the ledger is inserted as
     an unread root stamped ``now``.  Nothing is removed, and applying the
     same suggestions again gives the same ledger.  The suggestion set is
@@ -82,9 +83,10 @@ def upsert_suggestions(ledger: DataFrame, suggestions: DataFrame, *,
     is_sugg = F.col("type") == SUGGESTION
     matched = ledger.join(new, suggestion_message() == F.col("__msg"), "left")
     hit = F.col("__msg").isNotNull()
+    bare = F.col("__data") == F.to_json(F.struct(F.col("__msg").alias("message")))
     updated = matched.select(
         "_id", "parent_id", "type",
-        (F.col("data") if keep_data else F.when(hit, F.col("__data")).otherwise(F.col("data")))
+        (F.col("data") if keep_data else F.when(hit & ~bare, F.col("__data")).otherwise(F.col("data")))
         .alias("data"),
         F.when(hit, F.lit(False)).otherwise(F.col("is_notified")).alias("is_notified"),
         "created_at")
@@ -169,3 +171,17 @@ def result_detail(ledger: DataFrame, ids: DataFrame, cap: int = CHILD_CAP) -> Da
     subs = F.coalesce(F.transform("__kids", lambda k: k["data"]),
                       F.array().cast("array<string>"))
     return joined.select("_id", "type", "data", subs.alias("subs"))
+
+
+def unread_results(ledger: DataFrame, types: tuple[str, ...] = RESULT_TYPES) -> DataFrame:
+    """Every unread result with each of its children, one row per child.
+
+    Results without children have one row with NULL child columns.  Rows, not
+    lists, so a result may have any number of children.
+    """
+    roots = ledger.where(F.col("parent_id").isNull() & (F.col("is_notified") == F.lit(False)) & F.col("type").isin(*types))
+    roots = roots.select(F.col("_id").alias("result_id"), "type", F.col("data").alias("result_data"))
+    children = ledger.where(F.col("parent_id").isNotNull()).select(
+        "parent_id", F.col("_id").alias("child_id"), F.col("data").alias("child_data"))
+    return (roots.join(children, F.col("result_id") == F.col("parent_id"), "left")
+            .select("result_id", "type", "result_data", "child_id", "child_data"))

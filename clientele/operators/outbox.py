@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.functions.ids import stable_id
-from clientele.operators.ranking import with_global_index
+from clientele.operators.ranking import sorted_positions
 from clientele.sources.ledger import QUEUE
 
 MAX_PER_MESSAGE = 1000
@@ -31,14 +31,15 @@ def chunked_messages(results: DataFrame, run_id: str, kind: str, head: dict[str,
                      at_least_one: bool = False, spark: SparkSession | None = None) -> DataFrame:
     """Pack results into ``ceil(n / m)`` messages of at most ``m`` entries.
 
-    ``results`` should be checkpointed (stable partitions).  ``head`` holds
+    Entries are dealt out in order of their ``_id``, so a retry builds the
+    same messages however its rows are partitioned.  ``head`` holds
     the constant keys of the body, ``list_key`` names the list of entries.
     With ``at_least_one``, an empty run still yields one message with an
     empty list.
     """
     if m < 1:
         raise ValueError("m must be at least 1")
-    indexed = with_global_index(results.select(entry.alias("__entry")), "__pos")
+    indexed = sorted_positions(results.select(entry.alias("__entry")), [F.col("__entry._id")], "__pos")
     chunks = (indexed.groupBy((F.col("__pos") / F.lit(m)).cast("bigint").alias("__chunk"))
               .agg(F.collect_list("__entry").alias("__entries")))
     if at_least_one:

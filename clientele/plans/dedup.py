@@ -65,34 +65,23 @@ def duplicate_members(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  _cand_pics(spark, tables_dir, with_ids=False))
 
 
-def _legacy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.legacy_groups(_candidates(spark, tables_dir),
-                             _cand_pics(spark, tables_dir, with_pixels=True, with_ids=False))
-
-
-def duplicate_groups_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _legacy_groups(spark, tables_dir).select("anchor_id", "customerIds")
-
-
 def merge_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.merge_summaries(_cand_pics(spark, tables_dir, with_ids=False))
 
 
-def merge_groups(spark: SparkSession, tables_dir: str, *, legacy: bool = False) -> DataFrame:
+def merge_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The job's result: ``(anchor_id, customerIds, name, avatar)`` per group."""
-    if legacy:
-        return _legacy_groups(spark, tables_dir)
     return ops.duplicate_groups(_cand_pics(spark, tables_dir))
 
 
 def run_merge_customers(spark: SparkSession, tables_dir: str, outputs: Outputs, run_id: str, *,
-                        now: _dt.datetime | None = None, legacy: bool = False) -> DataFrame:
+                        now: _dt.datetime | None = None) -> DataFrame:
     """Find duplicate groups, record them in the ledger and queue one message each.
 
     Nothing is written to the ledger when there are no groups.  A rerun
     with the same ``run_id`` adds no rows and no messages.
     """
-    groups = merge_groups(spark, tables_dir, legacy=legacy).checkpoint(eager=True)
+    groups = merge_groups(spark, tables_dir).checkpoint(eager=True)
     rows = ledger_ops.result_rows(groups, ledger_ops.MERGE, run_id,
                                   payload=F.struct("name", "avatar"), key=F.col("anchor_id"),
                                   now=now)
@@ -107,11 +96,6 @@ def merge_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
                                run_id="merge_customers")
 
 
-def merge_customers_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_merge_customers(spark, tables_dir, Outputs.fresh(spark, "merge_customers_legacy"),
-                               run_id="merge_customers_legacy", legacy=True)
-
-
 def notification_outbox(spark: SparkSession, tables_dir: str, *,
                         run_id: str = "notification_outbox") -> DataFrame:
     """Merge proposal messages of one duplicate-detection run, as stored in the outbox."""

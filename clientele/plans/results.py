@@ -81,7 +81,27 @@ def mark_notified(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_mark_notified(spark, tables_dir, Outputs.fresh(spark, "mark_notified").ledger)
 
 
+def run_unread_results(spark: SparkSession, tables_dir: str, snapshot: str, *,
+                       ledger_path: str | None = None) -> DataFrame:
+    """All unread results with their children; the next ledger, in which they are read, goes to ``snapshot``."""
+    source = _source(spark, tables_dir, ledger_path)
+    led = read_ledger(spark, source)
+    shown = ops.unread_results(led).checkpoint(eager=True)
+    write_snapshot(ops.mark_notified(led, shown.select(F.col("result_id").alias("_id"))), snapshot, source=source)
+    return shown
+
+
+def unread_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_unread_results(spark, tables_dir, Outputs.fresh(spark, "unread_results").ledger)
+
+
 # DuckDB SQL stating the results (for tests).
+UNREAD_RESULTS_SQL = """
+SELECT r._id AS result_id, r.type, r.data AS result_data, c._id AS child_id, c.data AS child_data
+FROM job_results r LEFT JOIN job_results c ON c.parent_id = r._id
+WHERE r.parent_id IS NULL AND r.is_notified = false
+  AND r.type IN ('mergeCustomers', 'fillCompanyInfo', 'customerScoring', 'suggestion')"""
+
 UNREAD_COUNTS_SQL = """
 SELECT t.name, count(j._id) AS notificationsCount
 FROM (VALUES ('mergeCustomers'), ('fillCompanyInfo'), ('customerScoring'), ('suggestion')) t(name)

@@ -8,7 +8,6 @@ session without it gets a private scratch folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -90,11 +89,7 @@ def read_if_exists(spark: SparkSession, path: str, schema, fmt: str = "parquet")
     """``spark.read`` of ``path`` under ``schema``, or None when nothing is there yet.
 
     Only a missing path counts as absent; any other read error is raised.
-    Local paths are checked directly, which spares the log a warning from
-    the reader's probe of a folder that does not exist yet.
     """
-    if _is_local(path) and not os.path.exists(local_path(path)):
-        return None
     try:
         return spark.read.format(fmt).schema(schema).load(path)
     except AnalysisException as err:
@@ -111,9 +106,5 @@ def local_path(path: str) -> str:
     return path[5:] if path.startswith("file:") else path
 
 
-def _is_local(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path
-
-
 __all__ = ["DEFAULT_CONF", "local_session", "checkpoint_root", "new_work_dir",
            "read_if_exists", "local_path"]

@@ -1,7 +1,7 @@
 """Ledger and outbox storage on Parquet folders.
 
-Ledger folders are partitioned by result type, so per-type questions (badge
-counts, result lists) read one partition.  Appends are idempotent: rows
+Rows are written in order of result type, so questions about one type (badge
+counts, result lists) skip most of a file by its statistics.  Appends are idempotent: rows
 carry deterministic ids, and an append skips ids the target already holds
 (looking only at the ids of the same run).
 Parent and children of a run go out in one write, so readers see both or
@@ -38,29 +38,19 @@ def append_ledger_rows(spark: SparkSession, rows: DataFrame, path: str,
                        parent_ids: list[str]) -> DataFrame:
     """Append one or more runs' rows to the ledger at ``path``, skipping ids it has.
 
-    ``parent_ids`` names the runs' parent rows.  The id check reads only
-    those parents and their children, with a filter the Parquet scan pushes
-    down, so its cost does not grow with the ledger.
+    ``parent_ids`` names the runs' parent rows.  The id check looks only for
+    those parents and their children; it reads the two id columns.
     """
     rows = rows.select(*LEDGER_COLUMNS)
     existing = _existing(spark, path, schemas.LEDGER)
-    partitioned = True
     if existing is not None:
         mine = existing.where(F.col("_id").isin(*parent_ids)
                               | F.col("parent_id").isin(*parent_ids)).select("_id")
         rows = rows.join(mine, "_id", "left_anti").select(*LEDGER_COLUMNS)
-        partitioned = _is_partitioned(existing)
-    writer = rows.write.mode("append")
-    (writer.partitionBy("type") if partitioned else writer).parquet(path)
+    rows.write.mode("append").parquet(path)
     return rows
 
 
-def _is_partitioned(existing: DataFrame) -> bool:
-    """Whether an existing ledger uses the by-type folder layout (appends must match)."""
-    files = existing.inputFiles()
-    return not files or any("/type=" in f for f in files)
-
-
 def write_snapshot(df: DataFrame, path: str, *, source: str | None = None) -> None:
     """Write a complete next ledger to a new folder, never over ``source``.
 
@@ -71,12 +61,12 @@ def write_snapshot(df: DataFrame, path: str, *, source: str | None = None) -> No
         src, dst = source.rstrip("/") + "/", path.rstrip("/") + "/"
         if dst.startswith(src) or src.startswith(dst):
             raise ValueError("the next snapshot must not overlap the ledger being read")
-    df.select(*LEDGER_COLUMNS).write.mode("errorifexists").partitionBy("type").parquet(path)
+    df.select(*LEDGER_COLUMNS).sortWithinPartitions("type").write.mode("errorifexists").parquet(path)
 
 
 def copy_ledger(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a ledger (any layout) into a new folder ``target`` in the partitioned layout."""
-    read_ledger(spark, source).write.mode("errorifexists").partitionBy("type").parquet(target)
+    """Copy a ledger into a new folder ``target``."""
+    write_snapshot(read_ledger(spark, source), target, source=source)
 
 
 def append_outbox(spark: SparkSession, messages: DataFrame, path: str, run_id: str) -> DataFrame:

@@ -33,10 +33,10 @@ def img(origin, data, h=2, w=2, c=3):
     return (origin, h, w, c, mode, data)
 
 
-def groups(spark, c_rows, i_rows, legacy=False):
+def groups(spark, c_rows, i_rows):
     cands = ops.merge_candidates(cust(spark, c_rows))
-    cp = ops.candidate_pictures(cands, imgs(spark, i_rows), with_pixels=legacy)
-    out = ops.legacy_groups(cands, cp) if legacy else ops.duplicate_groups(cp)
+    cp = ops.candidate_pictures(cands, imgs(spark, i_rows))
+    out = ops.duplicate_groups(cp)
     return sorted(tuple(r.customerIds) for r in out.collect())
 
 
@@ -52,7 +52,6 @@ def test_interleaved_avatars_form_two_groups(spark):
          ("3", "A", "B", "x2", "Active"), ("4", "A", "B", "y", "Active")]
     i = [img("x", X), img("y", Y), img("x2", X)]
     assert groups(spark, c, i) == [("1", "3"), ("2", "4")]
-    assert groups(spark, c, i, legacy=True) == [("1", "3"), ("2", "4")]
 
 
 def test_blocks_are_exact_names(spark):
@@ -61,20 +60,10 @@ def test_blocks_are_exact_names(spark):
     assert groups(spark, c, [img("x", X)]) == []
 
 
-def test_legacy_one_sided_comparison(spark):
-    c = [("1", "A", "B", "black", "Active"), ("2", "A", "B", "white", "Active")]
-    i = [img("black", BLACK), img("white", WHITE)]
-    assert groups(spark, c, i) == []
-    assert groups(spark, c, i, legacy=True) == [("1", "2")]
-    c2 = [("1", "A", "B", "white", "Active"), ("2", "A", "B", "black", "Active")]
-    assert groups(spark, c2, i, legacy=True) == []
-
-
 def test_shape_matters(spark):
     c = [("1", "A", "B", "p", "Active"), ("2", "A", "B", "q", "Active")]
     i = [img("p", bytes(6), h=1, w=2), img("q", bytes(6), h=2, w=1)]
     assert groups(spark, c, i) == []
-    assert groups(spark, c, i, legacy=True) == []
 
 
 def test_channel_counts_normalise(spark):
@@ -94,7 +83,7 @@ def test_invalid_images_match_nothing(spark):
     assert image_scan(imgs(spark, i)).count() == 0
     c = [("1", "A", "B", "bad", "Active"), ("2", "A", "B", "bad2", "Active"),
          ("3", "A", "B", "missing", "Active"), ("4", "A", "B", "missing", "Active")]
-    assert groups(spark, c, i) == [] and groups(spark, c, i, legacy=True) == []
+    assert groups(spark, c, i) == []
 
 
 def test_groups_disjoint_and_partition_independent(spark):
@@ -111,44 +100,6 @@ def test_groups_disjoint_and_partition_independent(spark):
     assert len(members) == len(set(members))
 
 
-def _brute_force_legacy(rows):
-    blocks = {}
-    for r in rows:
-        blocks.setdefault((r.firstName, r.lastName), []).append(r)
-    out = set()
-    for block in blocks.values():
-        block.sort(key=lambda r: r["_id"].encode())
-        used = set()
-        for i in range(len(block) - 1):
-            ids = [block[i]["_id"]]
-            for j in range(i + 1, len(block)):
-                a, b = block[i], block[j]
-                if j in used or (a.height, a.width) != (b.height, b.width):
-                    continue
-                if all(x <= y for x, y in zip(a.data, b.data)):
-                    used.add(j)
-                    ids.append(b["_id"])
-            if len(ids) > 1:
-                out.add(tuple(ids))
-    return out
-
-
-def test_legacy_matches_the_greedy_loop(spark):
-    for sf in ("sf0.01", "odd"):
-        folder = sf_dir(sf)
-        cands = ops.merge_candidates(spark.read.schema(schemas.CUSTOMER_MERGING)
-                                     .parquet(f"{folder}/customers.parquet"))
-        images = spark.read.schema(schemas.IMAGES).parquet(f"{folder}/images.parquet")
-        expected = _brute_force_legacy(ops.customer_avatars(cands, images).collect())
-        rows = ops.legacy_groups(cands, ops.candidate_pictures(cands, images, with_pixels=True)).collect()
-        assert {tuple(r.customerIds) for r in rows} == expected
-        by_id = {c["_id"]: c for c in cands.collect()}
-        for r in rows:
-            anchor = by_id[r.anchor_id]
-            assert r.customerIds[0] == r.anchor_id
-            assert (r.name, r.avatar) == (f"{anchor.firstName} {anchor.lastName}", anchor.avatar)
-
-
 def _png(path, pixels_rgb, w, h):
     raw = b"".join(b"\x00" + bytes(v for px in pixels_rgb[y * w:(y + 1) * w] for v in px)
                    for y in range(h))
@@ -175,39 +126,6 @@ def test_image_files_decode_to_bgr(spark, tmp_path):
     assert {(r.height, r.width) for r in rows} == {(2, 2)}
 
 
-def _brute_force_from_rows(cand_rows, image_rows):
-    pics = {}
-    for origin, h, w, c, _, data in image_rows:
-        pics[origin] = (h, w, data)
-    rows = []
-    for _id, fn, ln, avatar, status in cand_rows:
-        if status != "Deleted" and status is not None and None not in (fn, ln, avatar) \
-                and avatar in pics:
-            h, w, data = pics[avatar]
-            rows.append({"_id": _id, "firstName": fn, "lastName": ln, "height": h, "width": w,
-                         "data": data})
-
-    class R(dict):
-        __getattr__ = dict.__getitem__
-
-    return _brute_force_legacy([R(r) for r in rows])
-
-
-@settings(max_examples=25, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from(["A", "B"]), st.integers(0, 7)), min_size=2, max_size=14),
-       st.lists(st.tuples(st.integers(0, 2), st.integers(0, 2), st.integers(0, 2)),
-                min_size=8, max_size=8),
-       st.lists(st.sampled_from([(1, 1), (1, 1), (1, 1), (3, 1)]), min_size=8, max_size=8))
-def test_legacy_grouping_property(spark, people, pixels, shapes):
-    image_rows = []
-    for k in range(8):
-        h, w = shapes[k]
-        image_rows.append(img(f"u{k}", bytes(pixels[k]) * (h * w // 1), h=h, w=w))
-    cand_rows = [(f"id{i:02d}", name, "X", f"u{k}", "Active") for i, (name, k) in enumerate(people)]
-    got = set(groups(spark, cand_rows, image_rows, legacy=True))
-    assert got == _brute_force_from_rows(cand_rows, image_rows)
-
-
 def _png_any(path, rows, w, h, color_type, channels):
     raw = b"".join(b"\x00" + bytes(v for px in rows[y * w:(y + 1) * w] for v in px[:channels])
                    for y in range(h))
@@ -239,3 +157,9 @@ def test_duplicates_from_image_files(spark, tmp_path):
     got = sorted(tuple(r.customerIds)
                  for r in ops.duplicate_groups(ops.candidate_pictures(cands, images)).collect())
     assert got == [("1", "2", "3")]
+
+
+def test_a_corrupt_size_is_skipped_and_the_rest_still_match(spark):
+    huge = 2**31 - 1  # a made-up damaged header
+    c = [("1", "A", "B", "p", "Active"), ("2", "A", "B", "q", "Active"), ("3", "A", "B", "r", "Active")]
+    assert groups(spark, c, [img("p", X), img("q", X), img("r", X, h=huge, w=huge)]) == [("1", "2")]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clientele import schemas
 from clientele.operators import ledger as ops
 from clientele.operators import outbox as outbox_ops
-from clientele.sources.ledger import append_ledger_rows, append_outbox, read_ledger, read_outbox
+from clientele.sources.ledger import append_ledger_rows, append_outbox, copy_ledger, read_ledger, read_outbox
 
 NOW = dt.datetime(2026, 6, 1, 12, 0, 0)
 
@@ -167,9 +167,9 @@ def test_job_cycle_adds_one_unread_root_per_job_with_results(spark):
     assert after == {k: v + int(ran[k]) for k, v in before.items()}
 
 
-def test_append_follows_an_existing_flat_layout(spark, tmp_path):
+def test_append_to_a_ledger_written_elsewhere(spark, tmp_path):
     path = str(tmp_path / "flat")
-    _ledger(spark).write.parquet(path)  # a ledger written without partitions
+    _ledger(spark).write.parquet(path)
     res = results(spark, 3)
     append_ledger_rows(spark, ledger_rows(res), path, [ops.run_parent_id("r1", ops.SCORING)])
     assert read_ledger(spark, path).count() == 6 + 4
@@ -197,3 +197,26 @@ def test_snapshot_never_replaces_existing_files(spark, tmp_path):
     with pytest.raises(ValueError):
         write_snapshot(_ledger(spark), str(tmp_path / "current"), source=str(tmp_path / "current"))
     assert read_ledger(spark, target).count() == 6
+
+
+def test_every_child_of_an_unread_result_is_shown(spark):
+    run = spark.range(1500).select(F.concat(F.lit("c"), "id").alias("_id"), F.lit("n").alias("name"))
+    rows = ops.result_rows(run, ops.SCORING, "large-run", F.struct("name"), F.col("_id"))
+    shown = ops.unread_results(rows)
+    assert shown.count() == 1500 and shown.select("result_id").distinct().count() == 1
+    read = ops.mark_notified(rows, shown.select(F.col("result_id").alias("_id")))
+    assert ops.unread_results(read).count() == 0
+
+
+def test_an_empty_type_survives_a_snapshot(spark, tmp_path):
+    _ledger(spark).limit(3).withColumn("type", F.lit("")).write.parquet(str(tmp_path / "old"))
+    copy_ledger(spark, str(tmp_path / "old"), str(tmp_path / "new"))
+    assert {r.type for r in read_ledger(spark, str(tmp_path / "new")).collect()} == {""}
+
+
+def test_messages_do_not_depend_on_partitions(spark):
+    run = spark.range(50).select(F.col("id").cast("string").alias("_id"), F.lit("w").alias("website"),
+                                 F.lit("m").alias("modifier"))
+    bodies = [{(r.message_id, r.body) for r in outbox_ops.enrichment_messages(run.repartition(n), "r", 7).collect()}
+              for n in (3, 5)]
+    assert bodies[0] == bodies[1]

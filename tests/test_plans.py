@@ -15,7 +15,7 @@ def plan_of(df) -> str:
 
 BUILTIN_ONLY = [scoring.scoring_results, scoring.link_counts, scoring.customer_label,
                 audit.audit_suggestions, audit.unused_features, audit.collection_counts,
-                dedup.merge_groups, dedup.duplicate_groups_legacy, dedup.duplicate_members,
+                dedup.merge_groups, dedup.duplicate_members,
                 results.result_detail, results.unread_counts, enrich.company_pages]
 
 
