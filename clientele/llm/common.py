@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 import clientele
 from clientele.session import new_work_dir
 
-#: Bytes of text that a task looks at together; longer texts are taken alone.
-CHUNK_BYTES = 8 << 20
+#: Bytes of text that a task looks at together, few enough for the processor's cache; longer texts are taken alone.
+CHUNK_BYTES = 1 << 20
 
 #: Of five rows, those with remainder 0 are held out from every fit.
 FOLDS = 5

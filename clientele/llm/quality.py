@@ -116,7 +116,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, rounds: int =
     rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").where("text <> ''").toArrow()
     if not rows.num_rows:
         raise ValueError("no labelled document to learn from")
-    features, sizes, lines = line_features(*text_buffer(rows.column("text").combine_chunks()))
+    parts = [line_features(*text_buffer(b.column("text"))) for b in chunks(iter(rows.to_batches()), "text")]
+    features, sizes, lines = map(np.concatenate, zip(*parts))
     quality = rows.column("quality").to_numpy().astype(np.int64)
     model = crf.fit(lambda w: features @ w, lambda e: features.T @ e, np.zeros((features.shape[1], 2)),
                     np.repeat(quality, lines), lines, rounds)

@@ -25,12 +25,14 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.llm.common import CHUNK_BYTES, chunks, map_batches, random_odd, run_starts, table, text_buffer
+from clientele.llm.common import chunks, map_batches, random_odd, run_starts, table, text_buffer
 
 #: Bytes of the short words whose hashes deal strings to shards.
 WORD = 8
 #: Bytes of document text behind one shard; its runs take about three times as much.
 SHARD_BYTES = 2 << 20
+#: Bytes of text whose equal runs a task sends once.
+CHUNK_BYTES = 8 << 20
 #: Bytes that one numpy step works on.
 BLOCK = 1 << 18
 
@@ -74,7 +76,7 @@ def _runs(data: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarray, .
 
 def _pieces(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Texts in order of id with their bytes; a very long text comes in overlapping pieces."""
-    for batch in chunks(batches, "text"):
+    for batch in chunks(batches, "text", CHUNK_BYTES):
         order = pc.sort_indices(batch.column("doc_id"))
         batch = batch.take(order)
         ids, version = batch.column("doc_id").to_numpy(), batch.column("version").to_numpy()
