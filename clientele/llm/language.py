@@ -100,6 +100,8 @@ class LanguageModel:
 
     def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Index of the language with most letters in each text (-1: no word), and its share of them."""
+        if not self.languages:
+            return np.full(len(texts), -1), np.zeros(len(texts))
         chance, sizes, count = self.label(texts)
         text = np.repeat(np.arange(len(count)), count)
         total = np.stack([np.bincount(text, sizes * c, minlength=len(count)) for c in chance.T], 1)
@@ -111,12 +113,13 @@ def fit(docs: DataFrame, sample: int = SAMPLE, rounds: int = 25) -> LanguageMode
     """Learns from up to ``sample`` documents of each language in ``lang``; held-out ids are never read.
 
     Lines of different documents are dealt into one chain after the other, so
-    chains switch language as mixed texts do.
+    chains switch language as mixed texts do.  Where no document has a
+    language, the model knows none and finds none.
     """
     known = docs.where((fold(F.col("doc_id")) != 0) & F.col("lang").isNotNull() & (F.col("text") != ""))
     names = sorted(r.lang for r in known.select("lang").distinct().collect())
     if not names:
-        raise ValueError("no document with a language to learn from")
+        return LanguageModel([], np.zeros((1 << BITS, 0), np.float32), np.zeros((0, 0)))
     picked = None
     for name in names:
         some = (known.where(F.col("lang") == name).select("doc_id", "lang")
@@ -152,7 +155,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in chunks(batches, "_lower"):
             best, share = model.texts(batch.column("_lower"))
             rest = batch.drop_columns(["_lower"])
-            names = pa.array(model.languages).take(pa.array(best, mask=best < 0)).fill_null("und")
+            names = pa.array(model.languages, pa.string()).take(pa.array(best, mask=best < 0)).fill_null("und")
             yield pa.RecordBatch.from_arrays([*rest.columns, names, pa.array(np.where(best < 0, 0.0, share))],
                                              [*rest.schema.names, "lang_pred", "score"])
 

@@ -106,7 +106,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, rounds: int =
     """A model learned from up to ``sample`` labelled documents of each class.
 
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad); held-out ids
-    are never read.  Every line takes the label of its document.
+    are never read.  Every line takes the label of its document.  Where no text
+    is labelled, the model knows nothing and scores every text 0.5.
     """
     known = labels.where((fold(F.col("doc_id")) != 0) & F.col("quality").isin(0, 1)).select("doc_id", "quality")
     picked = None
@@ -115,7 +116,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, rounds: int =
         picked = some if picked is None else picked.union(some)
     rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").where("text <> ''").toArrow()
     if not rows.num_rows:
-        raise ValueError("no labelled document to learn from")
+        width = line_features(*text_buffer(pa.array([], pa.string())))[0].shape[1]
+        return QualityModel(np.zeros((width, 2)), np.zeros((2, 2)), (0.0, 0.0))
     parts = [line_features(*text_buffer(b.column("text"))) for b in chunks(iter(rows.to_batches()), "text")]
     features, sizes, lines = map(np.concatenate, zip(*parts))
     quality = rows.column("quality").to_numpy().astype(np.int64)
