@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import functools
 import os
 import shutil
@@ -41,8 +42,20 @@ def ship(spark: SparkSession) -> None:
 
 def map_batches(df: DataFrame, run, schema) -> DataFrame:
     """``df.mapInArrow`` with this package at hand in the workers."""
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        return_memory()
+
     ship(df.sparkSession)
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(whole, schema)
+
+
+def return_memory() -> None:
+    """Gives freed memory back to the system: workers outlive their task, and the next one may run elsewhere."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library has it
+    if trim:
+        trim(0)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -143,7 +156,6 @@ def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, picked: np
     return values[at]
 
 
-@functools.cache
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number modulo 2**64, and of its inverse."""
     base = 0x9E3779B97F4A7C15
@@ -153,9 +165,14 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(each[0]), np.cumprod(each[1])
 
 
+@functools.cache
+def _chunk_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(2 * CHUNK_BYTES)
+
+
 def distinct_slices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Numbers equal slices of ``data`` alike, by a 64-bit hash; also the first slice of each number."""
-    power, inverse = _powers(1 << int(len(data)).bit_length())
+    power, inverse = _chunk_powers() if len(data) < 2 * CHUNK_BYTES else _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=sums[1:])
     value = (sums[stops] - sums[starts]) * inverse[starts]
@@ -166,11 +183,11 @@ def distinct_slices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) ->
 class WordIds:
     """Ids of words, each word encoded once and remembered between batches, up to a number of words."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], dtype, limit: int = 1_000_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], dtype, limit: int = 400_000) -> None:
         self.encode, self.dtype, self.limit = encode, dtype, limit
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.words: dict[bytes, int] = {}
         self.flat, self.used = np.empty(4096, self.dtype), 0
         self.starts, self.sizes = np.empty(4096, np.int64), np.empty(4096, np.int64)
@@ -194,7 +211,7 @@ class WordIds:
     def __call__(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words of ``data`` in a row, and how many each word has."""
         if len(self.words) > self.limit:
-            self._forget()
+            self.forget()
         code, first = distinct_slices(data, starts, stops)
         raw, words = data.tobytes(), self.words
         here = [raw[a:b] for a, b in zip(starts[first].tolist(), stops[first].tolist())]

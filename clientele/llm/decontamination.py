@@ -52,7 +52,7 @@ def _word(word: str) -> list[int]:
 
 @functools.cache
 def _words() -> WordIds:
-    return WordIds(lambda words: map(_word, words), np.int64, limit=400_000)
+    return WordIds(lambda words: map(_word, words), np.int64)
 
 
 def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -161,6 +161,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 before = batch.column("leaks").to_pylist()
                 both = pa.array([(b or []) + f for b, f in zip(before, found)], batch.schema.field("leaks").type)
                 yield batch.set_column(batch.schema.get_field_index("leaks"), "leaks", both)
+            _words().forget()
 
         marked = map_batches(marked, run, marked.schema)
     return marked

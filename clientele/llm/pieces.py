@@ -55,6 +55,11 @@ class PieceModel:
         self.raw_size = np.array([len(r) for r in raw], np.int64)
         self.raw_start = np.cumsum(self.raw_size) - self.raw_size
 
+    def forget(self) -> None:
+        """Drops what was remembered of words and neighbours."""
+        self.word_ids.forget()
+        self.neighbours.clear()
+
     def _merge(self, text: str) -> list[str]:
         """The pieces of a short text: the best-scored neighbours merge first, the leftmost on a tie."""
         parts, scores = list(text), self.scores
@@ -142,6 +147,30 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    for batch in chunks(batches, "text"):
+        text = batch.column("text")
+        ids, starts = load(path).encode(text.fill_null(""))
+        lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids), mask=text.is_null())
+        yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "piece_ids"])
+    load(path).forget()
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lists = batch.column("piece_ids")
+        sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        for a, b in _parts(sizes):
+            part = lists.slice(a, b - a)
+            ids = part.flatten().to_numpy(zero_copy_only=False)
+            data, ends = load(path).decode(ids, np.r_[0, np.cumsum(sizes[a:b], dtype=np.int64)])
+            raw = pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(ends.astype(np.int32)),
+                                                             pa.py_buffer(data)])
+            text = pc.if_else(part.is_valid(), raw, None).cast(pa.string())
+            rows = batch.slice(a, b - a)
+            yield pa.RecordBatch.from_arrays([*rows.columns, text], [*rows.schema.names, "decoded"])
+
+
 def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
     """``docs`` with ``piece_ids`` (array of int) beside their other columns.
 
@@ -149,36 +178,26 @@ def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
     texts an empty array.  ``model`` is a path that every executor can read.
     """
     path = model or default_model()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text", 1 << 20):
-            text = batch.column("text")
-            ids, starts = load(path).encode(text.fill_null(""))
-            lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids), mask=text.is_null())
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "piece_ids"])
-
-    return map_batches(docs, run, docs.select("*").schema.add("piece_ids", T.ArrayType(T.IntegerType())))
+    return map_batches(docs, lambda batches: _encoded(batches, path),
+                       docs.select("*").schema.add("piece_ids", T.ArrayType(T.IntegerType())))
 
 
 def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
     """``encoded`` with ``decoded``, the text behind ``piece_ids``; null ids give null."""
     path = model or default_model()
+    return map_batches(encoded, lambda batches: _decoded(batches, path),
+                       encoded.select("*").schema.add("decoded", "string"))
+
+
+def encode_and_decode(docs: DataFrame, model: str | None = None) -> DataFrame:
+    """``docs`` with ``piece_ids`` and ``decoded`` in place of ``text``, both made in one pass."""
+    path = model or default_model()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("piece_ids")
-            sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            for a, b in _parts(sizes):
-                part = lists.slice(a, b - a)
-                ids = part.flatten().to_numpy(zero_copy_only=False)
-                data, ends = load(path).decode(ids, np.r_[0, np.cumsum(sizes[a:b], dtype=np.int64)])
-                raw = pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(ends.astype(np.int32)),
-                                                                 pa.py_buffer(data)])
-                text = pc.if_else(part.is_valid(), raw, None).cast(pa.string())
-                rows = batch.slice(a, b - a)
-                yield pa.RecordBatch.from_arrays([*rows.columns, text], [*rows.schema.names, "decoded"])
-
-    return map_batches(encoded, run, encoded.select("*").schema.add("decoded", "string"))
+        return _decoded((b.drop_columns(["text"]) for b in _encoded(batches, path)), path)
+
+    return map_batches(docs, run, docs.drop("text").schema.add("piece_ids", T.ArrayType(T.IntegerType()))
+                       .add("decoded", "string"))
 
 
 def _parts(sizes: np.ndarray, limit: int = 1 << 20) -> list[tuple[int, int]]:
@@ -190,5 +209,4 @@ def _parts(sizes: np.ndarray, limit: int = 1 << 20) -> list[tuple[int, int]]:
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as piece ids, with the text they decode to."""
-    encoded = encode(table(spark, tables_dir, "documents").select("doc_id", "text"))
-    return decode(encoded.drop("text"))
+    return encode_and_decode(table(spark, tables_dir, "documents").select("doc_id", "text"))

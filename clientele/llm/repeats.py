@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -292,8 +291,8 @@ def repeated_spans(docs: DataFrame, width: int = 50) -> DataFrame:
     return found.groupBy("doc_id", "version").agg(F.collect_list("span").alias("spans"))
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _cut(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[pa.RecordBatch]:
+    for batch in chunks(batches, "_text"):
         kept, removed, runs = [], [], []
         for text, spans in zip(batch.column("_text"), batch.column("_spans")):
             raw = text.as_py() or b""
@@ -305,7 +304,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for a, b in zip(starts[heads].tolist(), stops[np.r_[heads[1:], len(stops)] - 1].tolist()):
                     parts.append(raw[at:a])
                     at, gone, count = b, gone + b - a, count + 1
-            kept.append(b"".join([*parts, raw[at:]]))
+            left = b"".join([*parts, raw[at:]])
+            kept.append(left.decode("utf-8", "ignore").encode() if whole_characters and count else left)
             removed.append(gone)
             runs.append(count)
         yield pa.RecordBatch.from_arrays(
@@ -313,11 +313,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(runs, pa.int64())], ["_row", "kept", "n_removed", "n_spans"])
 
 
-def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, width: int = 50, whole_characters: bool = False) -> DataFrame:
     """``docs`` without the bytes of strings that an earlier document has.
 
-    ``text`` gives way to ``kept`` (the remaining bytes, which may cut a
-    character), ``n_removed`` and ``n_spans`` (maximal removed runs); other
+    ``text`` gives way to ``kept`` (the remaining bytes, without those of
+    characters cut in two if ``whole_characters``), ``n_removed`` and ``n_spans`` (maximal removed runs); other
     columns stay.  Null texts count as empty.  Rows with one ``doc_id`` are
     one document: they are judged alike and never against each other.  Rows
     without an id, and texts shorter than ``width`` bytes, stay whole.
@@ -328,20 +328,11 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
                         F.col("text").cast("binary").alias("_text"), _version(F.col("text")).alias("_own"))
     joined = texts.join(spans, (F.col("_row.doc_id") == F.col("_id")) & (F.col("_own") == F.col("_version")), "left")
     joined = joined.select("_row", "_text", "_spans")
-    done = map_batches(joined, _cut, joined.select("_row").schema.add("kept", "binary").add("n_removed", "long")
+    done = map_batches(joined, lambda batches: _cut(batches, whole_characters), joined.select("_row").schema.add("kept", "binary").add("n_removed", "long")
                        .add("n_spans", "long"))
     return done.select("_row.*", "kept", "n_removed", "n_spans")
 
 
-def whole_characters(kept: Column) -> Column:
-    """``kept`` as text, without the bytes of characters that were cut."""
-    @F.pandas_udf("string")
-    def text(column: pd.Series) -> pd.Series:
-        return column.map(lambda raw: bytes(raw).decode("utf-8", "ignore"))
-
-    return text(kept)
-
-
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document keeps when strings of 50 bytes stay only where they stood first."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")

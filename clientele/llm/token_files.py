@@ -107,6 +107,7 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFram
                 docs_out.write(batch.column("doc_id").fill_null(-1).to_numpy().astype("<i8").tobytes())
                 total, count = total + len(ids), count + batch.num_rows
             starts_out.write(np.array([total], "<i8").tobytes())
+        own.word_ids.forget()
         yield pa.RecordBatch.from_pylist(
             [{"part": part, "path": path, "documents": count, "tokens": total, "width": own.dtype().itemsize}],
             schema=pa.schema([("part", pa.int32()), ("path", pa.string()), ("documents", pa.int64()),

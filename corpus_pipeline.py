@@ -27,7 +27,10 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def keep_new_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts passages that an earlier document already has; ``n_chars`` follows the text."""
-    done = repeats.remove_repeats(docs, width=50).withColumn("text", repeats.whole_characters(F.col("kept")))
+    # other columns travel as one, so none of them can clash with those of the operator
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    done = repeats.remove_repeats(docs.select("doc_id", "text", others), width=50, whole_characters=True)
+    done = done.select("others.*", F.col("kept").cast("string").alias("text"))
     if "n_chars" in docs.columns:
         done = done.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return done.select(*docs.columns)
@@ -40,7 +43,7 @@ def keep_unseen(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Turns texts into piece ids, with the text they decode to."""
-    return pieces.decode(pieces.encode(docs.select("doc_id", "text")).drop("text"))
+    return pieces.encode_and_decode(docs.select("doc_id", "text"))
 
 
 STAGES = [

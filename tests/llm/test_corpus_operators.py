@@ -75,6 +75,14 @@ def test_repeats_equal_brute_force(docs, no_docs):
     assert repeats.remove_repeats(no_docs.drop("kept")).count() == 0
 
 
+def test_cut_characters_are_dropped_whole(spark):
+    # the repeated 51 bytes end inside the last character, which the texts share only by its first byte
+    shared = "x" * 50
+    rows = spark.createDataFrame([(1, shared + "é"), (2, shared + "è!")], "doc_id long, text string")
+    kept = {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(rows, whole_characters=True).collect()}
+    assert kept == {1: (shared + "é").encode(), 2: b"!"}
+
+
 def test_repeats_of_very_long_texts_cut_in_pieces(monkeypatch):
     import pyarrow as pa
     rng = np.random.default_rng(1)
@@ -153,6 +161,8 @@ def test_pieces_equal_the_library_and_decode_back(docs, no_docs):
     odd = docs.sparkSession.createDataFrame([("  a   b \n\n c\t",), ("<s> ①ﬁ 🎉🎉 ▁x▁ y",), ("▁",), ("x\n y",)], "text string")
     assert all(r.piece_ids == own.encode(r.text) for r in pieces.encode(odd).collect())
     assert pieces.decode(pieces.encode(no_docs)).count() == 0
+    at_once = {r.doc_id: (r.piece_ids, r.decoded, r.row) for r in pieces.encode_and_decode(docs).collect()}
+    assert at_once == {r.doc_id: (r.piece_ids, r.decoded, r.row) for r in done}
 
 
 def test_token_files_hold_what_the_tokenizer_gives(spark, docs, no_docs):
@@ -200,6 +210,13 @@ def test_language_of_held_out_documents_and_mixed_text(spark, no_docs):
     assert language.identify(no_docs, model).count() == 0
 
 
+def test_models_without_labels_know_nothing(spark, docs, no_docs):
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert {r.score for r in quality.score_documents(docs, quality.fit(docs, labels)).collect()} == {0.5}
+    model = language.fit(no_docs.withColumn("lang", F.lit("en")))
+    assert {(r.lang_pred, r.score) for r in language.identify(docs, model).collect()} == {("und", 0.0)}
+
+
 def test_leaks_survive_other_numbers_and_names(spark, no_docs):
     question = ("On Monday morning Alice buys 12 apples and 7 pears for 30 cents. If Alice gives 7 pears to her brother,"
                 " how many of the 12 apples does Alice have left after lunch")
