@@ -67,22 +67,18 @@ def brands_without_integration(brands: DataFrame, integrations: DataFrame) -> Da
 
 
 def audit_findings(channels: DataFrame, brands: DataFrame, integrations: DataFrame) -> DataFrame:
-    """Row-level findings ``(message, id_field, _id)`` of the three checks."""
-    parts = [
-        channels_without_integration(channels).select(
-            F.lit(CHANNELS_WITHOUT_INTEGRATION).alias("message"),
-            F.lit("channelIds").alias("id_field"), "_id"),
-        channels_without_members(channels).select(
-            F.lit(CHANNELS_WITHOUT_MEMBERS).alias("message"),
-            F.lit("channelIds").alias("id_field"), "_id"),
-        brands_without_integration(brands, integrations).select(
-            F.lit(BRANDS_WITHOUT_INTEGRATION).alias("message"),
-            F.lit("brandIds").alias("id_field"), "_id"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Row-level findings ``(message, id_field, _id)`` of the three checks.
+
+    Channels are read once, with a row for each check that a channel fails.
+    """
+    failed = F.array_compact(F.array(
+        F.when(_empty_array("integrationIds"), F.lit(CHANNELS_WITHOUT_INTEGRATION)),
+        F.when(_empty_array("memberIds"), F.lit(CHANNELS_WITHOUT_MEMBERS))))
+    of_channels = channels.select(F.explode(failed).alias("message"),
+                                  F.lit("channelIds").alias("id_field"), "_id")
+    of_brands = brands_without_integration(brands, integrations).select(
+        F.lit(BRANDS_WITHOUT_INTEGRATION).alias("message"), F.lit("brandIds").alias("id_field"), "_id")
+    return of_channels.unionByName(of_brands)
 
 
 def audit_suggestions(findings: DataFrame, spark: SparkSession, *,

@@ -55,9 +55,17 @@ def brands_without_integration(spark: SparkSession, tables_dir: str) -> DataFram
     return ops.brands_without_integration(_brands(t), _integrations(t))
 
 
+def _findings(t: Tables) -> DataFrame:
+    return ops.audit_findings(_channels(t), _brands(t), _integrations(t))
+
+
+def audit_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One ``(message, id_field, _id)`` row per check and record that fails it, however many there are."""
+    return _findings(_t(spark, tables_dir))
+
+
 def _suggestions(spark: SparkSession, t: Tables, keep_empty: bool) -> DataFrame:
-    findings = ops.audit_findings(_channels(t), _brands(t), _integrations(t))
-    return ops.audit_suggestions(findings, spark, keep_empty=keep_empty)
+    return ops.audit_suggestions(_findings(t), spark, keep_empty=keep_empty)
 
 
 def audit_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,7 +213,7 @@ BRANDS_WITHOUT_INTEGRATION_SQL = """
 SELECT _id FROM brands b
 WHERE NOT EXISTS (SELECT 1 FROM integrations i WHERE i.brandId = b._id)"""
 
-_FINDINGS = f"""
+AUDIT_FINDINGS_SQL = f"""
   SELECT 'channelsWithoutIntegration' AS message, 'channelIds' AS id_field, _id
   FROM ({CHANNELS_WITHOUT_INTEGRATION_SQL})
   UNION ALL
@@ -215,7 +223,7 @@ _FINDINGS = f"""
 
 AUDIT_SUGGESTIONS_SQL = f"""
 SELECT message, id_field, list_sort(list(DISTINCT _id)) AS ids
-FROM ({_FINDINGS}) GROUP BY message, id_field"""
+FROM ({AUDIT_FINDINGS_SQL}) GROUP BY message, id_field"""
 
 AUDIT_SUGGESTIONS_LEGACY_SQL = f"""
 SELECT c.message, c.id_field, coalesce(s.ids, CAST([] AS VARCHAR[])) AS ids

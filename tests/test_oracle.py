@@ -21,6 +21,7 @@ CASES = [
     (audit.channels_without_integration, audit.CHANNELS_WITHOUT_INTEGRATION_SQL),
     (audit.channels_without_members, audit.CHANNELS_WITHOUT_MEMBERS_SQL),
     (audit.brands_without_integration, audit.BRANDS_WITHOUT_INTEGRATION_SQL),
+    (audit.audit_findings, audit.AUDIT_FINDINGS_SQL),
     (audit.audit_suggestions, audit.AUDIT_SUGGESTIONS_SQL),
     (audit.audit_suggestions_legacy, audit.AUDIT_SUGGESTIONS_LEGACY_SQL),
     (audit.collection_counts, audit.COLLECTION_COUNTS_SQL),
