@@ -4,7 +4,8 @@ Texts become templates: numbers, names and units give way to placeholders.
 Windows of five template words are looked up in a hash table of the
 benchmark's windows.  Where a document holds most windows of an item, the
 values behind the placeholders are compared: a re-parameterised question
-swaps each value for one other, everywhere it stands.
+swaps each value for one other, everywhere it stands.  A document may hold
+several variants of an item; one that agrees in itself is enough.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clientele.llm.common import WordIds, chunks, map_batches, random_odd, table, text_buffer
+from clientele.llm.common import WordIds, chunks, map_batches, random_odd, run_starts, table, text_buffer
 
 WINDOW = 5
 #: Share of an item's windows, and of its placeholders, that must agree.
@@ -117,10 +118,28 @@ class Benchmark:
             heads = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (item[1:] != item[:-1])][:len(text)])
             for a, b in zip(heads.tolist(), [*heads[1:].tolist(), len(text)]):
                 share = len(np.unique(place[a:b])) / self.count[item[a]]
-                if share >= LEAST and self._consistent(place[a:b], hit[a:b], values, size):
+                if share >= LEAST and any(self._consistent(p, h, values, size)
+                                          for p, h in self._occurrences(place[a:b], hit[a:b], self.count[item[a]])):
                     found[text[a]].append({"item_id": self.item_ids[item[a]], "share": float(share)})
         return found
 
+    @staticmethod
+    def _occurrences(places: np.ndarray, hits: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The hits of the whole text, then those of each stretch that holds enough windows by itself.
+
+        A text may hold several variants of an item, each with its own values.  Hits of one variant lie equally far
+        from their places in the item, but for a few words put in or left out.
+        """
+        yield places, hits
+        offset = hits - places
+        order = np.argsort(offset, kind="stable")
+        places, hits, offset = places[order], hits[order], offset[order]
+        firsts = run_starts(offset)
+        for slack in {0, int(count * (1 - LEAST))}:
+            for a, b in zip(firsts.tolist(), np.searchsorted(offset, offset[firsts] + slack, "right").tolist()):
+                if b - a >= LEAST * count and len(np.unique(places[a:b])) >= LEAST * count:
+                    yield places[a:b], hits[a:b]
+
     def _consistent(self, places: np.ndarray, hits: np.ndarray, values: np.ndarray, size: int) -> bool:
         """Whether each value of the item stands for one value of the text, but for a few places."""
         pairs = defaultdict(Counter)

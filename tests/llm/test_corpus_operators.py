@@ -12,6 +12,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -236,6 +237,21 @@ def test_leaks_survive_other_numbers_and_names(spark, no_docs):
     assert mixed_up != question
 
 
+def leaks(item: str, *texts: str) -> list[bool]:
+    return [bool(f) for f in decontamination.Benchmark([1], pa.array([item])).search(pa.array(texts))]
+
+
+def test_an_item_is_found_beside_its_own_variants():
+    item = "the shop sells 12 red pens and 7 blue pens for 30 cents so how much do 5 pens cost"
+    variants = [item.replace("12", str(n)).replace("7", str(n + 1)).replace("30", str(n + 2)).replace("5", str(n + 3))
+                for n in (40, 50, 60)]
+    numbers = iter(range(100, 200))
+    no_variant = " ".join(str(next(numbers)) if w == "2" else w for w in "add 2 to 2 and 2 to 2 then take 2 from 2".split())
+    assert leaks(item, " ".join([variants[0], item, variants[1]]), " ".join(variants), item[:40] + " " + variants[0][:40]) == [
+        True, True, False]
+    assert leaks("add 2 to 2 and 2 to 2 then take 2 from 2", no_variant, no_variant + " " + no_variant) == [False, False]
+
+
 def test_archive_round_trip(spark):
     warc.register(spark)
     big = "<p>" + "é" * 900
