@@ -1,8 +1,9 @@
 """Benchmark items found in documents, also with other numbers, names or units.
 
-Texts become templates: numbers, names and units give way to placeholders.
-Windows of five template words are looked up in a hash table of the
-benchmark's windows.  Where a document holds most windows of an item, the
+Texts become templates: numbers and units give way to placeholders.  Windows
+of five template words are looked up in a hash table of the benchmark's
+windows.  Only the item tells which of its words are names: its windows are
+kept as they are, and also with the names left open for other names.  Where a document holds most windows of an item, the
 values behind the placeholders are compared: a re-parameterised question
 swaps each value for one other, everywhere it stands.  A document may hold
 several variants of an item; one that agrees in itself is enough.
@@ -35,20 +36,26 @@ UNITS = frozenset("""
     ounces ton tons l ml litre litres liter liters gallon gallons s sec second seconds min minute minutes h hour hours
     day days week weeks month months year years cent cents dollar dollars euro euros percent degree degrees
     """.split())
-NUMBER, NAME, UNIT = 4, 8, 12  # placeholders; ids of plain words are hashes above these
+NUMBER, NAME, UNIT = 4, 8, 12  # placeholders, names in items only; ids of plain words are hashes above these
+_OWNED = re.compile(r"['\u2019]s$")
 _NUMBER = re.compile(r"[+-]?[\d.,]*\d[\d.,]*(st|nd|rd|th|%)?")
 _FOUND = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("share", T.DoubleType())]))
 
 
 def _word(word: str) -> list[int]:
-    """Template id and value of a word; the two lowest bits say whether it is capitalised and ends a sentence."""
+    """Template id and value of a word; the two lowest bits say whether it is capitalised and ends a sentence.
+
+    A name has one value with and without its genitive.
+    """
     core = word.strip("\"'()[]{}<>.,;:!?*|$%&#").lower() or word.strip("\"'()[]{}<>.,;:!?*|")
     if not core:
         return []
     value = xxhash.xxh64_intdigest(core) >> 3 << 2
     kind = NUMBER if _NUMBER.fullmatch(core) else UNIT if core in UNITS else max(value, 16)
     letters = word.lstrip("\"'([{<*|")
-    return [kind | (letters[:1].isupper() and letters[1:2].islower()) | (word[-1] in ".!?:") << 1, value]
+    name = _OWNED.sub("", core)
+    return [kind | (letters[:1].isupper() and letters[1:2].islower()) | (word[-1] in ".!?:") << 1,
+            value if name == core else xxhash.xxh64_intdigest(name) >> 3 << 2]
 
 
 @functools.cache
@@ -56,8 +63,9 @@ def _words() -> WordIds:
     return WordIds(lambda words: map(_word, words), np.int64)
 
 
-def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template ids and values of all words in a row, and where each text starts."""
+def templates(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Template ids and values of all words in a row, whether each is capitalised and opens a sentence or line,
+    and where each text starts."""
     data, ends = text_buffer(texts)
     blank = (data == 32) | ((data >= 9) & (data <= 13))
     border = np.zeros(len(data) + 1, bool)
@@ -69,14 +77,16 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     kind, flags = ids[:, 0] & ~np.int64(3), ids[:, 0] & 3
     opens = np.r_[True, (flags[:-1] & 2) > 0][:len(flags)]
     opens[ends_[:-1][np.diff(ends_) > 0]] = True
-    # a capital inside a sentence marks a name
-    return np.where((flags & 1 > 0) & ~opens & (kind > UNIT), NAME, kind), ids[:, 1], ends_
+    lines = np.searchsorted(np.flatnonzero(data == 10), starts[sizes > 0])
+    opens[1:] |= lines[1:] != lines[:-1]
+    return kind, ids[:, 1], flags & 1 > 0, opens, ends_
 
 
-def _windows(ids: np.ndarray, size: int) -> np.ndarray:
-    total = np.zeros(max(0, len(ids) - size + 1), np.uint64)
+def _windows(ids: np.ndarray, size: int, at: np.ndarray | slice, names: int = 0) -> np.ndarray:
+    """Hashes of the windows that start at ``at``; the bits of ``names`` say which of their words are left open."""
+    total = np.zeros(len(ids[at]), np.uint64)
     for i, factor in enumerate(random_odd(WINDOW)[:size]):
-        total += ids[i:i + len(total)].astype(np.uint64) * factor
+        total += np.array([NAME], np.uint64) * factor if names >> i & 1 else ids[i:][at].astype(np.uint64) * factor
         total ^= total >> np.uint64(32)
     return total
 
@@ -85,42 +95,67 @@ class Benchmark:
     """Template windows of a block of benchmark items, by hash."""
 
     def __init__(self, item_ids: list[int], texts: pa.Array) -> None:
-        ids, self.values, self.starts = templates(texts)
-        self.item_ids, self.ids = item_ids, ids
+        ids, self.values, capital, opens, self.starts = templates(texts)
         words = np.diff(self.starts)
+        self.item_ids = item_ids
         self.size = np.minimum(words, WINDOW)  # shorter items are one window
         self.count = np.where(words > 0, words - self.size + 1, 0)
         item = np.repeat(np.arange(len(words)), words)
+        # a capital inside a sentence marks a name, which then is one at the start of the item's sentences too
+        capital &= ids > UNIT
+        own = self.values.astype(np.uint64) * random_odd(1)[0] + item.astype(np.uint64)
+        name = capital & np.isin(own, own[capital & ~opens])
+        self.ids = np.where(name, NAME, ids)
         self.tables = {}
         for size in np.unique(self.size[words > 0]).tolist():
             at = np.flatnonzero((self.size[item] == size) & (np.arange(len(ids)) + size <= self.starts[item + 1]))
-            key = _windows(ids, size)[at]
-            order = np.argsort(key, kind="stable")
-            self.tables[size] = key[order], at[order], item[at[order]]
+            open_ = sum(name[at + i].astype(np.int64) << i for i in range(size))
+            for names in {0, *np.unique(open_).tolist()}:
+                places = at[open_ == names] if names else at
+                key = _windows(ids, size, places, names)
+                order = np.argsort(key, kind="stable")
+                # most windows of a text are in no item: their leading bits tell, without a search
+                bits = len(key).bit_length() + 3
+                leading = np.zeros(1 << bits, bool)
+                leading[key >> np.uint64(64 - bits)] = True
+                self.tables[size, names] = key[order], places[order], leading, np.uint64(64 - bits)
+        self.item = item
 
     def search(self, texts: pa.Array) -> list[list[dict]]:
         """Items that each text holds, with the share of their windows."""
-        ids, values, starts = templates(texts)
+        ids, values, capital, _, starts = templates(texts)
         found: list[list[dict]] = [[] for _ in range(len(texts))]
-        for size, (keys, places, items) in self.tables.items():
-            here = _windows(ids, size)
-            low = np.searchsorted(keys, here, "left")
-            hit = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == here)
-            text = np.searchsorted(starts, hit, "right") - 1
-            inside = hit + size <= starts[text + 1]
-            hit, text = hit[inside], text[inside]
-            first = low[hit]
-            count = np.searchsorted(keys, here[hit], "right") - first
-            pick = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-            hit, text, place, item = np.repeat(hit, count), np.repeat(text, count), places[pick], items[pick]
-            order = np.lexsort((place, item, text))
-            hit, text, place, item = hit[order], text[order], place[order], item[order]
-            heads = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (item[1:] != item[:-1])][:len(text)])
-            for a, b in zip(heads.tolist(), [*heads[1:].tolist(), len(text)]):
-                share = len(np.unique(place[a:b])) / self.count[item[a]]
-                if share >= LEAST and any(self._consistent(p, h, values, size)
-                                          for p, h in self._occurrences(place[a:b], hit[a:b], self.count[item[a]])):
-                    found[text[a]].append({"item_id": self.item_ids[item[a]], "share": float(share)})
+        capitals = np.r_[0, np.cumsum(capital)][starts]
+        # a text all in small or all in large letters does not show its names
+        hidden = np.repeat(capitals[1:] == capitals[:-1], np.diff(starts))
+        hits, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for (size, names), (keys, at, leading, shift) in self.tables.items():
+            windows = max(0, len(ids) - size + 1)
+            start: np.ndarray | slice = slice(windows)
+            if names:
+                which = [i for i in range(size) if names >> i & 1]
+                start = np.logical_and.reduce([capital[i:i + windows] for i in which])
+                if 2 * len(which) < size:  # with more words open, any text would fit
+                    start |= hidden[:windows]
+                start = np.flatnonzero(start)
+            here = _windows(ids, size, start, names) if windows else np.zeros(0, np.uint64)
+            hit = np.flatnonzero(leading[here >> shift])
+            here, hit = here[hit], start[hit] if names else hit
+            first = np.searchsorted(keys, here, "left")
+            count = np.searchsorted(keys, here, "right") - first
+            count[hit + size > starts[np.searchsorted(starts, hit, "right")]] = 0  # runs into the next text
+            places.append(at[np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())])
+            hits.append(np.repeat(hit, count))
+        hit, place = np.concatenate(hits), np.concatenate(places)
+        text, item = np.searchsorted(starts, hit, "right") - 1, self.item[place]
+        order = np.lexsort((place, item, text))
+        hit, text, place, item = hit[order], text[order], place[order], item[order]
+        heads = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (item[1:] != item[:-1])][:len(text)])
+        for a, b in zip(heads.tolist(), [*heads[1:].tolist(), len(text)]):
+            share = len(np.unique(place[a:b])) / self.count[item[a]]
+            if share >= LEAST and any(self._consistent(p, h, values, int(self.size[item[a]])) for p, h in
+                                      self._occurrences(place[a:b], hit[a:b], self.count[item[a]])):
+                found[text[a]].append({"item_id": self.item_ids[item[a]], "share": float(share)})
         return found
 
     @staticmethod

@@ -228,10 +228,10 @@ def test_leaks_survive_other_numbers_and_names(spark, no_docs):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").withColumn("item_id", F.lit("own"))
     bench = spark.createDataFrame([(5, question), (6, None), (7, ""), (8, "two words")], "item_id long, text string")
     found = {r.doc_id: {x.item_id for x in r.leaks} for r in decontamination.mark_leaks(docs, bench).collect()}
-    assert found[0] == found[1] == {5} and not any(found[i] for i in (2, 3, 4, 6))
+    assert found[0] == found[1] == found[5] == {5} and not any(found[i] for i in (2, 3, 4, 6))
     assert decontamination.drop_leaks(docs, bench).columns == docs.columns
     kept = {r.doc_id for r in decontamination.drop_leaks(docs, bench).collect()}
-    assert {2, 3, 4, 6} <= kept and not kept & {0, 1}
+    assert {2, 3, 4, 6} <= kept and not kept & {0, 1, 5}
     assert decontamination.mark_leaks(no_docs, bench).count() == 0
     assert decontamination.drop_leaks(docs, bench.limit(0)).count() == docs.count()
     assert mixed_up != question
@@ -252,6 +252,20 @@ def test_an_item_is_found_beside_its_own_variants():
     assert leaks("add 2 to 2 and 2 to 2 then take 2 from 2", no_variant, no_variant + " " + no_variant) == [False, False]
 
 
+def test_names_are_found_wherever_they_stand():
+    item = "Alice has 12 apples. Alice gives 5 to Ben. How many does Alice keep?"
+    other = item.replace("Alice", "Zoe").replace("Ben", "Tom")
+    she = "She has 12 apples and she likes to eat them. How many does he keep?"
+    assert leaks(item, item, other, item.lower(), other.lower(), item.upper(), she) == [True] * 5 + [False]
+    assert leaks("What is the capital of this country", "A heading\nWhat is the capital of this country") == [True]
+    assert leaks("Read this.\nWhat is the capital", "read this. what is the capital") == [True]
+    assert leaks("Who is the President of France?", "Ask who is the king of Spain?", "who is the President of France") == [
+        False, True]
+    assert leaks("Alice's brother has 5 pens. How many does Alice have then", "Zoe's brother has 6 pens. How many does Zoe"
+                 " have then") == [True]
+    assert leaks("Alice Ben Carol Dave Emma", "some plain words that name nobody at all") == [False]
+
+
 def test_archive_round_trip(spark):
     warc.register(spark)
     big = "<p>" + "é" * 900
