@@ -45,7 +45,6 @@ class WordTokenizer:
 
     def __init__(self, path: str) -> None:
         self.own = Tokenizer.from_file(path)
-        self.own.encode_special_tokens = True
         self.dtype = np.uint16 if self.own.get_vocab_size() <= 1 << 16 else np.uint32
         self.merges, self.letters = self.own.model, _byte_letters()
         self.marks = {m: self._ids(m) for m in ".,"}
@@ -62,8 +61,8 @@ class WordTokenizer:
             if not core.isalpha():
                 return self._ids(word)
             core = core.lower()
-        elif core.isalpha() and "Σ" not in core and unicodedata.is_normalized("NFC", core):
-            core = core.lower().encode().decode("latin-1").translate(self.letters)
+        elif core.isalpha() and "Σ" not in core and unicodedata.is_normalized("NFC", core) and core.lower().isalpha():
+            core = core.lower().encode().decode("latin-1").translate(self.letters)  # "İ" becomes a letter and a mark
         else:
             return self._ids(word)
         return [t.id for t in self.merges.tokenize(core)] + (mark or [])

@@ -178,6 +178,13 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, no_docs):
     assert read(no_docs) == []
 
 
+def test_letters_that_grow_and_special_tokens_encode_as_the_library_does():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    text = "From İstanbul. to <|endoftext|> and a<|endoftext|>b"  # made up for the test
+    want = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert want.count(49407) == 2 and token_files.load(path).encode(pa.array([text]), 2)[0].tolist() == [*want, 2]
+
+
 def test_quality_of_held_out_documents(spark):
     folder = sf_dir("sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
