@@ -315,3 +315,18 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert texts[10] == "About this site\nText number 10" and texts[11] == texts[12] == ""
     assert texts[13] == "Title & more\nOne two three four\nFive"
     assert main_text.main_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='single has-sidebar'><article><p>Real text</article>",
+    "<body class='sidebar'><p>Real text",
+    "<div class='content with-comments'><article><p>Real text</article></div>",
+    "<form id=page><div class='header content'><main><p>Real text</main></div></form>",
+    "<div class='content comments'><article><p>Real text</article></div><p>Top",
+    "<script>'<article>'</script><!-- <article> --><p>Real text",
+    "<main><p>Real text</main><article><p>A teaser</article>",
+    "<main><p>Real text<div class=comments><article>nice</article></div></main>",
+    "<article><p>Real text<article class='comment'>nice</article></article>",
+])
+def test_the_article_is_found_among_parsed_elements(page):
+    assert main_text.blocks(page, "h")[0] == ["Real text"]
