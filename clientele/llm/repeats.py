@@ -6,7 +6,9 @@ smallest hash decides, so equal strings always meet in one shard, whichever
 documents they stand in, and neighbouring strings mostly travel together as
 one run of text.  A task sends each run once, for its earliest document; later
 documents of the same task are decided on the spot.  That keeps passages which
-a large part of the corpus shares as small as any other.
+a large part of the corpus shares as small as any other.  Where a frequent word
+would bring too much text to one shard, its strings are dealt one by one, by
+all of their bytes.
 
 A shard drops runs it has met in an earlier document, then sorts the suffixes
 of what is left by prefix doubling and finds equal strings as neighbours with
@@ -32,6 +34,9 @@ WORD = 8
 SHARD_BYTES = 2 << 20
 #: Bytes of text whose equal runs a task sends once.
 CHUNK_BYTES = 8 << 20
+#: Bytes of runs that one word may bring to a shard; estimated from about ``SAMPLE_BYTES`` of text.
+HEAVY_BYTES = 32 << 20
+SAMPLE_BYTES = 16 << 20
 #: Bytes that one numpy step works on.
 BLOCK = 1 << 18
 
@@ -73,6 +78,31 @@ def _runs(data: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarray, .
     return starts[keep], (stop - starts)[keep], text[keep], decider[keep]
 
 
+def _prints(data: np.ndarray, width: int, at: np.ndarray | slice) -> np.ndarray:
+    """Hashes of the strings that start at ``at``."""
+    words = _words(data)
+    own = np.zeros(len(words[:len(data) - width + 1][at]), np.uint64)
+    for offset, factor in zip([*range(0, width - WORD, WORD), width - WORD], random_odd(width // WORD + 1)):
+        own += words[offset:][at] * factor
+        own ^= own >> np.uint64(29)
+    return own
+
+
+def _split(data: np.ndarray, width: int, runs: tuple[np.ndarray, ...], heavy: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The runs, those with a ``heavy`` decider cut into single strings that their own hashes deal."""
+    starts, counts, text, decider = runs
+    cut = np.isin(decider, heavy)
+    if not cut.any():
+        return runs
+    count = counts[cut]
+    at = np.repeat(starts[cut] - np.cumsum(count) + count, count) + np.arange(count.sum())
+    own = (_prints(data, width, at) >> np.uint64(32)).astype(np.uint32)
+    starts = np.r_[starts[~cut], at]
+    order = np.argsort(starts, kind="stable")
+    return (starts[order], np.r_[counts[~cut], np.ones_like(at)][order],
+            np.r_[text[~cut], np.repeat(text[cut], count)][order], np.r_[decider[~cut], own][order])
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Texts in order of id with their bytes; a very long text comes in overlapping pieces."""
     for batch in chunks(batches, "text", CHUNK_BYTES):
@@ -120,11 +150,36 @@ def _merged(ids: np.ndarray, version: np.ndarray, starts: np.ndarray, sizes: np.
         ["doc_id", "version", "span"])
 
 
-def _deal(width: int, shards: int):
+def _weigh(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *_, data, ends in _pieces(batches, width):
+            starts, counts, _, decider = _runs(data, ends, width)
+            raw, sizes = data.tobytes(), counts + width - 1
+            runs = [raw[a:b] for a, b in zip(starts.tolist(), (starts + sizes).tolist())]
+            place = np.arange(len(runs))
+            once = _first_owners(runs, place) == place  # equal runs are sent once
+            word, number = np.unique(decider[once], return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(word.astype(np.int64)), pa.array(np.bincount(number, sizes[once], len(word)))],
+                ["decider", "size"])
+    return run
+
+
+def _heavy(texts: DataFrame, total: int, width: int) -> np.ndarray:
+    """Deciders whose runs would take more than ``HEAVY_BYTES``."""
+    if total * width <= HEAVY_BYTES:  # even with one string in each run
+        return np.zeros(0, np.uint32)
+    share = min(1.0, SAMPLE_BYTES / total)
+    sizes = map_batches(texts.sample(share, seed=7), _weigh(width), "decider long, size double")
+    heavy = sizes.groupBy("decider").agg(F.sum("size").alias("size")).where(F.col("size") > HEAVY_BYTES * share)
+    return np.array([r.decider for r in heavy.select("decider").collect()], np.uint32)
+
+
+def _deal(width: int, shards: int, heavy: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(3).compress
         for ids, version, offset, data, ends in _pieces(batches, width):
-            starts, counts, text, decider = _runs(data, ends, width)
+            starts, counts, text, decider = _split(data, width, _runs(data, ends, width), heavy)
             if not len(starts):
                 continue
             raw = data.tobytes()
@@ -189,15 +244,11 @@ def _shared(runs: list[bytes], owner: np.ndarray, width: int) -> tuple[np.ndarra
     count = sizes - width + 1
     firsts = np.cumsum(count) - count  # number of each run's first string
     none = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    prints, factors = np.empty(int(count.sum()), np.uint64), random_odd(width // WORD + 1)
+    prints = np.empty(int(count.sum()), np.uint64)
     part = np.cumsum(sizes) // BLOCK
     for a, b in zip(heads := run_starts(part).tolist(), [*heads[1:], len(runs)]):
         data = np.frombuffer(b"".join(runs[a:b]), np.uint8)
-        words = _words(data)
-        own = np.zeros(len(data) - width + 1, np.uint64)
-        for at, factor in zip([*range(0, width - WORD, WORD), width - WORD], factors):
-            own += words[at:at + len(own)] * factor
-            own ^= own >> np.uint64(29)
+        own = _prints(data, width, slice(len(data) - width + 1))
         begins = np.repeat(np.cumsum(sizes[a:b]) - sizes[a:b] - firsts[a:b] + firsts[a], count[a:b])
         prints[firsts[a]:firsts[a] + len(begins)] = own[begins + np.arange(len(begins))]
     # a string's number takes the low bits of its hash, so one plain sort brings equal strings together
@@ -287,7 +338,8 @@ def repeated_spans(docs: DataFrame, width: int = 50) -> DataFrame:
         F.col("text").cast("binary").alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(8, total // SHARD_BYTES)
-    found = map_batches(texts, _deal(width, shards), RUNS).groupBy("shard").applyInArrow(_judge(width), FOUND)
+    deal = _deal(width, shards, _heavy(texts, total, width))
+    found = map_batches(texts, deal, RUNS).groupBy("shard").applyInArrow(_judge(width), FOUND)
     return found.groupBy("doc_id", "version").agg(F.collect_list("span").alias("spans"))
 
 

@@ -61,7 +61,9 @@ def roots(ids: list[int], linked) -> dict[int, int]:
     return root
 
 
-def test_repeats_equal_brute_force(docs, no_docs):
+@pytest.mark.parametrize("heavy_bytes", [repeats.HEAVY_BYTES, 2000, 0])
+def test_repeats_equal_brute_force(docs, no_docs, monkeypatch, heavy_bytes):
+    monkeypatch.setattr(repeats, "HEAVY_BYTES", heavy_bytes)
     owner, want = {}, {}
     for i, text, *_ in made_up_docs():
         raw = (text or "").encode()
@@ -76,6 +78,29 @@ def test_repeats_equal_brute_force(docs, no_docs):
     assert repeats.remove_repeats(no_docs.drop("kept")).count() == 0
 
 
+def test_a_frequent_word_does_not_fill_one_shard(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    letters = lambda n: rng.integers(97, 123, n, dtype=np.uint8).tobytes()
+    data = letters(100_000)
+    starts, counts, _, decider = repeats._runs(np.frombuffer(data, np.uint8), np.array([0, len(data)]), 50)
+    at = int((starts + counts)[decider.argmin()]) - 1  # the last string of a run starts with its decider
+    texts = [(letters(50) + data[at:at + 8] + letters(50)).decode() for _ in range(1000)]
+    docs = spark.createDataFrame([(i, 0, t) for i, t in enumerate(texts)], "doc_id long, version int, text string")
+    monkeypatch.setattr(repeats, "HEAVY_BYTES", 20_000)
+    heavy = repeats._heavy(docs, 108_000, 50)
+    assert heavy.tolist() == [decider.min()]
+    batch = pa.RecordBatch.from_pylist([{"doc_id": i, "version": 0, "text": t} for i, t in enumerate(texts)])
+    largest = lambda heavy: max(sum(len(r.column("runs")[0].as_py()) for r in rows) for rows in by_shard(heavy).values())
+
+    def by_shard(heavy):
+        found = {}
+        for row in repeats._deal(50, 50, heavy)(iter([batch])):
+            found.setdefault(row.column("shard")[0].as_py(), []).append(row)
+        return found
+
+    assert largest(heavy) < largest(heavy[:0]) / 2
+
+
 def test_cut_characters_are_dropped_whole(spark):
     # the repeated 51 bytes end inside the last character, which the texts share only by its first byte
     shared = "x" * 50
