@@ -1,4 +1,4 @@
-"""Removal of byte strings that already stand in an earlier document, by suffix arrays.
+"""Removal of byte strings that already stand in an earlier document, by hashes and suffix ranks.
 
 Every ``width``-byte string of a document is judged.  Strings are dealt to
 shards by their content: of the short words inside a string, the one with the
@@ -10,9 +10,10 @@ a large part of the corpus shares as small as any other.  Where a frequent word
 would bring too much text to one shard, its strings are dealt one by one, by
 all of their bytes.
 
-A shard drops runs it has met in an earlier document, then sorts the suffixes
-of what is left by prefix doubling and finds equal strings as neighbours with
-a common prefix of at least ``width`` bytes.
+A shard drops runs it has met in an earlier document, then finds candidates in
+what is left by hashing every string and sorting the hashes.  Only runs with a
+candidate have their suffixes sorted, by prefix doubling; strings are equal if
+they share a rank by their first ``width`` bytes.
 """
 
 from __future__ import annotations
