@@ -170,16 +170,31 @@ def _chunk_powers() -> tuple[np.ndarray, np.ndarray]:
     return _powers(2 * CHUNK_BYTES)
 
 
-def distinct_slices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers equal slices of ``data`` alike, by a 64-bit hash; also the first slice of each number."""
+def slice_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each slice of ``data``; equal slices have equal hashes wherever they stand."""
     power, inverse = _chunk_powers() if len(data) < 2 * CHUNK_BYTES else _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=sums[1:])
     value = (sums[stops] - sums[starts]) * inverse[starts]
-    code, _ = pd.factorize(value ^ (value >> np.uint64(31)))
+    return value ^ (value >> np.uint64(31))
+
+
+def distinct_slices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers equal slices of ``data`` alike, by a 64-bit hash; also the first slice of each number."""
+    code, _ = pd.factorize(slice_hashes(data, starts, stops))
     return code, np.flatnonzero(np.diff(np.maximum.accumulate(np.r_[-1, code])))
 
 
+def byte_runs(data: np.ndarray, ends: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the longest runs of bytes marked ``inside`` start and stop; a run never reaches into the next text."""
+    border = np.zeros(len(data) + 1, bool)
+    border[ends] = True
+    after, before = np.r_[False, inside], np.r_[inside, False]  # whether the byte on the left, or here, is inside
+    starts = np.flatnonzero(before & (border | ~after))
+    stops = np.flatnonzero(after & (border | ~before))
+    return starts, stops
+
+
 class WordIds:
     """Ids of words, each word encoded once and remembered between batches, up to a number of words."""
 
