@@ -23,6 +23,9 @@ from clientele.session import new_work_dir
 #: Bytes of text that a task looks at together, few enough for the processor's cache; longer texts are taken alone.
 CHUNK_BYTES = 1 << 20
 
+#: Powers that a worker keeps at hand for hashing texts.
+POWERS = 2 * CHUNK_BYTES
+
 #: Of five rows, those with remainder 0 are held out from every fit.
 FOLDS = 5
 
@@ -167,12 +170,12 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
 
 @functools.cache
 def _chunk_powers() -> tuple[np.ndarray, np.ndarray]:
-    return _powers(2 * CHUNK_BYTES)
+    return _powers(POWERS)
 
 
 def slice_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each slice of ``data``; equal slices have equal hashes wherever they stand."""
-    power, inverse = _chunk_powers() if len(data) < 2 * CHUNK_BYTES else _powers(len(data) + 1)
+    power, inverse = _chunk_powers() if len(data) < POWERS else _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=sums[1:])
     value = (sums[stops] - sums[starts]) * inverse[starts]
