@@ -69,15 +69,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = sc.getCheckpointDir() or root
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage so "
             "jobs can write checkpoints and snapshots")
-    root = tempfile.mkdtemp(prefix="clientele-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="clientele-"))
+    return sc.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from clientele import schemas
 from clientele.session import read_if_exists
+from clientele.sources.collections import ensure_apart
 
 LEDGER_COLUMNS = [f.name for f in schemas.LEDGER.fields]
 OUTBOX_COLUMNS = [f.name for f in schemas.OUTBOX.fields]
@@ -58,9 +59,7 @@ def write_snapshot(df: DataFrame, path: str, *, source: str | None = None) -> No
     job writes its snapshot to a fresh folder.
     """
     if source is not None:
-        src, dst = source.rstrip("/") + "/", path.rstrip("/") + "/"
-        if dst.startswith(src) or src.startswith(dst):
-            raise ValueError("the next snapshot must not overlap the ledger being read")
+        ensure_apart(source, path)
     df.select(*LEDGER_COLUMNS).sortWithinPartitions("type").write.mode("errorifexists").parquet(path)
 
 

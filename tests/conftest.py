@@ -8,11 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import tempfile
 
 import pytest
 
-from clientele.session import local_session
+from clientele.session import checkpoint_root, local_session
 
 TABLES = ("customers", "conformities", "companies", "crawl", "images", "channels", "brands",
           "integrations", "job_results", "deals", "tickets", "tasks")
@@ -29,10 +28,7 @@ def sf_dir(sf: str = "sf0.01") -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=8, app_name="clientele-tests")
-    if not session.sparkContext.getCheckpointDir():
-        root = tempfile.mkdtemp(prefix="clientele-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
+    checkpoint_root(session)
     yield session
 
 
