@@ -7,9 +7,13 @@ collection holds no records.  Both end as suggestion rows in the ledger.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clientele.sources.collections import Catalog, Tables
+
 # Audit checks: suggestion message, payload field naming the offending ids.
 CHANNELS_WITHOUT_INTEGRATION = "channelsWithoutIntegration"
 CHANNELS_WITHOUT_MEMBERS = "channelsWithoutMembers"
@@ -153,3 +157,26 @@ def resolved_suggestions(ledger: DataFrame, current: DataFrame) -> DataFrame:
              .select("_id", msg.alias("message"), "is_notified", "created_at"))
     return saved.join(current.select("message").distinct(), "message", "left_anti") \
         .select("_id", "message", "is_notified", "created_at")
+
+
+def source_fields(source: Tables | Catalog, fields: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Whether ``source`` holds the collections and ``fields`` that jobs need, and how well they are filled.
+
+    One row per collection and field: ``found``, the collection's ``n_rows``
+    and the rows whose field is NULL, ``n_null``.  A field that is not there
+    is NULL in every row.  Each collection is read once, and only its listed
+    fields.  A missing collection is reported; any other read error is raised.
+    """
+    parts = []
+    for name, wanted in fields.items():
+        df = source.open(name)
+        if df is None:
+            df = source.spark.createDataFrame([], "_id string").drop("_id")
+        found = [field in df.columns for field in wanted]
+        filled = [F.count(F.col(f"`{field}`")) if there else F.lit(0) for field, there in zip(wanted, found)]
+        counts = df.agg(F.count(F.lit(1)).alias("n"), *[c.alias(f"filled_{i}") for i, c in enumerate(filled)])
+        parts.append(counts.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("collection"), F.lit(field).alias("field"), F.lit(there).alias("found"),
+                     F.col("n").alias("n_rows"), (F.col("n") - F.col(f"filled_{i}")).alias("n_null"))
+            for i, (field, there) in enumerate(zip(wanted, found))]))))
+    return reduce(DataFrame.union, parts)

@@ -185,3 +185,23 @@ def unread_results(ledger: DataFrame, types: tuple[str, ...] = RESULT_TYPES) ->
         "parent_id", F.col("_id").alias("child_id"), F.col("data").alias("child_data"))
     return (roots.join(children, F.col("result_id") == F.col("parent_id"), "left")
             .select("result_id", "type", "result_data", "child_id", "child_data"))
+
+
+def score_history(ledger: DataFrame) -> DataFrame:
+    """How each customer's recorded score moved from one scoring result to the next.
+
+    One row per child of a scoring run whose data is a JSON object with a
+    string ``_id`` and an integer ``score``.  A customer's results stand in
+    order of time, those of the same time in order of their ids; the first has
+    no ``previous_score`` and no ``change``.
+    """
+    data = F.try_parse_json("data")
+    parts = ledger.where((F.col("type") == SCORING) & F.col("parent_id").isNotNull()).select(
+        F.col("_id").alias("result_id"), "created_at", *[
+            F.try_variant_get(data, f"$.{field}", "variant").alias(field) for field in ("_id", "score")])
+    results = (parts.where((F.schema_of_variant("_id") == "STRING") & (F.schema_of_variant("score") == "BIGINT"))
+               .select("result_id", F.try_variant_get("_id", "$", "string").alias("customer_id"), "created_at",
+                       F.try_variant_get("score", "$", "bigint").alias("score")))
+    previous = F.lag("score").over(Window.partitionBy("customer_id").orderBy("created_at", "result_id"))
+    return (results.withColumn("previous_score", previous)
+            .withColumn("change", F.col("score") - F.col("previous_score")))

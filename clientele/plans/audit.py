@@ -17,7 +17,7 @@ from clientele import schemas
 from clientele.operators import audit as ops
 from clientele.operators import ledger as ledger_ops
 from clientele.plans.common import Outputs, tables
-from clientele.sources.collections import Tables
+from clientele.sources.collections import Catalog, Tables
 from clientele.sources.ledger import read_ledger, write_snapshot
 
 
@@ -42,6 +42,15 @@ def feature_collections(t: Tables) -> dict[str, DataFrame]:
     return {name: t.read(name, schemas.ID_ONLY, missing_ok=True) for name, _ in ops.FEATURE_RULES}
 
 
+def check_source(source: Tables | Catalog) -> DataFrame:
+    """What ``source`` has of the collections and fields that the jobs read; run it before them."""
+    return ops.source_fields(source, schemas.JOB_FIELDS)
+
+
+def source_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return check_source(_t(spark, tables_dir))
+
+
 def channels_without_integration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.channels_without_integration(_channels(_t(spark, tables_dir)))
 

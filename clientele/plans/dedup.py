@@ -17,6 +17,8 @@ from clientele.operators import dedup as ops
 from clientele.operators import ledger as ledger_ops
 from clientele.operators import outbox as outbox_ops
 from clientele.plans.common import Outputs, tables
+from clientele.sources.collections import collection_path, ensure_apart
+from clientele.sources.images import decode_files, renewed_images
 from clientele.sources.images import image_scan as _image_scan
 from clientele.sources.ledger import append_ledger_rows, append_outbox, read_outbox
 
@@ -48,6 +50,24 @@ def image_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _image_scan(_images(spark, tables_dir))
 
 
+def decode_avatars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newly downloaded avatar files as pictures under their URL, ready for duplicate detection."""
+    return decode_files(tables(spark, tables_dir).read("avatar_files", schemas.AVATAR_FILES))
+
+
+def run_decode_avatars(spark: SparkSession, tables_dir: str, next_dir: str) -> DataFrame:
+    """Decodes the downloaded avatar files and writes the next ``images`` to the new folder ``next_dir``.
+
+    A new picture replaces the one its URL had; a file that cannot be decoded
+    leaves it as it was.  Returns the decoded pictures.
+    """
+    ensure_apart(tables_dir, next_dir)
+    decoded = decode_avatars(spark, tables_dir).checkpoint(eager=True)
+    renewed_images(_images(spark, tables_dir), decoded).write.mode("errorifexists").parquet(
+        collection_path(next_dir, "images"))
+    return decoded
+
+
 def customer_avatars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.customer_avatars(_candidates(spark, tables_dir), _images(spark, tables_dir))
 

@@ -25,6 +25,11 @@ def unread_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.unread_counts(ledger(spark, tables_dir), spark)
 
 
+def score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every recorded score with the customer's score before it."""
+    return ops.score_history(ledger(spark, tables_dir))
+
+
 def result_roots(spark: SparkSession, tables_dir: str, *, job_type: str = ops.MERGE,
                  is_notified: bool | None = None) -> DataFrame:
     return ops.result_roots(ledger(spark, tables_dir), job_type, is_notified)
@@ -136,3 +141,13 @@ SELECT _id, parent_id, type, data,
          AS is_notified,
        created_at
 FROM job_results"""
+
+SCORE_HISTORY_SQL = """
+WITH results AS (
+  SELECT _id AS result_id, data->>'$._id' AS customer_id, created_at, (data->>'$.score')::BIGINT AS score
+  FROM job_results
+  WHERE type = 'customerScoring' AND parent_id IS NOT NULL AND json_valid(data)
+    AND json_type(data, '$._id') = 'VARCHAR' AND json_type(data, '$.score') IN ('BIGINT', 'UBIGINT'))
+SELECT result_id, customer_id, created_at, score, lag(score) OVER w AS previous_score,
+       score - lag(score) OVER w AS change
+FROM results WINDOW w AS (PARTITION BY customer_id ORDER BY created_at, result_id)"""

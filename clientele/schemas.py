@@ -49,9 +49,26 @@ IMAGES = _struct(("origin", S), ("height", T.IntegerType()), ("width", T.Integer
                  ("nChannels", T.IntegerType()), ("mode", T.IntegerType()),
                  ("data", T.BinaryType()))
 
+# avatar files as downloaded, not yet decoded
+AVATAR_FILES = _struct(("url", S), ("contentType", S), ("content", T.BinaryType()))
+
 # the results ledger: roots have a NULL parent_id, children point at a root
 LEDGER = _struct(("_id", S), ("parent_id", S), ("type", S), ("data", S),
                  ("is_notified", T.BooleanType()), ("created_at", T.TimestampNTZType()))
 
 # queue messages waiting to be delivered
 OUTBOX = _struct(("message_id", S), ("queue", S), ("body", S))
+
+# collections that are only counted or linked to
+COUNTED = ("deals", "tasks", "tickets", "engage_messages", "knowledgebase_article", "response_templates",
+           "email_templates", "scripts", "tags")
+
+# every collection and field that the jobs read
+JOB_FIELDS = {
+    "customers": tuple(dict.fromkeys(CUSTOMER_SCORING.names + CUSTOMER_MERGING.names)),
+    "conformities": tuple(CONFORMITIES.names),
+    "companies": tuple(COMPANIES.names),
+    "channels": tuple(CHANNELS.names),
+    "brands": tuple(BRANDS.names),
+    "integrations": tuple(INTEGRATIONS.names),
+} | {name: tuple(ID_ONLY.names) for name in COUNTED}

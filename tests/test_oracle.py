@@ -47,6 +47,7 @@ CASES = [
     (results.result_children, results.RESULT_CHILDREN_SQL),
     (results.mark_notified, results.MARK_NOTIFIED_SQL),
     (results.result_detail, results.RESULT_DETAIL_SQL),
+    (results.score_history, results.SCORE_HISTORY_SQL),
 ]
 
 
