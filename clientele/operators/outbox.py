@@ -73,3 +73,12 @@ def merge_messages(groups: DataFrame, run_id: str) -> DataFrame:
     body = F.to_json(F.struct(F.lit("mergeCustomers").alias("action"),
                               F.col("customerIds").alias("customerIds")))
     return groups.select(*_message(run_id, "mergeCustomers", F.col("anchor_id"), body))
+
+
+def named_records(messages: DataFrame) -> DataFrame:
+    """``(action, record_id)`` for each record that a message names; messages without records give no row."""
+    entries = "array<struct<_id: string>>"
+    body = F.from_json("body", f"action string, jobType string, customerIds array<string>, scoreMap {entries}, results {entries}")
+    parsed = messages.select(body.alias("body")).select("body.*")
+    ids = F.coalesce("customerIds", F.col("scoreMap")["_id"], F.col("results")["_id"])
+    return parsed.select(F.coalesce("action", "jobType").alias("action"), F.explode(ids).alias("record_id"))

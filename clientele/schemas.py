@@ -58,6 +58,8 @@ LEDGER = _struct(("_id", S), ("parent_id", S), ("type", S), ("data", S),
 
 # queue messages waiting to be delivered
 OUTBOX = _struct(("message_id", S), ("queue", S), ("body", S))
+# the same as stored, with the time of writing
+STORED_OUTBOX = T.StructType([*OUTBOX.fields, T.StructField("written_at", T.TimestampType())])
 
 # collections that are only counted or linked to
 COUNTED = ("deals", "tasks", "tickets", "engage_messages", "knowledgebase_article", "response_templates",

@@ -80,7 +80,7 @@ def append_outbox(spark: SparkSession, messages: DataFrame, path: str, run_id: s
     if existing is not None:
         have = existing.where(F.col("run") == run_key).select("message_id")
         out = out.join(have, "message_id", "left_anti").select(*OUTBOX_COLUMNS, "run")
-    out.write.mode("append").partitionBy("run").parquet(path)
+    out.withColumn("written_at", F.current_timestamp()).write.mode("append").partitionBy("run").parquet(path)
     return out.drop("run")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +21,13 @@ from pyspark.sql.streaming import StreamingQuery
 from clientele import schemas
 from clientele.functions import profile
 from clientele.functions.html_meta import page_metadata
+from clientele.operators import dedup as dedup_ops
 from clientele.operators import ledger as ledger_ops
 from clientele.operators import scoring as scoring_ops
 from clientele.session import new_work_dir
 from clientele.sources.collections import Tables
 from clientele.sources.crawl import latest_page_fetch
-from clientele.streaming.changelog import batch_writer, latest_rows, stream_files, table_source
+from clientele.streaming.changelog import batch_writer, compact, latest_rows, stream_files, table_source
 
 COUNTS = T.StructType([T.StructField("customerId", T.StringType()),
                        T.StructField("totalDeals", T.LongType()),
@@ -35,6 +37,11 @@ COUNTS = T.StructType([T.StructField("customerId", T.StringType()),
 BADGES = T.StructType([T.StructField("type", T.StringType()),
                        T.StructField("n", T.LongType())])
 
+PRINTS = T.StructType([T.StructField("origin", T.StringType()),
+                       T.StructField("height", T.IntegerType()),
+                       T.StructField("width", T.IntegerType()),
+                       T.StructField("fp", T.BinaryType())])
+
 PAGE_LOG = T.StructType([T.StructField("url", T.StringType()),
                          T.StructField("fetched_at", T.TimestampNTZType()),
                          T.StructField("has_html", T.BooleanType()),
@@ -73,6 +80,11 @@ def read_link_counts(spark: SparkSession, result_dir: str) -> DataFrame:
     return latest_rows(spark, result_dir, COUNTS, ["customerId"])
 
 
+def compact_link_counts(spark: SparkSession, result_dir: str) -> int | None:
+    """Folds the finished batches into one snapshot; may run while the stream does."""
+    return compact(spark, result_dir, COUNTS, ["customerId"])
+
+
 # rescoring ---------------------------------------------------------------
 
 def start_customer_scoring(spark: SparkSession, source_dir: str, customers: DataFrame,
@@ -179,6 +191,105 @@ def read_unread_counts(spark: SparkSession, result_dir: str) -> DataFrame:
             .select("name", F.coalesce("n", F.lit(0)).cast("bigint").alias("notificationsCount")))
 
 
+def start_unread_counts_with_marks(spark: SparkSession, rows_dir: str, marks_dir: str, result_dir: str,
+                                   checkpoint: str, *, file_glob: str | None = None,
+                                   max_files_per_batch: int | None = None, trigger_once: bool = True) -> StreamingQuery:
+    """Count unread roots per type while readers open them: ``marks_dir`` receives the ``_id`` of each opened result.
+
+    The state holds, for each id, whether its result has come and whether it
+    was opened, in any order and however often.  A batch changes the totals
+    only by the results whose standing it changed, up or down.  Read the
+    counts with ``read_unread_counts``.
+    """
+    rows = stream_files(spark, rows_dir, schemas.LEDGER, file_glob=file_glob, max_files_per_batch=max_files_per_batch)
+    unread = rows.where(F.col("parent_id").isNull() & (F.col("is_notified") == F.lit(False)))
+    marks = stream_files(spark, marks_dir, schemas.ID_ONLY, max_files_per_batch=max_files_per_batch)
+    events = unread.select("_id", "type").union(marks.select("_id", F.lit(None).cast("string")))
+
+    def follow(key, batches, state):
+        kind, opened = state.get if state.exists else (None, False)
+        before = None if opened else kind
+        for batch in batches:
+            known = batch["type"].dropna()
+            kind = known.iloc[0] if len(known) else kind
+            opened = opened or len(known) < len(batch)
+        state.update((kind, opened))
+        after = None if opened else kind
+        if before != after:
+            changes = [(k, n) for k, n in ((before, -1), (after, 1)) if k is not None]
+            yield pd.DataFrame(changes, columns=["type", "n"])
+
+    changes = (events.where(F.col("_id").isNotNull()).groupBy("_id")
+               .applyInPandasWithState(follow, BADGES, "type string, opened boolean", "update", "NoTimeout"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # starts from the totals before this batch, so a repeated batch gives the same totals again
+        before = latest_rows(spark, result_dir, BADGES, ["type"], until=batch_id - 1)
+        touched = batch.groupBy("type").agg(F.sum("n").alias("change"))
+        totals = touched.join(before, "type", "left").select(
+            "type", (F.coalesce("n", F.lit(0)) + F.col("change")).alias("n")).checkpoint()
+        batch_writer(result_dir)(totals, batch_id)
+
+    return _start(changes, add, checkpoint, "update", trigger_once, "unread_counts_with_marks")
+
+
+# duplicate groups ----------------------------------------------------------
+
+def start_merge_customers(spark: SparkSession, customers_dir: str, images_dir: str, result_dir: str, checkpoint: str, *,
+                          customers_glob: str | None = None, images_glob: str | None = None,
+                          max_files_per_batch: int | None = None, trigger_once: bool = True) -> list[StreamingQuery]:
+    """Keep what duplicate detection needs current as customers and images arrive, in any order.
+
+    Customers are logged as they are, images as a fingerprint, each computed
+    once; a later row of the same customer or image replaces the earlier one.
+    Groups are formed when read, from one row per name and avatar, so a new
+    anchor changes no stored row, however large its group.
+    """
+    people = stream_files(spark, customers_dir, schemas.CUSTOMER_MERGING, file_glob=customers_glob,
+                          max_files_per_batch=max_files_per_batch)
+    images = stream_files(spark, images_dir, schemas.IMAGES, file_glob=images_glob,
+                          max_files_per_batch=max_files_per_batch)
+    return [_start(people, batch_writer(f"{result_dir}/customers"), f"{checkpoint}/customers", "append", trigger_once,
+                   "merge_candidates"),
+            _start(images, batch_writer(f"{result_dir}/pictures", dedup_ops.pictures), f"{checkpoint}/pictures",
+                   "append", trigger_once, "pictures")]
+
+
+def compact_merge_customers(spark: SparkSession, result_dir: str) -> None:
+    """Folds the finished batches of both logs; may run while the streams do."""
+    compact(spark, f"{result_dir}/customers", schemas.CUSTOMER_MERGING, ["_id"])
+    compact(spark, f"{result_dir}/pictures", PRINTS, ["origin"])
+
+
+def read_duplicate_members(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The current groups, ``(anchor_id, _id)`` per member, the anchor included."""
+    people = latest_rows(spark, f"{result_dir}/customers", schemas.CUSTOMER_MERGING, ["_id"])
+    prints = latest_rows(spark, f"{result_dir}/pictures", PRINTS, ["origin"])
+    candidates = dedup_ops.merge_candidates(people)
+    blocks = dedup_ops.avatar_blocks(candidates, with_ids=False)
+    return dedup_ops.duplicate_members(candidates, blocks.join(prints, blocks["avatar"] == prints["origin"]))
+
+
+# message delivery ----------------------------------------------------------
+
+def start_outbox_delivery(spark: SparkSession, outbox_dir: str, delivered_dir: str, checkpoint: str, *,
+                          delay: str = "1 hour", max_files_per_batch: int | None = None,
+                          trigger_once: bool = True) -> StreamingQuery:
+    """Deliver the queue messages of an outbox to a table as they are written, each once.
+
+    A retried job may write a message again.  Copies written within ``delay``
+    of the first are dropped by their ``message_id``; older ids are forgotten,
+    so the state stays bounded.  The table's own log keeps a batch that is
+    repeated after a failure from being delivered twice.
+    """
+    messages = stream_files(spark, outbox_dir, schemas.STORED_OUTBOX,
+                            max_files_per_batch=max_files_per_batch).select(*schemas.STORED_OUTBOX.names)
+    once = messages.withWatermark("written_at", delay).dropDuplicatesWithinWatermark(["message_id"])
+    writer = (once.writeStream.format("parquet").outputMode("append").option("path", delivered_dir)
+              .option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="30 seconds")).start()
+
+
 # runs over a folder of tables ---------------------------------------------
 
 def _run(query: StreamingQuery) -> None:
@@ -203,6 +314,15 @@ def customer_scoring_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_changed_scores(spark, f"{work}/result", customers)
 
 
+def duplicate_groups_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "duplicate_groups_stream")
+    (customers, customers_glob), (images, images_glob) = (table_source(spark, tables_dir, n) for n in ("customers", "images"))
+    for query in start_merge_customers(spark, customers, images, f"{work}/result", f"{work}/checkpoint",
+                                       customers_glob=customers_glob, images_glob=images_glob):
+        _run(query)
+    return read_duplicate_members(spark, f"{work}/result").select("_id", "anchor_id")
+
+
 def page_metadata_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "page_metadata_stream")
     source, glob = table_source(spark, tables_dir, "crawl")
