@@ -2,11 +2,16 @@
 
 Texts become templates: numbers and units give way to placeholders.  Windows
 of five template words are looked up in a hash table of the benchmark's
-windows.  Only the item tells which of its words are names: its windows are
-kept as they are, and also with the names left open for other names.  Where a document holds most windows of an item, the
-values behind the placeholders are compared: a re-parameterised question
-swaps each value for one other, everywhere it stands.  A document may hold
-several variants of an item; one that agrees in itself is enough.
+windows.  Only the item tells which of its words are names: its windows
+are kept as they are, and also with the names left open for other names.
+Where a document holds most windows of an item, the values behind the
+placeholders are compared: a re-parameterised question swaps each value for
+one other, everywhere it stands.  A document may hold several variants of an
+item; one that agrees in itself is enough.
+
+An item with too few plain words says little without its values, so these must
+then be the same.  One shorter than a window could stand anywhere by chance;
+it is found only where it is the whole text.
 """
 
 from __future__ import annotations
@@ -23,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clientele.llm.common import WordIds, chunks, map_batches, random_odd, run_starts, table, text_buffer
+from clientele.llm.common import WordIds, chunks, map_batches, random_odd, run_starts, stored, table, text_buffer
 
 WINDOW = 5
 #: Share of an item's windows, and of its placeholders, that must agree.
@@ -37,25 +42,37 @@ UNITS = frozenset("""
     day days week weeks month months year years cent cents dollar dollars euro euros percent degree degrees
     """.split())
 NUMBER, NAME, UNIT = 4, 8, 12  # placeholders, names in items only; ids of plain words are hashes above these
+# Numbers written as words, with their values; "one" is mostly no number.
+NUMBER_WORDS = dict(zip("""two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
+    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand""".split(),
+    [*range(2, 20), *range(20, 101, 10), 1000]))
+_MEASURE = re.compile(r"([+-]?[\d.,]*\d)([a-z]+)")
 _OWNED = re.compile(r"['\u2019]s$")
 _NUMBER = re.compile(r"[+-]?[\d.,]*\d[\d.,]*(st|nd|rd|th|%)?")
 _FOUND = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("share", T.DoubleType())]))
 
 
+def _value(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) >> 3 << 2
+
+
 def _word(word: str) -> list[int]:
     """Template id and value of a word; the two lowest bits say whether it is capitalised and ends a sentence.
 
-    A name has one value with and without its genitive.
+    A name has one value with and without its genitive, a number in digits and
+    in letters.  A number with a unit attached is two words.
     """
     core = word.strip("\"'()[]{}<>.,;:!?*|$%&#").lower() or word.strip("\"'()[]{}<>.,;:!?*|")
     if not core:
         return []
-    value = xxhash.xxh64_intdigest(core) >> 3 << 2
-    kind = NUMBER if _NUMBER.fullmatch(core) else UNIT if core in UNITS else max(value, 16)
+    ends = (word[-1] in ".!?:") << 1
+    measure = _MEASURE.fullmatch(core)
+    if measure and measure[2] in UNITS:
+        return [NUMBER, _value(measure[1]), UNIT | ends, _value(measure[2])]
+    core = str(NUMBER_WORDS.get(core, core))
+    kind = NUMBER if _NUMBER.fullmatch(core) else UNIT if core in UNITS else max(_value(core), 16)
     letters = word.lstrip("\"'([{<*|")
-    name = _OWNED.sub("", core)
-    return [kind | (letters[:1].isupper() and letters[1:2].islower()) | (word[-1] in ".!?:") << 1,
-            value if name == core else xxhash.xxh64_intdigest(name) >> 3 << 2]
+    return [kind | (letters[:1].isupper() and letters[1:2].islower()) | ends, _value(_OWNED.sub("", core))]
 
 
 @functools.cache
@@ -77,7 +94,7 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, ...]:
     kind, flags = ids[:, 0] & ~np.int64(3), ids[:, 0] & 3
     opens = np.r_[True, (flags[:-1] & 2) > 0][:len(flags)]
     opens[ends_[:-1][np.diff(ends_) > 0]] = True
-    lines = np.searchsorted(np.flatnonzero(data == 10), starts[sizes > 0])
+    lines = np.searchsorted(np.flatnonzero(data == 10), np.repeat(starts, sizes // 2))
     opens[1:] |= lines[1:] != lines[:-1]
     return kind, ids[:, 1], flags & 1 > 0, opens, ends_
 
@@ -98,7 +115,7 @@ class Benchmark:
         ids, self.values, capital, opens, self.starts = templates(texts)
         words = np.diff(self.starts)
         self.item_ids = item_ids
-        self.size = np.minimum(words, WINDOW)  # shorter items are one window
+        self.size = np.minimum(words, WINDOW)
         self.count = np.where(words > 0, words - self.size + 1, 0)
         item = np.repeat(np.arange(len(words)), words)
         # a capital inside a sentence marks a name, which then is one at the start of the item's sentences too
@@ -106,6 +123,7 @@ class Benchmark:
         own = self.values.astype(np.uint64) * random_odd(1)[0] + item.astype(np.uint64)
         name = capital & np.isin(own, own[capital & ~opens])
         self.ids = np.where(name, NAME, ids)
+        self.verbatim = np.bincount(item[self.ids > UNIT], minlength=len(words)) < WINDOW
         self.tables = {}
         for size in np.unique(self.size[words > 0]).tolist():
             at = np.flatnonzero((self.size[item] == size) & (np.arange(len(ids)) + size <= self.starts[item + 1]))
@@ -143,7 +161,10 @@ class Benchmark:
             here, hit = here[hit], start[hit] if names else hit
             first = np.searchsorted(keys, here, "left")
             count = np.searchsorted(keys, here, "right") - first
-            count[hit + size > starts[np.searchsorted(starts, hit, "right")]] = 0  # runs into the next text
+            text = np.searchsorted(starts, hit, "right")
+            count[hit + size > starts[text]] = 0  # runs into the next text
+            if size < WINDOW:
+                count[starts[text] - starts[text - 1] != size] = 0  # not the whole text
             places.append(at[np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())])
             hits.append(np.repeat(hit, count))
         hit, place = np.concatenate(hits), np.concatenate(places)
@@ -153,7 +174,7 @@ class Benchmark:
         heads = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (item[1:] != item[:-1])][:len(text)])
         for a, b in zip(heads.tolist(), [*heads[1:].tolist(), len(text)]):
             share = len(np.unique(place[a:b])) / self.count[item[a]]
-            if share >= LEAST and any(self._consistent(p, h, values, int(self.size[item[a]])) for p, h in
+            if share >= LEAST and any(self._consistent(p, h, values, item[a]) for p, h in
                                       self._occurrences(place[a:b], hit[a:b], self.count[item[a]])):
                 found[text[a]].append({"item_id": self.item_ids[item[a]], "share": float(share)})
         return found
@@ -175,13 +196,15 @@ class Benchmark:
                 if b - a >= LEAST * count and len(np.unique(places[a:b])) >= LEAST * count:
                     yield places[a:b], hits[a:b]
 
-    def _consistent(self, places: np.ndarray, hits: np.ndarray, values: np.ndarray, size: int) -> bool:
+    def _consistent(self, places: np.ndarray, hits: np.ndarray, values: np.ndarray, item: int) -> bool:
         """Whether each value of the item stands for one value of the text, but for a few places."""
         pairs = defaultdict(Counter)
-        for place, hit in {(p + i, h + i) for p, h in zip(places.tolist(), hits.tolist()) for i in range(size)}:
+        for place, hit in {(p + i, h + i) for p, h in zip(places.tolist(), hits.tolist()) for i in range(self.size[item])}:
             if self.ids[place] <= UNIT:
                 pairs[self.values[place]][values[hit]] += 1
         total = sum(sum(c.values()) for c in pairs.values())
+        if self.verbatim[item]:
+            return sum(c[value] for value, c in pairs.items()) >= LEAST * total
         return sum(max(c.values()) for c in pairs.values()) >= LEAST * total
 
 
@@ -207,13 +230,18 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     bounded size, and each document meets one block after the other.
     """
     sc = docs.sparkSession.sparkContext
-    marked = docs.withColumn("leaks", F.lit(None).cast(_FOUND))
+    marked, before = docs.withColumn("leaks", F.lit(None).cast(_FOUND)), None
     for block in map(sc.broadcast, _blocks(benchmark)):
+        if before is not None:
+            marked = stored(marked, "leaks")  # done with the block before, so executors hold one at a time
+            before.unpersist()
+        before = block
+
         def run(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
             for batch in chunks(batches, "text"):
                 found = block.value.search(batch.column("text"))
-                before = batch.column("leaks").to_pylist()
-                both = pa.array([(b or []) + f for b, f in zip(before, found)], batch.schema.field("leaks").type)
+                leaks = batch.column("leaks").to_pylist()
+                both = pa.array([(b or []) + f for b, f in zip(leaks, found)], batch.schema.field("leaks").type)
                 yield batch.set_column(batch.schema.get_field_index("leaks"), "leaks", both)
             _words().forget()
 

@@ -135,17 +135,20 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[ArchiveFile]:
         store, at = fs.FileSystem.from_uri(self.path)
-        found = store.get_file_info(fs.FileSelector(at, recursive=True))
+        found = store.get_file_info(fs.FileSelector(at, recursive=True, allow_not_found=True))
         scheme = self.path.partition("://")[0] + "://" if "://" in self.path else ""
         host = self.path[len(scheme):].partition("/")[0] if scheme not in ("", "file://") else ""
         host = "" if at.startswith(host + "/") else host
         return [ArchiveFile(f"{scheme}{host}{f.path}") for f in found if f.path.endswith((".warc", ".warc.gz"))]
 
-    def read(self, partition: ArchiveFile) -> Iterator[tuple]:
+    def read(self, partition: ArchiveFile | None) -> Iterator[tuple]:
+        if partition is None:  # a folder without archives
+            return
         store, at = fs.FileSystem.from_uri(partition.path)
         with store.open_input_file(at) as file:
             for record in records(file, file.size()):
                 row = {c: record.headers.get(h) for c, h in HEADERS.items()}
+                row |= {c: row[c] and row[c].strip("<>") for c in ("record_id", "refers_to")}
                 if any(row[c] not in values for c, values in self.wanted.items()):
                     continue
                 if "payload_bytes" in self.schema.names:
@@ -173,9 +176,12 @@ class WarcWriter(DataSourceArrowWriter):
         payload = row.get("payload") or b""
         size = row["payload_bytes"] if row.get("payload_bytes") is not None else len(payload)
         http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
-        fields = [("WARC-Type", row["record_type"]), ("WARC-Record-ID", row["record_id"]), ("WARC-Date", now),
+        link = {c: f"<{row[c]}>" if row.get(c) else None for c in ("record_id", "refers_to")}
+        revisits = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+        fields = [("WARC-Type", row["record_type"]), ("WARC-Record-ID", link["record_id"]), ("WARC-Date", now),
+                  ("WARC-Profile", revisits if row["record_type"] == "revisit" else None),
                   ("WARC-Target-URI", row.get("uri")), ("WARC-Payload-Digest", row.get("payload_digest")),
-                  ("WARC-Refers-To", row.get("refers_to")), ("Content-Type", "application/http; msgtype=response"),
+                  ("WARC-Refers-To", link["refers_to"]), ("Content-Type", "application/http; msgtype=response"),
                   ("Content-Length", len(http) + len(payload))]
         head = "".join(f"{k}: {' '.join(str(v).split())}\r\n" for k, v in fields if v is not None)
         full = b"WARC/1.1\r\n" + head.encode() + b"\r\n" + http + payload + b"\r\n\r\n"

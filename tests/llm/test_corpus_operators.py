@@ -9,6 +9,7 @@ import gzip
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -298,6 +299,38 @@ def test_names_are_found_wherever_they_stand():
     assert leaks("Alice Ben Carol Dave Emma", "some plain words that name nobody at all") == [False]
 
 
+def test_short_items_do_not_match_other_texts():
+    texts = ["The answer is 40 for sure", "it weighs 99 kg", "Yes, we can", "12", "12 cm", "yes"]
+    assert leaks("12", *texts) == [False, False, False, True, False, False]
+    assert leaks("12 cm", *texts) == [False] * 4 + [True, False]
+    assert leaks("Yes", *texts) == [False] * 5 + [True]
+    measures = "12 cm, 7 kg, 5 m and 30 days"  # hardly a word beside its values
+    assert leaks(measures, "so 12 cm, 7 kg, 5 m and 30 days", "so 40 cm, 8 kg, 9 m and 10 days") == [True, False]
+
+
+def test_numbers_match_in_any_spelling():
+    item = "a train runs 7 km in 12 minutes so how far does it run in a day"
+    assert leaks(item, item.replace("7 km", "5km"), item.replace("12", "twelve"), item.replace("7 km in 12", "8km in ninety"),
+                 item.replace("train runs", "plane flies").replace("run in", "fly for")) == [True, True, True, False]
+
+
+def test_blocks_of_the_benchmark_find_what_one_does(spark, docs, monkeypatch):
+    bench = spark.createDataFrame([(i, t) for i, t, *_ in made_up_docs()][:7], "item_id long, text string")
+    found = lambda: sorted((r.row, sorted(x.item_id for x in r.leaks or []))
+                           for r in decontamination.mark_leaks(docs, bench).collect())
+    whole = found()
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 100)
+    assert found() == whole and any(items for _, items in whole)
+
+
+def test_archive_of_no_pages(spark):
+    warc.register(spark)
+    folder = new_work_dir(spark, "warc")
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.archive_rows(none).write.format("warc").mode("append").save(folder)
+    assert spark.read.format("warc").load(folder).count() == 0
+
+
 def test_archive_round_trip(spark):
     warc.register(spark)
     big = "<p>" + "é" * 900
@@ -352,6 +385,17 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     "<main><p>Real text</main><article><p>A teaser</article>",
     "<main><p>Real text<div class=comments><article>nice</article></div></main>",
     "<article><p>Real text<article class='comment'>nice</article></article>",
+    "<article>Real <a href='/shop?id=menu'>text</a></article>",
+    "<article><p data-id='footer'>Real text</p></article>",
+    "<article><p title='a id=nav b'>Real text</p></article>",
+    "<article><p class='job-search'>Real text</p><p class='ad'>Buy</p></article>",
+    "<article><p>Real text</article><!-- cut off",
 ])
 def test_the_article_is_found_among_parsed_elements(page):
     assert main_text.blocks(page, "h")[0] == ["Real text"]
+
+
+def test_unclosed_tags_take_no_long_time():
+    begin = time.monotonic()
+    assert main_text.blocks("<p>Real text</p>" + "<a " * 350_000, "h")[0][0] == "Real text"
+    assert time.monotonic() - begin < 10
