@@ -222,7 +222,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[Benchmark]:
 
 
 def mark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` with ``leaks`` beside their columns: the items of ``benchmark`` that each text holds.
+    """``docs`` with ``leaks`` beside their columns, in place of any before: the items of ``benchmark`` that each text holds.
 
     An item counts as held where the text has at least ``LEAST`` of its
     template windows.  Null and empty texts hold nothing, null and empty items

@@ -149,19 +149,25 @@ def fit(docs: DataFrame, sample: int = SAMPLE, rounds: int = 25) -> LanguageMode
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (the language's share of the letters) beside their columns.
 
-    Texts that are null or hold no letter are ``und`` with score 0.
+    Texts that are null or hold no letter are ``und`` with score 0.  Columns of
+    these names that ``docs`` has already are replaced.
     """
+    docs = docs.drop("lang_pred", "score")
+    own = "_lower"
+    while own in docs.columns:
+        own += "_"
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "_lower"):
-            best, share = model.texts(batch.column("_lower"))
-            rest = batch.drop_columns(["_lower"])
+        for batch in chunks(batches, own):
+            best, share = model.texts(batch.column(own))
+            rest = batch.drop_columns([own])
             names = pa.array(model.languages, pa.string()).take(pa.array(best, mask=best < 0)).fill_null("und")
             yield pa.RecordBatch.from_arrays([*rest.columns, names, pa.array(np.where(best < 0, 0.0, share))],
                                              [*rest.schema.names, "lang_pred", "score"])
 
     # texts without any letter are blanked: bytes alone do not tell letters from signs beyond ASCII
     lower = F.when(F.col("text").rlike(r"\p{L}"), F.lower("text")).otherwise("")
-    return map_batches(docs.withColumn("_lower", lower), run, T.StructType([
+    return map_batches(docs.withColumn(own, lower), run, T.StructType([
         *docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))
 
 

@@ -176,22 +176,23 @@ def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
 
     Ids equal those of the sentencepiece library.  Null texts give null, empty
     texts an empty array.  ``model`` is a path that every executor can read.
+    A column ``piece_ids`` that ``docs`` has already is replaced.
     """
-    path = model or default_model()
+    docs, path = docs.drop("piece_ids"), model or default_model()
     return map_batches(docs, lambda batches: _encoded(batches, path),
                        docs.select("*").schema.add("piece_ids", T.ArrayType(T.IntegerType())))
 
 
 def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
-    """``encoded`` with ``decoded``, the text behind ``piece_ids``; null ids give null."""
-    path = model or default_model()
+    """``encoded`` with ``decoded``, the text behind ``piece_ids``, in place of any before; null ids give null."""
+    encoded, path = encoded.drop("decoded"), model or default_model()
     return map_batches(encoded, lambda batches: _decoded(batches, path),
                        encoded.select("*").schema.add("decoded", "string"))
 
 
 def encode_and_decode(docs: DataFrame, model: str | None = None) -> DataFrame:
     """``docs`` with ``piece_ids`` and ``decoded`` in place of ``text``, both made in one pass."""
-    path = model or default_model()
+    docs, path = docs.drop("piece_ids", "decoded"), model or default_model()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _decoded((b.drop_columns(["text"]) for b in _encoded(batches, path)), path)

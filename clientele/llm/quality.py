@@ -129,8 +129,11 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, rounds: int =
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` with ``score`` (0 to 1) beside their columns, from the text alone.
 
-    Null and empty texts score as those without any bad line.
+    Null and empty texts score as those without any bad line.  A column
+    ``score`` that ``docs`` has already is replaced.
     """
+    docs = docs.drop("score")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             found = pa.array(scores(batch.column("text"), model))

@@ -370,20 +370,22 @@ def remove_repeats(docs: DataFrame, width: int = 50, whole_characters: bool = Fa
     """``docs`` without the bytes of strings that an earlier document has.
 
     ``text`` gives way to ``kept`` (the remaining bytes, without those of
-    characters cut in two if ``whole_characters``), ``n_removed`` and ``n_spans`` (maximal removed runs); other
-    columns stay.  Null texts count as empty.  Rows with one ``doc_id`` are
+    characters cut in two if ``whole_characters``), ``n_removed`` and
+    ``n_spans`` (maximal removed runs), which replace columns of these names;
+    other columns stay.  Null texts count as empty.  Rows with one ``doc_id`` are
     one document: they are judged alike and never against each other.  Rows
     without an id, and texts shorter than ``width`` bytes, stay whole.
     """
     spans = repeated_spans(docs, width).toDF("_id", "_version", "_spans")
+    added = ("kept", "n_removed", "n_spans")
     # other columns travel as one, so none of them can clash with those added here
-    texts = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("_row"),
+    texts = docs.select(F.struct(*[c for c in docs.columns if c not in ("text", *added)]).alias("_row"),
                         F.col("text").cast("binary").alias("_text"), _version(F.col("text")).alias("_own"))
     joined = texts.join(spans, (F.col("_row.doc_id") == F.col("_id")) & (F.col("_own") == F.col("_version")), "left")
     joined = joined.select("_row", "_text", "_spans")
-    done = map_batches(joined, lambda batches: _cut(batches, whole_characters), joined.select("_row").schema.add("kept", "binary").add("n_removed", "long")
-                       .add("n_spans", "long"))
-    return done.select("_row.*", "kept", "n_removed", "n_spans")
+    done = map_batches(joined, lambda batches: _cut(batches, whole_characters), joined.select("_row").schema
+                       .add("kept", "binary").add("n_removed", "long").add("n_spans", "long"))
+    return done.select("_row.*", *added)
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

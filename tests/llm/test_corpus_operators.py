@@ -74,9 +74,9 @@ def test_repeats_equal_brute_force(docs, no_docs, monkeypatch, heavy_bytes):
                 hit[a:a + 50] = b"\1" * 50
         spans = sum(h and not (a and hit[a - 1]) for a, h in enumerate(hit))
         want[i] = bytes(c for c, h in zip(raw, hit) if not h), sum(hit), spans
-    done = repeats.remove_repeats(docs.drop("kept"))
+    done = repeats.remove_repeats(docs)
     assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in done.collect()} == want
-    assert repeats.remove_repeats(no_docs.drop("kept")).count() == 0
+    assert repeats.remove_repeats(no_docs).count() == 0
 
 
 def test_a_frequent_word_does_not_fill_one_shard(spark, monkeypatch):
@@ -399,3 +399,21 @@ def test_unclosed_tags_take_no_long_time():
     begin = time.monotonic()
     assert main_text.blocks("<p>Real text</p>" + "<a " * 350_000, "h")[0][0] == "Real text"
     assert time.monotonic() - begin < 10
+
+
+def test_results_replace_columns_of_the_same_name(spark, docs):
+    labels = spark.createDataFrame([(0, 1)], "doc_id long, quality int")
+    plain = docs.withColumn("lang", F.lit("en")).drop("kept")
+    runs = {
+        ("piece_ids",): pieces.encode, ("piece_ids", "decoded"): pieces.encode_and_decode,
+        ("score",): lambda d: quality.score_documents(d, quality.fit(d, labels)),
+        ("lang_pred", "score"): lambda d: language.identify(d, language.fit(d)),
+        ("leaks",): lambda d: decontamination.mark_leaks(d, d.select(F.col("doc_id").alias("item_id"), "text").limit(3)),
+        ("kept", "n_removed", "n_spans"): repeats.remove_repeats,
+    }
+    for names, run in runs.items():
+        clash = plain.withColumns({n: F.lit("own") for n in names}).withColumn("_lower", F.lit("mine"))
+        want, got = run(plain), run(clash)
+        assert sorted(got.columns) == sorted([*want.columns, "_lower"])
+        assert sorted(map(str, got.select(want.columns).collect())) == sorted(map(str, want.collect()))
+        assert {r[0] for r in got.select("_lower").collect()} == {"mine"}
