@@ -106,7 +106,7 @@ def run_merge_customers(spark: SparkSession, tables_dir: str, outputs: Outputs,
                                   payload=F.struct("name", "avatar"), key=F.col("anchor_id"),
                                   now=now)
     append_ledger_rows(spark, rows, outputs.ledger,
-                       [ledger_ops.run_parent_id(run_id, ledger_ops.MERGE)])
+                       [ledger_ops.run_parent_id(run_id, ledger_ops.MERGE)], ledger_ops.MERGE)
     append_outbox(spark, outbox_ops.merge_messages(groups, run_id), outputs.outbox, run_id)
     return groups
 

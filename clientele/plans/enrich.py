@@ -94,7 +94,7 @@ def run_fill_company_info(spark: SparkSession, tables_dir: str, outputs: Outputs
                                   payload=F.struct("_id", "website", "modifier"),
                                   key=F.col("_id"), now=now)
     append_ledger_rows(spark, rows, outputs.ledger,
-                       [ledger_ops.run_parent_id(run_id, ledger_ops.ENRICH)])
+                       [ledger_ops.run_parent_id(run_id, ledger_ops.ENRICH)], ledger_ops.ENRICH)
     append_outbox(spark, outbox_ops.enrichment_messages(results, run_id, per_message),
                   outputs.outbox, run_id)
     return results

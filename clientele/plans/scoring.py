@@ -106,7 +106,7 @@ def run_customer_scoring(spark: SparkSession, tables_dir: str, outputs: Outputs,
                                   payload=F.struct("_id", "name", "score", "explanation"),
                                   key=F.col("_id"), now=now)
     append_ledger_rows(spark, rows, outputs.ledger,
-                       [ledger_ops.run_parent_id(run_id, ledger_ops.SCORING)])
+                       [ledger_ops.run_parent_id(run_id, ledger_ops.SCORING)], ledger_ops.SCORING)
     append_outbox(spark, outbox_ops.scoring_messages(results, run_id, per_message),
                   outputs.outbox, run_id)
     return results
@@ -134,7 +134,7 @@ def results_append(spark: SparkSession, tables_dir: str, *, run_id: str = "resul
                                   payload=F.struct("_id", "name", "score", "explanation"),
                                   key=F.col("_id"), now=now)
     append_ledger_rows(spark, rows, outputs.ledger,
-                       [ledger_ops.run_parent_id(run_id, ledger_ops.SCORING)])
+                       [ledger_ops.run_parent_id(run_id, ledger_ops.SCORING)], ledger_ops.SCORING)
     return read_ledger(spark, outputs.ledger)
 
 

@@ -28,6 +28,10 @@ CUSTOMER_SCORING = _struct(
 CUSTOMER_MERGING = _struct(
     ("_id", S), ("firstName", S), ("lastName", S), ("avatar", S), ("status", S))
 
+# customers as identity matching reads them
+CUSTOMER_CONTACTS = _struct(
+    ("_id", S), ("primaryEmail", S), ("primaryPhone", S), ("visitorContactInfo", _MAP), ("status", S))
+
 CONFORMITIES = _struct(
     ("_id", S), ("mainType", S), ("mainTypeId", S), ("relType", S), ("relTypeId", S))
 
@@ -42,6 +46,9 @@ INTEGRATIONS = _struct(("_id", S), ("name", S), ("brandId", S))
 # collections that the feature check only counts
 ID_ONLY = _struct(("_id", S))
 
+# records whose age counts
+DATED = _struct(("_id", S), ("createdAt", T.TimestampNTZType()))
+
 CRAWL = _struct(("url", S), ("fetched_at", T.TimestampNTZType()),
                 ("status", T.IntegerType()), ("html", S))
 

@@ -36,17 +36,18 @@ def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
 
 
 def append_ledger_rows(spark: SparkSession, rows: DataFrame, path: str,
-                       parent_ids: list[str]) -> DataFrame:
-    """Append one or more runs' rows to the ledger at ``path``, skipping ids it has.
+                       parent_ids: list[str], job_type: str) -> DataFrame:
+    """Append rows of runs of one type to the ledger at ``path``, skipping ids it has.
 
     ``parent_ids`` names the runs' parent rows.  The id check looks only for
-    those parents and their children; it reads the two id columns.
+    those parents and their children.  Rows are stored in order of type, so it
+    skips most of what other jobs wrote.
     """
     rows = rows.select(*LEDGER_COLUMNS)
     existing = _existing(spark, path, schemas.LEDGER)
     if existing is not None:
-        mine = existing.where(F.col("_id").isin(*parent_ids)
-                              | F.col("parent_id").isin(*parent_ids)).select("_id")
+        mine = existing.where((F.col("type") == job_type) & (F.col("_id").isin(*parent_ids)
+                                                             | F.col("parent_id").isin(*parent_ids))).select("_id")
         rows = rows.join(mine, "_id", "left_anti").select(*LEDGER_COLUMNS)
     rows.write.mode("append").parquet(path)
     return rows

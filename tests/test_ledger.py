@@ -31,8 +31,8 @@ def test_append_is_one_parent_plus_children_and_idempotent(spark, tmp_path):
     path = str(tmp_path / "ledger")
     res = results(spark, 5).checkpoint()
     pid = [ops.run_parent_id("r1", ops.SCORING)]
-    append_ledger_rows(spark, ledger_rows(res), path, pid)
-    append_ledger_rows(spark, ledger_rows(res), path, pid)  # a retry of the same run
+    append_ledger_rows(spark, ledger_rows(res), path, pid, ops.SCORING)
+    append_ledger_rows(spark, ledger_rows(res), path, pid, ops.SCORING)  # a retry of the same run
     led = read_ledger(spark, path).collect()
     parents = [r for r in led if r.parent_id is None]
     assert len(led) == 6 and len(parents) == 1
@@ -41,13 +41,13 @@ def test_append_is_one_parent_plus_children_and_idempotent(spark, tmp_path):
     kids = [r for r in led if r.parent_id == p["_id"]]
     assert len(kids) == 5 and all(k.is_notified is None for k in kids)
     assert json.loads(kids[0].data)["explanation"] == {"totalDeals": "+0"}
-    append_ledger_rows(spark, ledger_rows(res, run="r2"), path, [ops.run_parent_id("r2", ops.SCORING)])
+    append_ledger_rows(spark, ledger_rows(res, run="r2"), path, [ops.run_parent_id("r2", ops.SCORING)], ops.SCORING)
     assert read_ledger(spark, path).count() == 12
 
 
 def test_empty_run_writes_nothing(spark, tmp_path):
     path = str(tmp_path / "ledger")
-    append_ledger_rows(spark, ledger_rows(results(spark, 0)), path, [ops.run_parent_id("r1", ops.SCORING)])
+    append_ledger_rows(spark, ledger_rows(results(spark, 0)), path, [ops.run_parent_id("r1", ops.SCORING)], ops.SCORING)
     assert read_ledger(spark, path).count() == 0
 
 
@@ -171,7 +171,7 @@ def test_append_to_a_ledger_written_elsewhere(spark, tmp_path):
     path = str(tmp_path / "flat")
     _ledger(spark).write.parquet(path)
     res = results(spark, 3)
-    append_ledger_rows(spark, ledger_rows(res), path, [ops.run_parent_id("r1", ops.SCORING)])
+    append_ledger_rows(spark, ledger_rows(res), path, [ops.run_parent_id("r1", ops.SCORING)], ops.SCORING)
     assert read_ledger(spark, path).count() == 6 + 4
 
 
