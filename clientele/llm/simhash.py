@@ -22,6 +22,9 @@ from clientele.llm.common import chunks, components, map_batches, run_starts, st
 
 SEED = 42
 
+#: Fingerprints of an index entry that are compared with each other; larger entries are split first.
+SPLIT = 1024
+
 
 def _fingerprint(text: bytes, words: int) -> int:
     tokens = text.lower().split()
@@ -82,13 +85,55 @@ def close_pairs(fps: DataFrame, max_bits: int = 2) -> DataFrame:
             starts = run_starts(entry)
             sizes = np.diff(np.r_[starts, len(entry)])
             for a, n in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist()):
-                links = _forest(fp[a:a + n], max_bits)
+                links = _entry_links(fp[a:a + n], max_bits)
                 if len(links[0]):
                     yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in links], ["a", "b"])
 
     return map_batches(indexed.repartition("entry").sortWithinPartitions("entry"), run, "a long, b long").distinct()
 
 
+def _entry_links(fp: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join all close fingerprints of one index entry, however many it has.
+
+    A large entry is indexed again by the bits in which its fingerprints
+    still differ: of ``max_bits + 2`` parts of these, a close pair shares two.
+    Entries thus shrink until they are small, and their links are reduced to
+    one for each fingerprint joined.
+    """
+    spread = int(np.bitwise_or.reduce(fp ^ fp[0]))
+    free = [b for b in range(64) if spread >> b & 1]
+    if len(fp) <= SPLIT or len(free) < max_bits + 2:
+        return _forest(fp, max_bits)
+    left, right = [], []
+    for parts in combinations(np.array_split(free, max_bits + 2), 2):
+        shared = fp & np.uint64(sum(1 << int(b) for b in np.concatenate(parts)))
+        order = np.argsort(shared, kind="stable")
+        starts = run_starts(shared[order])
+        sizes = np.diff(np.r_[starts, len(fp)])
+        for a, n in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist()):
+            found = _entry_links(fp[order[a:a + n]], max_bits)
+            left.append(found[0])
+            right.append(found[1])
+    return _spanning(np.concatenate([fp[:0], *left]), np.concatenate([fp[:0], *right]))
+
+
+def _spanning(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As few of the links as join the same fingerprints."""
+    ids, ends = np.unique(np.r_[left, right], return_inverse=True)
+    a, b = ends[:len(left)], ends[len(left):]
+    root, kept, todo = np.arange(len(ids)), [], np.arange(len(left))
+    while len(todo):
+        high, low = np.maximum(root[a[todo]], root[b[todo]]), np.minimum(root[a[todo]], root[b[todo]])
+        joined, first = np.unique(high, return_index=True)  # each group joins one with a smaller root
+        root[joined] = low[first]
+        kept.append(todo[first])
+        while (root != root[root]).any():
+            root = root[root]
+        todo = todo[root[a[todo]] != root[b[todo]]]
+    picked = np.concatenate([todo[:0], *kept])
+    return left[picked], right[picked]
+
+
 def _forest(fp: np.ndarray, max_bits: int, block: int = 512) -> tuple[np.ndarray, np.ndarray]:
     """Links between the fingerprints of one index entry that join all close ones."""
     todo, left, right = np.arange(len(fp)), [], []

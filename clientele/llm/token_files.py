@@ -5,6 +5,8 @@ unsigned 16-bit integers, or 32-bit for larger vocabularies), ``.starts``
 (where each document begins in it, and its end, as 64-bit integers) and
 ``.docs`` (document ids as 64-bit integers).  Parts follow each other in
 order of document id; the base of a part is the sum of the tokens before it.
+A part is closed at a fixed size, so reading one takes the same memory however
+large the corpus is; only a single document may make it larger.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import accumulate, chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,10 @@ from tokenizers import Tokenizer
 from clientele.llm.common import WordIds, chunks, map_batches, table, text_buffer
 from clientele.session import new_work_dir
 
-PARTS = "part int, path string, documents long, tokens long, width int"
+PARTS = "task int, part int, path string, documents long, tokens long, width int"
+
+#: Tokens at which a part is closed: 128 MB of 16-bit ids.
+PART_TOKENS = 1 << 26
 
 
 def _byte_letters() -> dict[int, str]:
@@ -85,37 +90,54 @@ def load(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
+def _write_part(batches: Iterator[pa.RecordBatch], path: str, own: WordTokenizer, end_id: int,
+                limit: int) -> tuple[int, int]:
+    """Writes the next documents to the files of one part, up to ``limit`` tokens; returns documents and tokens."""
+    store, at = fs.FileSystem.from_uri(path)
+    store.create_dir(os.path.dirname(at))
+    documents = total = 0
+    with (store.open_output_stream(f"{at}.ids") as ids_out, store.open_output_stream(f"{at}.starts") as starts_out,
+          store.open_output_stream(f"{at}.docs") as docs_out):
+        for batch in batches:
+            ids, starts = own.encode(batch.column("text").fill_null(""), end_id)
+            ids_out.write(ids.tobytes())
+            starts_out.write((starts[:-1] + total).astype("<i8").tobytes())
+            docs_out.write(batch.column("doc_id").fill_null(-1).to_numpy().astype("<i8").tobytes())
+            total, documents = total + len(ids), documents + batch.num_rows
+            if total >= limit:
+                break
+        starts_out.write(np.array([total], "<i8").tobytes())
+    return documents, total
+
+
+def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int, part_tokens: int = PART_TOKENS) -> DataFrame:
     """Writes the token files of ``docs`` (``doc_id``, ``text``) below ``folder``; returns a row for each part.
 
     Null texts count as empty: they hold the end id alone.  Rows without an id
     come first, under id -1.  A task that runs twice writes its files under
     another name, and only the files of the run that counted are listed.
+    An empty table has no parts.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, own, total, count = TaskContext.get().partitionId(), load(tokenizer), 0, 0
-        path = f"{folder}/{part:06d}-{uuid.uuid4().hex[:8]}"
-        store, at = fs.FileSystem.from_uri(path)
-        store.create_dir(os.path.dirname(at))
-        with (store.open_output_stream(f"{at}.ids") as ids_out, store.open_output_stream(f"{at}.starts") as starts_out,
-              store.open_output_stream(f"{at}.docs") as docs_out):
-            for batch in chunks(batches, "text", 1 << 20):
-                ids, starts = own.encode(batch.column("text").fill_null(""), end_id)
-                ids_out.write(ids.tobytes())
-                starts_out.write((starts[:-1] + total).astype("<i8").tobytes())
-                docs_out.write(batch.column("doc_id").fill_null(-1).to_numpy().astype("<i8").tobytes())
-                total, count = total + len(ids), count + batch.num_rows
-            starts_out.write(np.array([total], "<i8").tobytes())
+        task, own, name = TaskContext.get().partitionId(), load(tokenizer), uuid.uuid4().hex[:8]
+        left = chunks(batches, "text", 1 << 20)
+        for part in count():
+            first = next(left, None)
+            if first is None:
+                break
+            path = f"{folder}/{task:06d}-{part:04d}-{name}"
+            documents, tokens = _write_part(chain([first], left), path, own, end_id, part_tokens)
+            yield pa.RecordBatch.from_pylist(
+                [{"task": task, "part": part, "path": path, "documents": documents, "tokens": tokens,
+                  "width": own.dtype().itemsize}],
+                schema=pa.schema([("task", pa.int32()), ("part", pa.int32()), ("path", pa.string()),
+                                  ("documents", pa.int64()), ("tokens", pa.int64()), ("width", pa.int32())]))
         own.word_ids.forget()
-        yield pa.RecordBatch.from_pylist(
-            [{"part": part, "path": path, "documents": count, "tokens": total, "width": own.dtype().itemsize}],
-            schema=pa.schema([("part", pa.int32()), ("path", pa.string()), ("documents", pa.int64()),
-                              ("tokens", pa.int64()), ("width", pa.int32())]))
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    parts = map_batches(ordered, run, PARTS).collect()  # one row for each part, not for each document
-    bases = accumulate((p.tokens for p in sorted(parts)), initial=0)
-    rows = [(*p, base) for p, base in zip(sorted(parts), bases)]
+    parts = sorted(map_batches(ordered, run, PARTS).collect())  # one row for each part, not for each document
+    bases = accumulate((p.tokens for p in parts), initial=0)
+    rows = [(*p, base) for p, base in zip(parts, bases)]
     return docs.sparkSession.createDataFrame(rows, PARTS + ", base long")
 
 
@@ -143,9 +165,8 @@ def read(parts: DataFrame) -> DataFrame:
                 [pa.array(docs), pa.array(starts[:-1] + row["base"]), pa.array(np.diff(starts)),
                  pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    # a part for each task: parts are few and large
-    count = max(1, parts.count())
-    return map_batches(parts.repartitionByRange(count, "part"),
+    # a part for each task; every part holds tokens, so no two have the same base
+    return map_batches(parts.repartitionByRange(max(1, parts.count()), "base"),
                        run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

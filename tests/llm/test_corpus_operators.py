@@ -160,6 +160,33 @@ def test_close_fingerprints_are_all_joined(spark, max_bits):
     assert roots(signed, lambda a, b: (a, b) in near) == roots(signed, lambda a, b: (a, b) in found or (b, a) in found)
 
 
+def test_a_hot_entry_is_split_without_losing_links(monkeypatch):
+    rng = random.Random(5)
+    prints = np.array(sorted({0xABCD << 40 | sum(1 << b for b in rng.sample(range(34), rng.randint(0, 4)))
+                              for _ in range(3000)}), np.uint64)
+    whole = set(zip(*(x.tolist() for x in simhash._forest(prints, 2))))
+    monkeypatch.setattr(simhash, "SPLIT", 16)
+    links = list(zip(*(x.tolist() for x in simhash._entry_links(prints, 2))))
+    assert all((a ^ b).bit_count() <= 2 for a, b in links) and len(links) == len(whole) < len(prints)
+    both = [spans(prints.tolist(), found) for found in (whole, links)]
+    assert both[0] == both[1]
+
+
+def spans(ids: list[int], links) -> dict[int, int]:
+    """The smallest id that each id reaches over ``links``."""
+    root = {i: i for i in ids}
+
+    def top(i: int) -> int:
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for a, b in links:
+        a, b = top(a), top(b)
+        root[max(a, b)] = min(a, b)
+    return {i: top(i) for i in ids}
+
+
 def test_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK", 16)  # several levels of intervals
     monkeypatch.setattr(embedding_dedup, "FANOUT", 2)
@@ -202,6 +229,15 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, no_docs):
     read = lambda d: token_files.read(token_files.write(d, new_work_dir(spark, "tokens"), path, 2)).collect()
     assert {r[0]: tuple(r[1:]) for r in read(docs)} == want
     assert read(no_docs) == []
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "2")  # a part is closed between batches
+    try:
+        parts = token_files.write(docs, new_work_dir(spark, "tokens"), path, 2, part_tokens=1)
+        assert parts.groupBy("task").count().agg({"count": "max"}).first()[0] > 1
+        assert {r[0]: tuple(r[1:]) for r in token_files.read(parts).collect()} == want
+    finally:
+        spark.conf.set(batch, before)
 
 
 def test_letters_that_grow_and_special_tokens_encode_as_the_library_does():
