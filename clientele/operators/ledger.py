@@ -75,13 +75,13 @@ def upsert_suggestions(ledger: DataFrame, suggestions: DataFrame, *,
     alone, takes the new data; its ``_id``
     and ``created_at`` stay.  A message not yet in the ledger is inserted as
     an unread root stamped ``now``.  Nothing is removed, and applying the
-    same suggestions again gives the same ledger.  The suggestion set is
-    bounded by the number of rules, so it is broadcast.
+    same suggestions again gives the same ledger.  Suggestions are few, but
+    their data lists every offending id and grows with the tables, so Spark
+    chooses the join by its size; rows of other types take no part in it.
     """
-    new = F.broadcast(suggestions.select(F.col("message").alias("__msg"),
-                                         F.col("data").alias("__data")))
-    is_sugg = F.col("type") == SUGGESTION
-    matched = ledger.join(new, suggestion_message() == F.col("__msg"), "left")
+    new = suggestions.select(F.col("message").alias("__msg"), F.col("data").alias("__data"))
+    is_sugg = F.coalesce(F.col("type") == SUGGESTION, F.lit(False))
+    matched = ledger.where(is_sugg).join(new, suggestion_message() == F.col("__msg"), "left")
     hit = F.col("__msg").isNotNull()
     bare = F.col("__data") == F.to_json(F.struct(F.col("__msg").alias("message")))
     updated = matched.select(
@@ -97,7 +97,7 @@ def upsert_suggestions(ledger: DataFrame, suggestions: DataFrame, *,
                         F.lit(None).cast("string").alias("parent_id"),
                         F.lit(SUGGESTION).alias("type"), F.col("data"),
                         F.lit(False).alias("is_notified"), _ts(now).alias("created_at")))
-    return updated.unionByName(inserted)
+    return ledger.where(~is_sugg).select(*updated.columns).unionByName(updated).unionByName(inserted)
 
 
 def mark_notified(ledger: DataFrame, ids: DataFrame) -> DataFrame:
