@@ -1,16 +1,17 @@
 """Main text of web pages, without what their site repeats around it.
 
-A page is read as a stream of tags.  Elements that hold menus, adverts, forms
-and the like are left out by name or class.  Other elements outside the
-article are hashed with all they contain; an element that stands on many
-pages of a host belongs to the site's template and is deleted.
+A page is read as a stream of tags.  Its elements are hashed with all they
+contain; an element that stands on many pages of a host belongs to the site's
+template and is deleted.  Menus, adverts, forms and the like that differ from
+page to page are left out by name or class.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,6 +34,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span
                    strike strong sub sup time tt u var br wbr img""".split())
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dd td".split())
+# Elements inside an article in which a site puts promotions and notices.
+BOXES = frozenset("div section article".split())
 # Words in class, id and role that name what stands beside the main text; "has-sidebar" and the like name its frame.
 BESIDE = re.compile(r"""(?:^|(?<!\bwith)(?<!\bhas)(?<!\bno)[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|menu
                     |nav\w*|breadcrumbs?|sidebar|header|footer|comments?|disqus|replies|related|share|social|newsletter
@@ -134,8 +137,34 @@ def _article(page: str, events: list[tuple], beside: set[int]) -> list[_Marked]:
     return shown
 
 
-def blocks(page: str, host: str) -> tuple[list[str], list[list[int]], list[int]]:
-    """Text blocks of a page, hashes of the elements around each, and hashes of all elements outside the article."""
+class Element(NamedTuple):
+    """An element that a site may repeat: a hash of all it contains, and its blocks, from ``start`` to before ``stop``.
+
+    ``beside`` is a hash of the longest other block, for elements inside the
+    article.  Copies and versions of one article mostly share it.
+    """
+
+    hash: int
+    beside: int | None
+    start: int
+    stop: int
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
+
+
+def _longest(texts: Iterable[str]) -> list[str]:
+    """The longest text so far, before each text and after the last."""
+    return list(accumulate(texts, lambda a, b: max(a, b, key=len), initial=""))
+
+
+def blocks(page: str, host: str) -> tuple[list[str], list[Element]]:
+    """Text blocks of a page, and the elements that are left out if they turn out to be the site's template.
+
+    Inside the article these are its boxes.  Paragraphs, headings and lists
+    there are text, even if other articles have the same.
+    """
     events = list(_events(page))
     beside = {start for kind, name, start, _, attributes in events
               if kind == "start" and name not in ("html", "body") and _beside(name, attributes)}
@@ -144,8 +173,8 @@ def blocks(page: str, host: str) -> tuple[list[str], list[list[int]], list[int]]
     own = {a.start for a in article}
     beside.difference_update(*(a.above for a in article))
     texts: list[str] = []
-    around: list[list[int]] = []
-    hashes: list[int] = []
+    elements: list[Element] = []
+    boxes: list[Element] = []
     parts: list[str] = []
     firsts: list[int] = []  # first block of each open element
     wanted = left_out = 0
@@ -160,7 +189,6 @@ def blocks(page: str, host: str) -> tuple[list[str], list[list[int]], list[int]]
                 text = " ".join(html.unescape("".join(parts)).split())
                 if text:
                     texts.append(text)
-                    around.append([])
                 parts.clear()
         elif kind == "start":
             firsts.append(len(texts))
@@ -170,21 +198,31 @@ def blocks(page: str, host: str) -> tuple[list[str], list[list[int]], list[int]]
             first = firsts.pop()
             left_out -= start in beside
             wanted -= start in own
-            if not wanted and start not in own and name not in INLINE and name not in ("html", "body"):
-                hashes.append(xxhash.xxh64_intdigest(f"{host}\n{page[start:end]}") - (1 << 63))
-                for i in range(first, len(texts)):
-                    around[i].append(hashes[-1])
-    return texts, ([] if article else around), hashes
+            if start in own or name in INLINE or name in ("html", "body") or (wanted and name not in BOXES):
+                continue
+            # what stands around or beside the article is counted, but takes nothing from it
+            stop = first if own and not wanted else len(texts)
+            (boxes if wanted else elements).append(Element(_hash(f"{host}\n{page[start:end]}"), None, first, stop))
+    if boxes:
+        before, after = _longest(texts), _longest(reversed(texts))[::-1]
+        elements += [b._replace(beside=_hash(max(before[b.start], after[b.stop], key=len))) for b in boxes]
+    return texts, elements
+
+
+_ELEMENTS = {"hash": pa.int64(), "beside": pa.int64(), "start": pa.int32(), "stop": pa.int32()}
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, "html"):
         rows = [blocks(h or "", u or "") for h, u in zip(batch.column("html").to_pylist(),
                                                         batch.column("host").to_pylist())]
-        texts, around, hashes = (pa.array([r[i] for r in rows], t) for i, t in enumerate((
-            pa.list_(pa.string()), pa.list_(pa.list_(pa.int64())), pa.list_(pa.int64()))))
-        yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), texts, around, hashes],
-                                         ["page_id", "url", "texts", "around", "hashes"])
+        flat = [e for _, elements in rows for e in elements]
+        fields = [pa.array([e[i] for e in flat], t) for i, t in enumerate(_ELEMENTS.values())]
+        ends = pa.array(accumulate((len(elements) for _, elements in rows), initial=0), pa.int32())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("page_id"), batch.column("url"), pa.array([texts for texts, _ in rows], pa.list_(pa.string())),
+             pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(fields, list(_ELEMENTS)))],
+            ["page_id", "url", "texts", "elements"])
 
 
 def _host(url: Column) -> Column:
@@ -194,31 +232,28 @@ def _host(url: Column) -> Column:
 def main_text(pages: DataFrame, many_pages: int = MANY_PAGES) -> DataFrame:
     """``page_id``, ``url`` and ``text``: the main text of each page, blocks joined by line ends.
 
-    Where a page marks its article, that is the main text, and repeated parts
-    inside it stay.  On other pages all text counts but for template elements.
+    Elements that stand on ``many_pages`` pages of a host are deleted from
+    every page.  Of what is left, the article is the main text where a page
+    marks it, and else all text.  A box inside the article is counted once
+    for all copies of that article, so copies delete nothing from each other.
     Null and empty pages have an empty text.  Rows are read one by one, so
     repeated ids stay apart.
     """
-    parsed = map_batches(pages.select("page_id", "url", "html", _host(F.col("url")).alias("host")), _parse,
-                         "page_id long, url string, texts array<string>, around array<array<bigint>>,"
-                         " hashes array<bigint>")
-    settled = parsed.where(F.size("around") == 0).select("page_id", "url", F.array_join("texts", "\n").alias("text"))
-    loose = stored(parsed.where(F.size("around") > 0).drop("hashes"), "pages-without-article")
-    if loose.isEmpty():
-        return settled
-    template = stored(parsed.select(F.explode(F.array_distinct("hashes")).alias("hash")).groupBy("hash").count()
-                      .where(F.col("count") >= many_pages).select("hash"), "site-templates")
-    rows = loose.withColumn("row", F.monotonically_increasing_id()).select(
-        "row", "page_id", "url", F.posexplode(F.arrays_zip("texts", "around")))
-    found = (rows.select("row", "page_id", "url", "pos", F.col("col.texts").alias("text"),
-                         F.explode_outer("col.around").alias("_hash"))
-             .join(template, F.col("_hash") == F.col("hash"), "left")
-             .groupBy("row", "pos").agg(F.first("page_id").alias("page_id"), F.first("url").alias("url"),
-                                        F.first("text").alias("text"), F.count("hash").alias("repeated")))
-    kept = F.when(F.col("repeated") == 0, F.struct("pos", "text"))  # lists leave nulls out
-    whole = found.groupBy("row").agg(F.first("page_id").alias("page_id"), F.first("url").alias("url"),
-                                     F.array_sort(F.collect_list(kept)).alias("blocks"))
-    return settled.union(whole.select("page_id", "url", F.array_join("blocks.text", "\n")))
+    parsed = stored(map_batches(
+        pages.select("page_id", "url", "html", _host(F.col("url")).alias("host")), _parse,
+        "page_id long, url string, texts array<string>,"
+        " elements array<struct<hash: bigint, beside: bigint, start: int, stop: int>>")
+        .withColumn("row", F.monotonically_increasing_id()), "parsed-pages")
+    elements = parsed.select("row", F.inline("elements"))
+    template = (elements.select("hash", F.coalesce("beside", "row").alias("place")).distinct()
+                .groupBy("hash").count().where(F.col("count") >= many_pages))
+    # stored, so that Spark knows its size and moves the texts only if many pages lose a part
+    repeated = stored(elements.where("start < stop").join(template, "hash", "left_semi")
+                      .groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("parts")), "site-templates")
+    gone = F.flatten(F.transform("parts", lambda part: F.sequence(part["start"], part["stop"] - 1)))
+    left = F.array_except(F.sequence(F.lit(0), F.size("texts") - 1), gone)
+    kept = F.when(F.col("parts").isNull(), F.col("texts")).otherwise(F.transform(left, lambda i: F.get("texts", i)))
+    return parsed.join(repeated, "row", "left").select("page_id", "url", F.array_join(kept, "\n").alias("text"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

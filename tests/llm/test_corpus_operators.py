@@ -411,6 +411,21 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert main_text.main_text(pages.limit(0)).count() == 0
 
 
+def test_boxes_that_many_articles_of_a_site_repeat_are_deleted(spark):
+    box = "<div class='box'><h2>Our book</h2><p>Order it today.</p></div>"
+    page = lambda text, inside: f"<nav>Menu</nav><article><h1>{text}</h1>{inside}<p>{text}, told at length.</p><p>The end.</p></article>"
+    whole = lambda text: f"{text}\n{text}, told at length.\nThe end."
+    boxed = lambda text: whole(text).replace("\n", "\nOur book\nOrder it today.\n", 1)
+    rows = [(i, "http://a.example/", page(f"Story {i}", box)) for i in range(5)]
+    rows += [(10 + i, "http://b.example/", page(f"Story {i}", box)) for i in range(4)]  # on too few pages
+    rows += [(20 + i, "http://c.example/", page("One story", box)) for i in range(6)]  # copies of one article
+    rows += [(30 + i, "http://d.example/", f"<article><div>{page('Inner', '')}</div></article>") for i in range(6)]
+    texts = {r.page_id: r.text for r in main_text.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    want = {i: whole(f"Story {i}") for i in range(5)} | {10 + i: boxed(f"Story {i}") for i in range(4)}
+    assert texts == want | {20 + i: boxed("One story") for i in range(6)} | {30 + i: whole("Inner") for i in range(6)}
+
+
 @pytest.mark.parametrize("page", [
     "<body class='single has-sidebar'><article><p>Real text</article>",
     "<body class='sidebar'><p>Real text",
